@@ -10,10 +10,17 @@ report files, stream checkpoints) copy what they change into a fresh run folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countstar import schemas
-from countstar.operators import reports
+from countstar.operators import ingest, quality, reports
 from countstar.operators.star import star_rows
+from countstar.plans import pipelines
+from countstar.session import new_run_dir
+from countstar.sources import archive as archive_io
+from countstar.sources import captures as captures_io
+from countstar.sources import changes, report_files
+from countstar.sources import store as store_io
 from countstar.sources.store import Store, read_table
 
 
@@ -90,3 +97,302 @@ def nested_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tsv_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export row as its tab-joined line."""
     return reports.tsv_lines(_star(spark, tables_dir))
+
+
+# -- ingest steps ---------------------------------------------------------------------------------------
+
+def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_input(spark, tables_dir, "page_captures")
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_input(spark, tables_dir, "target_catalog")
+
+
+def target_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target catalog flattened to one row per area, band and URL."""
+    return ingest.target_grid(_catalog(spark, tables_dir))
+
+
+def key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area id of each area label the captures name."""
+    return ingest.key_lookup(_captures(spark, tables_dir), _store(spark, tables_dir).areas)
+
+
+def status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept or reject each capture by HTTP status."""
+    return ingest.status_gate(_captures(spark, tables_dir))
+
+
+def resolve_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store ids of each capture's run day, area and band."""
+    s = _store(spark, tables_dir)
+    return ingest.resolve_keys(_captures(spark, tables_dir), s.dates, s.areas, s.bands)
+
+
+#: Run day used by the pending-targets job: the last day the store covers.
+PENDING_RUN_DAY = "2026-10-31"
+
+
+def pending_targets(spark: SparkSession, tables_dir: str, run_day: str = PENDING_RUN_DAY) -> DataFrame:
+    """Catalog targets still needing a page on ``run_day``."""
+    s = _store(spark, tables_dir)
+    return ingest.pending_targets(_catalog(spark, tables_dir), s.areas, s.bands, s.dates, s.counts, run_day)
+
+
+def run_date_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each capture stamped with its run day."""
+    return ingest.run_date_stamp(_captures(spark, tables_dir))
+
+
+def html_element_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of each page's results-count element."""
+    return ingest.element_texts(_captures(spark, tables_dir))
+
+
+def parse_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing count parsed from each page's results text."""
+    return ingest.parsed_counts(_captures(spark, tables_dir))
+
+
+def archive_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive file name of each captured (area, band)."""
+    return ingest.archive_names(_captures(spark, tables_dir))
+
+
+def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of every accepted page, with its target."""
+    return ingest.page_counts(_captures(spark, tables_dir))
+
+
+def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed captures as the ingest reads them."""
+    return captures_io.page_scan(_captures(spark, tables_dir))
+
+
+def star_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored count table, read with its schema after checking all four tables exist."""
+    s = _store(spark, tables_dir)
+    s.require()
+    return s.counts
+
+
+def batch_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome each capture would get, changing nothing."""
+    run_dir = new_run_dir(spark, "batch_validate")
+    outcomes = pipelines.validate_batch(_store(spark, tables_dir), _captures(spark, tables_dir), run_dir)
+    return ingest.outcome_rows(outcomes)
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run day and outcome: captures and targets."""
+    s = _store(spark, tables_dir)
+    classified = ingest.classify(_captures(spark, tables_dir), s.dates, s.areas, s.bands, s.counts)
+    return ingest.reject_summary(classified)
+
+
+# -- store-changing runs (on a copy of the tables, in a fresh run folder) ----------------------------------
+
+def _working_store(spark: SparkSession, tables_dir: str, job: str) -> tuple[Store, str]:
+    run_dir = new_run_dir(spark, job)
+    return _store(spark, tables_dir).copy_to(f"{run_dir}/store"), run_dir
+
+
+def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the capture batch into a copy of the store; one outcome per capture."""
+    store, run_dir = _working_store(spark, tables_dir, "ingest_run")
+    result = pipelines.ingest_batch(store, _captures(spark, tables_dir), run_dir)
+    return ingest.outcome_rows(result.outcomes)
+
+
+#: Landing cutoff of the restart job: the first run sees pages landed before it.
+RESTART_CUTOFF = "2026-10-15T00:00:00Z"
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str, cutoff: str = RESTART_CUTOFF) -> DataFrame:
+    """Ingest pages landed before ``cutoff``, stop, rerun over all; the count rows added."""
+    store, run_dir = _working_store(spark, tables_dir, "ingest_restart")
+    return pipelines.ingest_with_restart(store, _captures(spark, tables_dir), cutoff, run_dir)
+
+
+def fact_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count rows appended by an ingest of the batch."""
+    store, run_dir = _working_store(spark, tables_dir, "fact_append")
+    top = store.counts.agg(F.max("count_id")).first()[0] or 0
+    pipelines.ingest_batch(store, _captures(spark, tables_dir), run_dir)
+    added = store.counts.where(F.col("count_id") > F.lit(top))
+    days = store.dates.select("date_id", F.to_date("obs_date").alias("obs_date"))
+    return added.join(days, "date_id").select("obs_date", "region_id", "price_range_id", "rental_count")
+
+
+def date_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day table after registering the batch's run days."""
+    store, _ = _working_store(spark, tables_dir, "date_register")
+    changes.register_days(store, _captures(spark, tables_dir).select("run_date"))
+    return store.dates.select("obs_date", "date_id")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page archive written for the batch, one page per run day and file name."""
+    s = _store(spark, tables_dir)
+    run_dir = new_run_dir(spark, "page_archive")
+    pages = ingest.archive_candidates(_captures(spark, tables_dir), s.dates, s.areas, s.bands, s.counts)
+    archive_io.write_archive(pages, f"{run_dir}/archive")
+    return archive_io.read_archive(spark, f"{run_dir}/archive")
+
+
+def archive_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts rebuilt from the archived pages alone, matched back to their targets by file name."""
+    page_archive_df = page_archive(spark, tables_dir)
+    s = _store(spark, tables_dir)
+    return ingest.rebuild_from_archive(page_archive_df, s.areas, s.bands)
+
+
+def store_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed an empty store from the area and band lists; rows and repeated labels per table."""
+    s = _store(spark, tables_dir)
+    run_dir = new_run_dir(spark, "store_seed")
+    seeded = store_io.seed_store(spark, f"{run_dir}/store", s.areas, s.bands)
+    return store_io.seed_summary(seeded)
+
+
+#: Snapshot day used by the snapshot jobs.
+SNAPSHOT_DAY = "2026-11-01"
+
+
+def store_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+    """Copy every store table under ``day``; rows copied per table."""
+    store, _ = _working_store(spark, tables_dir, "store_snapshot")
+    return changes.take_snapshot(store, day)
+
+
+def store_restore(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+    """Snapshot, ingest the batch, restore the snapshot: the restored count table."""
+    store, run_dir = _working_store(spark, tables_dir, "store_restore")
+    pipelines.ingest_batch(store, _captures(spark, tables_dir), run_dir, snapshot_day=day)
+    restored = changes.restore_snapshot(store, day, f"{run_dir}/restored")
+    return restored.counts
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+    """Count rows added or removed by an ingest, against the snapshot taken before it."""
+    store, run_dir = _working_store(spark, tables_dir, "snapshot_diff")
+    pipelines.ingest_batch(store, _captures(spark, tables_dir), run_dir, snapshot_day=day)
+    before = changes.read_snapshot_table(spark, changes.snapshot_root(store), "listing_counts", day)
+    return quality.count_diff(before, store.counts, store.dates)
+
+
+# -- reports as written files ----------------------------------------------------------------------------
+
+def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the last-of-month export report; its rows."""
+    run_dir = new_run_dir(spark, "export_report")
+    return pipelines.export_columns(pipelines.write_export(_store(spark, tables_dir), f"{run_dir}/export"))
+
+
+def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trend chart table for all areas; its rows."""
+    run_dir = new_run_dir(spark, "trend_report")
+    return pipelines.write_trend(_store(spark, tables_dir), f"{run_dir}/trend")
+
+
+def tsv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export report as one tab-separated file; its lines with positions."""
+    run_dir = new_run_dir(spark, "tsv_export")
+    path = f"{run_dir}/export"
+    pipelines.write_export(_store(spark, tables_dir), path, single_file=True)
+    return report_files.read_lines(spark, path)
+
+
+def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild both reports from a copy of the store; the export rows."""
+    store, run_dir = _working_store(spark, tables_dir, "report_run")
+    return pipelines.report_run(store, run_dir)
+
+
+def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the batch, then rebuild both reports; the export rows."""
+    store, run_dir = _working_store(spark, tables_dir, "daily_run")
+    return pipelines.daily_run(store, _captures(spark, tables_dir), run_dir)
+
+
+def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the batch, then refresh the export months that gained rows; the export rows."""
+    store, run_dir = _working_store(spark, tables_dir, "report_refresh")
+    return pipelines.report_refresh(store, _captures(spark, tables_dir), run_dir)
+
+
+# -- data quality and maintenance -------------------------------------------------------------------------
+
+def orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count rows whose day, area or band id dangles."""
+    s = _store(spark, tables_dir)
+    return quality.orphan_counts(s.counts, s.dates, s.areas, s.bands)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys stored more than once and whether their counts agree."""
+    return quality.duplicate_keys(_store(spark, tables_dir).counts)
+
+
+def fact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the count table deduplicated as a new store version; its rows."""
+    source = _store(spark, tables_dir)
+    run_dir = new_run_dir(spark, "fact_dedup")
+    target = Store.at(spark, f"{run_dir}/store")
+    for name in ("obs_dates", "areas", "price_bands"):
+        source.read(name).write.mode("errorifexists").parquet(target.paths[name])
+    quality.fact_dedup(source.counts).write.mode("errorifexists").parquet(target.paths["listing_counts"])
+    return target.counts
+
+
+def band_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page days where a wider price ceiling shows fewer listings than a narrower one."""
+    s = _store(spark, tables_dir)
+    return quality.band_order_check(s.counts, s.dates, s.areas, s.bands)
+
+
+def missing_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog bands missing from days an area was collected."""
+    s = _store(spark, tables_dir)
+    return quality.missing_bands(s.counts, s.dates, s.areas, s.bands, _catalog(spark, tables_dir))
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of collection days an area was not collected."""
+    s = _store(spark, tables_dir)
+    return quality.coverage_gaps(s.counts, s.dates, s.areas)
+
+
+def backfilled_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days registered after later days."""
+    return quality.backfilled_dates(_store(spark, tables_dir).dates)
+
+
+def label_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collector area labels matched to stored areas, exactly and folded."""
+    return quality.label_repair(_captures(spark, tables_dir), _store(spark, tables_dir).areas)
+
+
+def catalog_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems of the target catalog against the area and band lists."""
+    s = _store(spark, tables_dir)
+    return quality.catalog_check(_catalog(spark, tables_dir), s.areas, s.bands)
+
+
+def band_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the band table with new catalog bands added; its rows."""
+    s = _store(spark, tables_dir)
+    run_dir = new_run_dir(spark, "band_register")
+    merged = quality.band_register(s.bands, _catalog(spark, tables_dir))
+    merged.write.mode("errorifexists").parquet(f"{run_dir}/price_bands")
+    return spark.read.parquet(f"{run_dir}/price_bands")
+
+
+def area_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the area table with new catalog areas added; its rows."""
+    s = _store(spark, tables_dir)
+    run_dir = new_run_dir(spark, "area_register")
+    merged = quality.area_register(s.areas, _catalog(spark, tables_dir), s.counts)
+    merged.write.mode("errorifexists").parquet(f"{run_dir}/areas")
+    return spark.read.parquet(f"{run_dir}/areas")
