@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countstar import schemas
-from countstar.operators import ingest, quality, reports
+from countstar.functions.text import tsv_line as render_line
+from countstar.operators import ingest, landing, quality, reports, series
 from countstar.operators.star import star_rows
 from countstar.plans import pipelines
 from countstar.session import new_run_dir
@@ -396,3 +397,122 @@ def area_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = quality.area_register(s.areas, _catalog(spark, tables_dir), s.counts)
     merged.write.mode("errorifexists").parquet(f"{run_dir}/areas")
     return spark.read.parquet(f"{run_dir}/areas")
+
+
+# -- time-series analytics ------------------------------------------------------------------------------
+
+def _first_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _store(spark, tables_dir)
+    return series.first_star_rows(s.counts, s.dates, s.areas, s.bands)
+
+
+def day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change per area and band."""
+    return series.day_change(_first_star(spark, tables_dir))
+
+
+def rolling_mean(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Trailing calendar-window mean per area and band."""
+    return series.rolling_mean(_first_star(spark, tables_dir), days)
+
+
+def count_spikes(spark: SparkSession, tables_dir: str, days: int = 28, ratio: float = 0.5) -> DataFrame:
+    """Daily counts far from their recent median."""
+    return series.count_spikes(_first_star(spark, tables_dir), days, ratio)
+
+
+def daily_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete daily series per area and band, carrying the last count across missed days."""
+    return series.daily_fill(_first_star(spark, tables_dir), _store(spark, tables_dir).dates)
+
+
+def price_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per price interval of each page day."""
+    return series.price_intervals(_first_star(spark, tables_dir))
+
+
+def county_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's count as a share of the county's."""
+    return series.county_share(_first_star(spark, tables_dir))
+
+
+def daily_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every collection day as one line per area with four band columns; its rows."""
+    wide = series.daily_wide(_star(spark, tables_dir))
+    run_dir = new_run_dir(spark, "daily_wide_export")
+    cols = ["Region", *[reports.band_column(b) for b in reports.CHART_BANDS]]
+    lines = wide.select("obs_date", "Region", render_line(F.date_format("obs_date", "yyyy-MM-dd"), *cols).alias("line"))
+    header = ("Date", "Region", *reports.CHART_BANDS)
+    report_files.write_lines(report_files.with_header(lines, header, order=["obs_date", "Region"]),
+                             f"{run_dir}/daily_export")
+    return wide
+
+
+def year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly means against the same month a year earlier."""
+    return series.year_change(_star(spark, tables_dir))
+
+
+def affordability_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of listings under each ceiling from last-of-month values."""
+    return series.affordability_share(_star(spark, tables_dir))
+
+
+def top_areas(spark: SparkSession, tables_dir: str, band: str = "Any", k: int = 10) -> DataFrame:
+    """Per month, the k areas with the most listings of a band."""
+    return series.top_areas(_star(spark, tables_dir), band, k)
+
+
+def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against collection days per area and month."""
+    s = _store(spark, tables_dir)
+    return series.month_completeness(s.counts, s.dates, s.areas)
+
+
+def trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each area and band's monthly means."""
+    return series.trend_slope(_star(spark, tables_dir))
+
+
+def count_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate count percentiles across areas per month and band."""
+    return series.count_quantiles(_star(spark, tables_dir))
+
+
+def tracked_targets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct areas and targets collected per month."""
+    s = _store(spark, tables_dir)
+    return series.tracked_targets(s.counts, s.dates)
+
+
+def count_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    """Next monthly means per area and band from trend and season."""
+    return series.count_forecast(_star(spark, tables_dir), horizon)
+
+
+def area_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Areas grouped by the shape of their monthly trend."""
+    return series.area_clusters(_star(spark, tables_dir), k)
+
+
+def band_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated counts for bands missing from stopped runs."""
+    s = _store(spark, tables_dir)
+    return series.band_imputation(s.counts, s.dates, s.areas, s.bands, _catalog(spark, tables_dir))
+
+
+# -- landing ----------------------------------------------------------------------------------------------
+
+def retry_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch attempts per run day and target, and whether retries disagreed."""
+    return landing.retry_resolution(_captures(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures that landed behind pages of a later run day."""
+    return landing.late_arrivals(_captures(spark, tables_dir))
+
+
+def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch-to-landing delay per run day."""
+    return landing.landing_delay(_captures(spark, tables_dir))
