@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countstar import schemas
+from countstar.functions.dates import month_label_of_text
+from countstar.functions.dates import month_label_slice as month_label_slice_of
 from countstar.functions.text import tsv_line as render_line
 from countstar.operators import ingest, landing, quality, reports, series
-from countstar.operators.star import star_rows
+from countstar.operators.star import STAR_SQL, star_rows
 from countstar.plans import pipelines
 from countstar.session import new_run_dir
 from countstar.sources import archive as archive_io
@@ -23,6 +25,7 @@ from countstar.sources import captures as captures_io
 from countstar.sources import changes, report_files
 from countstar.sources import store as store_io
 from countstar.sources.store import Store, read_table
+from countstar.streaming.captures import CaptureStream, run_stream
 
 
 def _store(spark: SparkSession, tables_dir: str) -> Store:
@@ -516,3 +519,126 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch-to-landing delay per run day."""
     return landing.landing_delay(_captures(spark, tables_dir))
+
+
+# -- landing stream ---------------------------------------------------------------------------------------
+
+def _run_capture_stream(spark: SparkSession, tables_dir: str, job: str, **modes) -> CaptureStream:
+    if modes.get("ingest"):
+        store, run_dir = _working_store(spark, tables_dir, job)
+    else:
+        store, run_dir = None, new_run_dir(spark, job)
+    processor = CaptureStream(spark, f"{run_dir}/state", store, **modes)
+    run_stream(spark, processor, tables_dir, f"{run_dir}/checkpoint", file_glob="page_captures.parquet")
+    return processor
+
+
+def capture_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed captures, passing each capture on once; the deduplicated table."""
+    return _run_capture_stream(spark, tables_dir, "capture_dedup_stream").capture_table()
+
+
+def run_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running health tally per run day over the landing stream."""
+    return _run_capture_stream(spark, tables_dir, "run_health_stream", health=True).health_table()
+
+
+def capture_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landing stream continuously into a copy of the store; one outcome per capture."""
+    return _run_capture_stream(spark, tables_dir, "capture_stream_ingest", ingest=True).outcome_table()
+
+
+def trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly means kept current while the landing stream is ingested."""
+    return _run_capture_stream(spark, tables_dir, "trend_stream", ingest=True, trend=True).trend_table()
+
+
+# -- labels, scans and their reference SQL ------------------------------------------------------------------
+
+def month_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored day with its MM/YY month label, validating the day text."""
+    return _store(spark, tables_dir).dates.select("date_id", "obs_date", month_label_of_text("obs_date").alias("period"))
+
+
+def month_label_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored day with its MM/YY label cut from the text, unvalidated."""
+    return _store(spark, tables_dir).dates.select("date_id", "obs_date", month_label_slice_of("obs_date").alias("period"))
+
+
+STAR_SCAN_SQL = "SELECT count_id, date_id, region_id, price_range_id, rental_count FROM listing_counts"
+
+STAR_JOIN_SQL = STAR_SQL + "SELECT count_id, obs_date, region_id, region, price_range_id, band, rental_count FROM star"
+
+MONTH_LABEL_SQL = "SELECT date_id, obs_date, strftime(CAST(obs_date AS DATE), '%m/%y') AS period FROM obs_dates"
+
+MONTH_LABEL_SLICE_SQL = (
+    "SELECT date_id, obs_date, substring(obs_date, 6, 2) || '/' || substring(obs_date, 3, 2) AS period FROM obs_dates"
+)
+
+TARGET_GRID_SQL = """
+SELECT region, l.band AS band, l.url AS url FROM (SELECT region, unnest(links) AS l FROM target_catalog)
+"""
+
+KEY_LOOKUP_SQL = """
+SELECT c.region, (SELECT min(a.region_id) FROM areas a WHERE a.region = c.region) AS region_id
+FROM (SELECT DISTINCT region FROM page_captures) c
+"""
+
+STATUS_GATE_SQL = """
+SELECT DISTINCT capture_id, status_code, coalesce(status_code <= 400, false) AS accepted FROM page_captures
+"""
+
+RESOLVE_KEYS_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, run_date, region, band FROM page_captures), r AS (
+  SELECT capture_id,
+         (SELECT min(date_id) FROM obs_dates d WHERE d.obs_date = c.run_date) AS date_id,
+         (SELECT min(region_id) FROM areas a WHERE a.region = c.region) AS region_id,
+         (SELECT min(price_range_id) FROM price_bands b WHERE b.upper_limit = c.band) AS price_range_id
+  FROM c
+)
+SELECT *, region_id IS NOT NULL AND price_range_id IS NOT NULL AS resolved FROM r
+"""
+
+PENDING_TARGETS_SQL = """
+WITH grid AS (SELECT region, l.band AS band, l.url AS url FROM (SELECT region, unnest(links) AS l FROM target_catalog)),
+a AS (SELECT region, min(region_id) AS region_id FROM areas GROUP BY region),
+b AS (SELECT upper_limit AS band, min(price_range_id) AS price_range_id FROM price_bands GROUP BY upper_limit),
+have AS (
+  SELECT DISTINCT c.region_id, c.price_range_id FROM listing_counts c
+  WHERE c.date_id = (SELECT min(date_id) FROM obs_dates WHERE obs_date = '2026-10-31')
+)
+SELECT g.region, g.band, g.url FROM grid g JOIN a USING (region) JOIN b USING (band)
+WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.region_id = a.region_id AND h.price_range_id = b.price_range_id)
+"""
+
+RUN_DATE_STAMP_SQL = """
+SELECT DISTINCT capture_id, CAST(run_date AS DATE) AS obs_date, strftime(CAST(run_date AS DATE), '%Y-%m-%d') AS obs_text
+FROM page_captures
+"""
+
+ARCHIVE_NAME_SQL = """
+SELECT DISTINCT region, band, replace(region || '_' || band || '.html', ' ', '_') AS file_name FROM page_captures
+"""
+
+DATE_REGISTER_SQL = """
+SELECT obs_date, date_id FROM obs_dates
+UNION ALL
+SELECT obs_date, (SELECT max(date_id) FROM obs_dates) + row_number() OVER (ORDER BY obs_date) AS date_id
+FROM (SELECT DISTINCT run_date AS obs_date FROM page_captures WHERE run_date NOT IN (SELECT obs_date FROM obs_dates))
+"""
+
+STORE_SEED_SQL = """
+SELECT 'obs_dates' AS table_name, CAST(0 AS BIGINT) AS row_count, CAST(0 AS BIGINT) AS label_repeats
+UNION ALL SELECT 'areas', (SELECT count(*) FROM areas),
+  (SELECT count(*) FROM (SELECT region FROM areas GROUP BY region HAVING count(*) > 1))
+UNION ALL SELECT 'price_bands', (SELECT count(*) FROM price_bands),
+  (SELECT count(*) FROM (SELECT upper_limit FROM price_bands GROUP BY upper_limit HAVING count(*) > 1))
+UNION ALL SELECT 'listing_counts', 0, 0
+"""
+
+STORE_SNAPSHOT_SQL = """
+SELECT 'obs_dates' AS table_name, DATE '2026-11-01' AS snapshot_date, count(*) AS row_count FROM obs_dates
+UNION ALL SELECT 'areas', DATE '2026-11-01', count(*) FROM areas
+UNION ALL SELECT 'price_bands', DATE '2026-11-01', count(*) FROM price_bands
+UNION ALL SELECT 'listing_counts', DATE '2026-11-01', count(*) FROM listing_counts
+"""
