@@ -28,6 +28,7 @@ from countstar.functions.dates import day_text, parse_day
 from countstar.functions.page_text import results_text
 from countstar.functions.text import archive_name, parse_count
 from countstar.operators.star import KEY
+from countstar.session import materialize
 
 #: Outcomes that reject a capture, in the order they are tested.
 REJECT_REASONS = ("unknown_key", "bad_status", "no_element", "bad_count")
@@ -190,28 +191,39 @@ def pending_targets(catalog: DataFrame, areas: DataFrame, bands: DataFrame, date
 
 # -- classification ------------------------------------------------------------------------------------
 
-def classify(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
-             counts: DataFrame, order: str = "fetched") -> DataFrame:
-    """Outcome of every distinct capture of a batch (see the module docstring).
+def screen(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
+           counts: DataFrame) -> DataFrame:
+    """Distinct captures with their ids, whether the key is stored, and the early outcome
+    (unknown_key, stored or bad_status; null when the page still has to be read).
 
-    ``order`` picks the winner among competing pages of one target: ``"fetched"`` loads the
-    earliest fetch (batch ingest), ``"landed"`` the first to land (stream ingest). Ties go to
-    the smallest capture_id. Returns capture_id, obs_date, region, band, date_id, region_id,
-    price_range_id, outcome, rental_count, plus fetched_at and received_at.
+    The result is one small row per capture and feeds both the archive and the
+    classification, so it is written once as a table under ``spark.checkpoint.dir`` instead
+    of being recomputed by every consumer.
     """
     r = resolve(captures, dates, areas, bands)
-    stored = stored_keys(r, counts)
-    r = r.join(stored, KEY, "left")
+    r = r.join(stored_keys(r, counts), KEY, "left")
     unresolved = F.col("region_id").isNull() | F.col("price_range_id").isNull()
     early = (
         F.when(unresolved, F.lit("unknown_key"))
         .when(F.col("stored"), F.lit("stored"))
         .when(~F.coalesce(status_ok("status_code"), F.lit(False)), F.lit("bad_status"))
     )
-    r = r.withColumn("early", early)
+    return materialize(r.withColumn("early", early), "screen")
+
 
+def classify(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
+             counts: DataFrame, order: str = "fetched", screened: DataFrame | None = None) -> DataFrame:
+    """Outcome of every distinct capture of a batch (see the module docstring).
+
+    ``order`` picks the winner among competing pages of one target: ``"fetched"`` loads the
+    earliest fetch (batch ingest), ``"landed"`` the first to land (stream ingest). Ties go to
+    the smallest capture_id. Returns capture_id, obs_date, region, band, date_id, region_id,
+    price_range_id, outcome, rental_count, plus fetched_at and received_at. ``screened`` is the
+    output of :func:`screen` when the caller already has it.
+    """
+    r = screened if screened is not None else screen(captures, dates, areas, bands, counts)
     to_parse = r.where(F.col("early").isNull()).select("capture_id")
-    texts = element_texts(captures.join(to_parse, "capture_id", "left_semi"))
+    texts = materialize(element_texts(captures.join(to_parse, "capture_id", "left_semi")), "texts")
     r = r.join(texts, "capture_id", "left").withColumn("parsed", parse_count("results_text"))
 
     gated = r.withColumn(
@@ -233,10 +245,11 @@ def classify(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: Dat
         .when(F.col("capture_id") == F.col("winner"), F.lit("loaded"))
         .otherwise(F.lit("superseded")),
     )
+    resolved = F.col("region_id").isNotNull() & F.col("price_range_id").isNotNull()
     return out.select(
         "capture_id", "obs_date", "region", "band", "date_id",
-        F.when(~unresolved, F.col("region_id")).alias("region_id"),
-        F.when(~unresolved, F.col("price_range_id")).alias("price_range_id"),
+        F.when(resolved, F.col("region_id")).alias("region_id"),
+        F.when(resolved, F.col("price_range_id")).alias("price_range_id"),
         "outcome",
         F.when(F.col("outcome").isin("loaded", "superseded"), F.col("parsed")).alias("rental_count"),
         "fetched_at", "received_at",
@@ -266,19 +279,14 @@ def reject_summary(classified: DataFrame) -> DataFrame:
 # -- page archive candidates -------------------------------------------------------------------------------
 
 def archive_candidates(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
-                       counts: DataFrame) -> DataFrame:
+                       counts: DataFrame, screened: DataFrame | None = None) -> DataFrame:
     """Pages to archive: one per (run day, file name), the latest fetch among resolved,
     not-yet-stored, accepted captures (ties: largest capture_id), with its page text.
 
     The winner is chosen on small columns; only winning ids are joined back to fetch ``html``.
     """
-    r = resolve(captures, dates, areas, bands)
-    r = r.join(stored_keys(r, counts), KEY, "left")
-    ok = (
-        r.where(F.col("region_id").isNotNull() & F.col("price_range_id").isNotNull())
-        .where(F.col("stored").isNull() & status_ok("status_code"))
-        .withColumn("file_name", archive_name("region", "band"))
-    )
+    r = screened if screened is not None else screen(captures, dates, areas, bands, counts)
+    ok = r.where(F.col("early").isNull()).withColumn("file_name", archive_name("region", "band"))
     winners = ok.groupBy("obs_date", "file_name").agg(
         F.max_by("capture_id", pair_key(F.unix_micros("fetched_at"), F.col("capture_id"))).alias("capture_id")
     )

@@ -8,8 +8,8 @@ table has one row per partition, so broadcasting it is bounded by the partition
 
 Range bounds come from sampling, and shuffle reads arrive in no fixed order, so two
 evaluations of the same plan can split rows differently. The tagged rows are therefore
-written once with a reliable ``checkpoint()`` (to ``spark.checkpoint.dir``) before sizes
-and offsets are read from them, which also makes the result survive a lost executor.
+written once as a table under ``spark.checkpoint.dir`` before sizes and offsets are read
+from them, which also makes the result survive a lost executor.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countstar.session import checkpoint_root
+from countstar.session import checkpoint_root, materialize
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -31,7 +31,7 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PART_SHIFT)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_local", local).checkpoint()
+    tagged = materialize(ranged.withColumn("_part", F.spark_partition_id()).withColumn("_local", local), "position")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

@@ -60,9 +60,10 @@ def ingest_batch(store: Store, captures: DataFrame, run_dir: str, snapshot_day:
 
     archive_root = archive_root or f"{store.root}/_archive"
     dates, areas, bands, counts = store.dates, store.areas, store.bands, store.counts
-    archive_io.write_archive(ingest.archive_candidates(captures, dates, areas, bands, counts), archive_root)
+    screened = ingest.screen(captures, dates, areas, bands, counts)
+    archive_io.write_archive(ingest.archive_candidates(captures, dates, areas, bands, counts, screened), archive_root)
 
-    classified = ingest.classify(captures, dates, areas, bands, counts)
+    classified = ingest.classify(captures, dates, areas, bands, counts, screened=screened)
     outcomes_path = f"{run_dir}/{step}/outcomes"
     classified.write.mode("errorifexists").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)

@@ -79,3 +79,16 @@ def apply_recommended(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if key != "spark.sql.session.timeZone":
             spark.conf.set(key, value)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan only once (an RDD
+    checkpoint of an unpersisted plan evaluates it a second time to write it), and the written
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/countstar/stage-{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
