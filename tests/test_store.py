@@ -66,8 +66,7 @@ def test_tsv_export_file(spark, medium):
     assert [r["position"] for r in lines] == list(range(len(lines)))
     expected = [r["line"] for r in reports.tsv_lines(jobs._star(spark, medium)).collect()]
     assert sorted(r["line"] for r in lines[1:]) == sorted(expected)
-    assert all(r["line"].count("\t") == 4 and not r["line"].endswith("\t") or r["line"].endswith("\t") and
-               r["line"].count("\t") == 4 for r in lines)
+    assert all(r["line"].count("\t") == 4 for r in lines)
 
 
 def test_export_report_matches_sql(spark, medium):
