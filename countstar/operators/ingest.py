@@ -309,3 +309,22 @@ def rebuild_from_archive(archived: DataFrame, areas: DataFrame, bands: DataFrame
         "obs_date", "file_name", "region_id", "price_range_id",
         parse_count(results_text("html")).alias("rental_count"),
     )
+
+
+PAGE_ARCHIVE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM page_captures), r AS (
+  SELECT c.*, CAST(c.run_date AS DATE) AS obs_date,
+         (SELECT min(date_id) FROM obs_dates d WHERE d.obs_date = c.run_date) AS date_id,
+         (SELECT min(region_id) FROM areas a WHERE a.region = c.region) AS region_id,
+         (SELECT min(price_range_id) FROM price_bands b WHERE b.upper_limit = c.band) AS price_range_id
+  FROM c
+), ok AS (
+  SELECT *, replace(region || '_' || band || '.html', ' ', '_') AS file_name FROM r
+  WHERE region_id IS NOT NULL AND price_range_id IS NOT NULL AND status_code IS NOT NULL AND status_code <= 400
+    AND NOT EXISTS (SELECT 1 FROM listing_counts s WHERE s.date_id = r.date_id AND s.region_id = r.region_id
+                    AND s.price_range_id = r.price_range_id)
+)
+SELECT obs_date, file_name, arg_max(capture_id, (fetched_at, capture_id)) AS capture_id,
+       arg_max(html, (fetched_at, capture_id)) AS html
+FROM ok GROUP BY obs_date, file_name
+"""

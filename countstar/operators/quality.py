@@ -306,3 +306,52 @@ def area_register(areas: DataFrame, catalog: DataFrame, counts: DataFrame) -> Da
     added = numbered.select(
         (F.lit(top) + 1 + F.col("position")).cast("long").alias("region_id"), "region", F.lit(True).alias("is_new"))
     return areas.select("region_id", "region", F.lit(False).alias("is_new")).unionByName(added)
+
+
+BAND_ORDER_CHECK_SQL = """
+WITH first AS (
+  SELECT date_id, region_id, price_range_id, arg_min(rental_count, count_id) AS rental_count
+  FROM listing_counts GROUP BY ALL
+), star AS (
+  SELECT f.date_id, f.region_id, CAST(d.obs_date AS DATE) AS obs_date, b.upper_limit AS band, f.rental_count,
+         list_position(['Max 1500', 'Max 2200', 'Max 3000', 'Any'], b.upper_limit) AS rank
+  FROM first f JOIN obs_dates d USING (date_id) JOIN areas a USING (region_id) JOIN price_bands b USING (price_range_id)
+)
+SELECT n.date_id, n.region_id, n.obs_date, n.band AS narrow_band, w.band AS wide_band,
+       n.rental_count AS narrow_count, w.rental_count AS wide_count
+FROM star n JOIN star w ON n.date_id = w.date_id AND n.region_id = w.region_id
+WHERE n.rank > 0 AND w.rank > n.rank AND w.rental_count < n.rental_count
+"""
+
+MISSING_BANDS_SQL = """
+WITH star AS (
+  SELECT DISTINCT c.date_id, c.region_id, c.price_range_id, CAST(d.obs_date AS DATE) AS obs_date, a.region
+  FROM listing_counts c JOIN obs_dates d USING (date_id) JOIN areas a USING (region_id)
+  JOIN price_bands b USING (price_range_id)
+), runs AS (SELECT DISTINCT date_id, region_id, obs_date, region FROM star),
+expected AS (
+  SELECT DISTINCT t.region, b.price_range_id, b.upper_limit AS band
+  FROM (SELECT region, unnest(links) AS l FROM target_catalog) t JOIN price_bands b ON b.upper_limit = t.l.band
+  WHERE t.l.url IS NOT NULL
+)
+SELECT r.date_id, r.region_id, r.obs_date, e.price_range_id, e.band
+FROM runs r JOIN expected e USING (region)
+WHERE NOT EXISTS (SELECT 1 FROM star s WHERE s.date_id = r.date_id AND s.region_id = r.region_id
+                  AND s.price_range_id = e.price_range_id)
+"""
+
+CATALOG_CHECK_SQL = """
+WITH links AS (SELECT region, l.band AS band, l.url AS url FROM (SELECT region, unnest(links) AS l FROM target_catalog)),
+problems AS (
+  SELECT region, 'unknown_area' AS problem, CAST(NULL AS VARCHAR) AS detail FROM target_catalog
+  WHERE region NOT IN (SELECT region FROM areas)
+  UNION ALL SELECT region, 'unknown_band', band FROM links
+  WHERE band IS NOT NULL AND band NOT IN (SELECT upper_limit FROM price_bands)
+  UNION ALL SELECT region, 'null_url', band FROM links WHERE url IS NULL
+  UNION ALL SELECT region, 'duplicate_band', band FROM links GROUP BY region, band HAVING count(*) > 1
+  UNION ALL SELECT c.region, 'missing_band', b.upper_limit FROM target_catalog c CROSS JOIN price_bands b
+  WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.region = c.region AND l.band = b.upper_limit)
+  UNION ALL SELECT DISTINCT region, 'not_in_catalog', NULL FROM areas WHERE region NOT IN (SELECT region FROM target_catalog)
+)
+SELECT DISTINCT region, problem, detail FROM problems
+"""

@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_matches_sql, duckdb_rows
 
 from countstar import jobs
-from countstar.operators import landing, quality, series
+from countstar.operators import ingest, landing, quality, series
 
 CASES = [
     ("day_change", jobs.day_change, series.DAY_CHANGE_SQL),
@@ -28,6 +28,10 @@ CASES = [
     ("fact_dedup", jobs.fact_dedup, quality.FACT_DEDUP_SQL),
     ("coverage_gaps", jobs.coverage_gaps, quality.COVERAGE_GAPS_SQL),
     ("backfilled_dates", jobs.backfilled_dates, quality.BACKFILLED_DATES_SQL),
+    ("band_order_check", jobs.band_order_check, quality.BAND_ORDER_CHECK_SQL),
+    ("missing_bands", jobs.missing_bands, quality.MISSING_BANDS_SQL),
+    ("catalog_check", jobs.catalog_check, quality.CATALOG_CHECK_SQL),
+    ("page_archive", jobs.page_archive, ingest.PAGE_ARCHIVE_SQL),
     ("late_arrivals", jobs.late_arrivals, landing.LATE_ARRIVALS_SQL),
     ("landing_delay", jobs.landing_delay, landing.LANDING_DELAY_SQL),
 ]
