@@ -19,8 +19,14 @@ def _col(c) -> Column:
 
 
 def parse_day(c) -> Column:
-    """Stored day text to a DATE. Text that is not a valid calendar day fails the job."""
-    return F.to_date(_col(c), DAY_FORMAT)
+    """Stored day text to a DATE. Text that is not a valid calendar day fails the job.
+
+    The failure is raised explicitly, so it does not depend on the session's ANSI setting.
+    """
+    c = _col(c)
+    parsed = F.try_to_date(c, DAY_FORMAT)
+    bad = c.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a YYYY-MM-DD day: "), c)).cast("date")).otherwise(parsed)
 
 
 def day_text(c) -> Column:

@@ -107,3 +107,19 @@ def test_positions_do_not_depend_on_partitioning(spark, medium):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_month_labels_validate_or_cut(spark):
+    from countstar.functions.dates import month_label_of_text, month_label_slice
+
+    days = spark.createDataFrame([("2023-10-18",), ("2024-01-03",)], "d string")
+    assert [r[0] for r in days.select(month_label_of_text("d")).collect()] == ["10/23", "01/24"]
+    bad = spark.createDataFrame([("2023-02-30",)], "d string")
+    assert bad.select(month_label_slice("d")).first()[0] == "02/23"
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="YYYY-MM-DD"):
+                bad.select(month_label_of_text("d")).collect()
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
