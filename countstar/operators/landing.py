@@ -9,6 +9,8 @@ from countstar.functions.dates import parse_day, seconds_between, utc_date
 from countstar.functions.page_text import results_text
 from countstar.functions.text import parse_count
 from countstar.operators.ingest import distinct_captures, pair_key, status_ok
+from countstar.operators.ordering import with_position
+from countstar.session import materialize
 
 TARGET = ["run_date", "region", "band"]
 
@@ -40,19 +42,26 @@ def retry_resolution(captures: DataFrame) -> DataFrame:
 def late_arrivals(captures: DataFrame) -> DataFrame:
     """Captures that landed after pages of a later run day had already landed.
 
-    ``ahead_run_date`` is the largest run day among captures that landed strictly earlier. It
-    is computed as a prefix maximum over hourly landing buckets (a table the landing calendar
-    bounds) combined with a within-hour window, so no task sees the whole stream.
+    ``ahead_run_date`` is the largest run day among captures that landed strictly earlier: a
+    running maximum in landing order. Captures are range partitioned on their landing time,
+    so a burst of landings is spread over partitions like any other stretch of time and every
+    landing instant stays within one partition. Each partition then takes its running maximum
+    in a window, and the maximum of all earlier partitions (one row per partition, a table the
+    partition count bounds) covers what landed before it.
     """
+    spark = captures.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     caps = distinct_captures(captures).select(
         "capture_id", parse_day("run_date").alias("run_date"), "received_at",
-        F.unix_micros("received_at").alias("t"), F.date_trunc("hour", "received_at").alias("bucket"),
+        F.unix_micros("received_at").alias("t"),
     )
-    per_bucket = caps.groupBy("bucket").agg(F.max("run_date").alias("bmax"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("bucket", F.max("bmax").over(before).alias("prior_max"))
-    within = Window.partitionBy("bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    ahead = caps.withColumn("in_max", F.max("run_date").over(within)).join(prior, "bucket")
+    ranged = caps.repartitionByRange(partitions, "t").sortWithinPartitions("t")
+    tagged = materialize(ranged.withColumn("_part", F.spark_partition_id()), "landing")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = tagged.groupBy("_part").agg(F.max("run_date").alias("pmax")).select(
+        "_part", F.max("pmax").over(before).alias("prior_max"))
+    within = Window.partitionBy("_part").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    ahead = tagged.withColumn("in_max", F.max("run_date").over(within)).join(F.broadcast(prior), "_part")
     ahead = ahead.withColumn("ahead_run_date", F.greatest("prior_max", "in_max"))
     return ahead.where(F.col("ahead_run_date") > F.col("run_date")).select(
         "capture_id", "run_date", "received_at", "ahead_run_date",
@@ -78,18 +87,30 @@ def landing_delay(captures: DataFrame) -> DataFrame:
     """Per run day: captures, lower-median, 95th-percentile and largest fetch-to-landing delay
     (whole seconds), and the share of captures landing more than a day after their fetch.
 
-    ``percentile_disc`` returns the value at rank ceil(p * n), exact, from a mergeable
-    per-group frequency map.
+    The percentiles are exact order statistics (the values at ranks ceil(n/2) and
+    ceil(0.95 n)). Delays get global positions in (run day, delay) order from the distributed
+    ranking, so a run day with a huge number of captures is spread over many partitions; the
+    per-day start positions form a table the calendar bounds.
     """
     caps = distinct_captures(captures).select(
         parse_day("run_date").alias("run_date"), seconds_between("fetched_at", "received_at").alias("delay"))
-    return caps.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("captures"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("long").alias("median_delay_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").cast("long").alias("p95_delay_s"),
+    ranked = with_position(caps, ["run_date", "delay"])
+    days = ranked.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("captures"), F.min("position").alias("start"),
         F.max("delay").alias("max_delay_s"),
         F.avg(F.when(F.col("delay") > 86400, 1.0).otherwise(0.0)).alias("late_share"),
     )
+    rank = F.col("position") - F.col("start") + 1
+    k50 = F.ceil(F.col("captures") * F.lit(0.5))
+    k95 = F.ceil(F.col("captures") * F.lit(0.95))
+    picks = ranked.join(F.broadcast(days.select("run_date", "captures", "start")), "run_date").where(
+        (rank == k50) | (rank == k95))
+    quantiles = picks.groupBy("run_date").agg(
+        F.max(F.when(rank == k50, F.col("delay"))).alias("median_delay_s"),
+        F.max(F.when(rank == k95, F.col("delay"))).alias("p95_delay_s"),
+    )
+    return days.join(quantiles, "run_date").select(
+        "run_date", "captures", "median_delay_s", "p95_delay_s", "max_delay_s", "late_share")
 
 
 LANDING_DELAY_SQL = """

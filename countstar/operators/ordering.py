@@ -24,7 +24,7 @@ _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above
 
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the row's 0-based rank in ``order``, consecutive over the whole frame."""
+    """Add ``name``: the row's 0-based rank in ``order`` (a long), consecutive over the whole frame."""
     checkpoint_root(df.sparkSession)
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -42,6 +42,6 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     )
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )

@@ -134,7 +134,7 @@ FROM latest GROUP BY month, region
 def export_order(star: DataFrame) -> DataFrame:
     """Export rows with their 0-based line position: by month, then smallest area id."""
     rows = with_position(export_rows(star), ["month", "first_region_id"])
-    return rows.select("position", "Date", "Region", *[band_column(b) for b in EXPORT_BANDS])
+    return rows.select(F.col("position").cast("int"), "Date", "Region", *[band_column(b) for b in EXPORT_BANDS])
 
 
 EXPORT_ORDER_SQL = STAR_SQL + _LATEST_CTE + """, firsts AS (
@@ -312,7 +312,7 @@ def trend_order(star: DataFrame) -> DataFrame:
     code point, then the band's smallest id.
     """
     rows = with_position(monthly_average(star), ["period", "region", "band_id"])
-    return rows.select("position", "period", "region", "band", "avg_count")
+    return rows.select(F.col("position").cast("int"), "period", "region", "band", "avg_count")
 
 
 TREND_ORDER_SQL = STAR_SQL + """, avg_rows AS (

@@ -42,7 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value", F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_block_start").alias("block"),
     )
     numbered = files.withColumn("_row", F.monotonically_increasing_id())
-    return with_position(numbered, ["part", "block", "_row"]).select("position", F.col("value").alias("line"))
+    ranked = with_position(numbered, ["part", "block", "_row"])
+    return ranked.select(F.col("position").cast("int"), F.col("value").alias("line"))
 
 
 def write_chart_table(chart: DataFrame, path: str) -> None:
