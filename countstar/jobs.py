@@ -252,6 +252,14 @@ def archive_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.rebuild_from_archive(page_archive_df, s.areas, s.bands)
 
 
+def archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the batch into a copy of the store, then list archived pages that disagree with it."""
+    store, run_dir = _working_store(spark, tables_dir, "archive_audit")
+    result = pipelines.ingest_batch(store, _captures(spark, tables_dir), run_dir)
+    archived = archive_io.read_archive(spark, result.archive_path)
+    return quality.archive_audit(archived, store.dates, store.areas, store.bands, store.counts)
+
+
 def store_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed an empty store from the area and band lists; rows and repeated labels per table."""
     s = _store(spark, tables_dir)

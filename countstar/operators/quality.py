@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from countstar.functions.dates import parse_day
 from countstar.functions.text import folded_label
-from countstar.operators.ingest import area_ids, band_ids, target_grid
+from countstar.operators.ingest import area_ids, band_ids, rebuild_from_archive, target_grid
 from countstar.operators.ordering import with_position
 from countstar.operators.star import KEY, first_counts, first_star_rows
 
@@ -25,6 +25,52 @@ CEILING_ORDER = ("Max 1500", "Max 2200", "Max 3000", "Any")
 MAX_INLINE_BANDS = 10_000
 
 
+# -- archive -----------------------------------------------------------------------------------------------
+
+def archive_audit(archived: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
+                  counts: DataFrame) -> DataFrame:
+    """Archived pages that do not agree with the store, one row per page with its ``issue``.
+
+    Every archived page (obs_date, file_name, html) is matched back to its target by file
+    name and its count parsed as at ingest, then compared with the stored rows of the same
+    day and target. Issues, in order of precedence:
+
+    * ``unmatched_name``: the file name fits no single (area, band) pair;
+    * ``unparsed``: the page text holds no plain integer count;
+    * ``unknown_day``: the run day is not in the day table;
+    * ``not_stored``: no count row exists for that day and target;
+    * ``differs``: a stored row for that day and target holds another count.
+
+    The stored side is reduced to one row per key (rows, smallest and largest count) before
+    the join, so repeated keys never multiply pages and the shuffle carries one row per key.
+    """
+    pages = rebuild_from_archive(archived, areas, bands)
+    days = dates.groupBy("obs_date").agg(F.min("date_id").alias("date_id"))
+    stored = counts.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.min("rental_count").alias("stored_min"),
+        F.max("rental_count").alias("stored_max"),
+    )
+    joined = (
+        pages.withColumn("day_text", F.date_format("obs_date", "yyyy-MM-dd"))
+        .join(days.withColumnRenamed("obs_date", "day_text"), "day_text", "left")
+        .join(stored, list(KEY), "left")
+    )
+    page_count = F.col("rental_count")
+    issue = (
+        F.when(F.col("region_id").isNull() | F.col("price_range_id").isNull(), F.lit("unmatched_name"))
+        .when(page_count.isNull(), F.lit("unparsed"))
+        .when(F.col("date_id").isNull(), F.lit("unknown_day"))
+        .when(F.col("stored_rows").isNull(), F.lit("not_stored"))
+        .when((F.col("stored_min") != page_count) | (F.col("stored_max") != page_count), F.lit("differs"))
+    )
+    return joined.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "obs_date", "file_name", "date_id", "region_id", "price_range_id",
+        page_count.alias("page_count"), "stored_min", "stored_max",
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "issue",
+    )
+
+
 # -- counts ------------------------------------------------------------------------------------------
 
 def orphan_counts(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame) -> DataFrame:

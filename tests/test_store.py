@@ -85,3 +85,42 @@ def test_loose_page_files(spark, tmp_path):
     assert pages["North Side"]["band"] == "Max 2200"
     assert str(pages["North Side"]["obs_date"]) == "2026-09-01" and pages["North Side"]["status_code"] == 200
     assert None in pages
+
+
+def test_archive_audit_lists_only_disagreeing_pages(spark):
+    # small store and archive made up for the test
+    dates = spark.createDataFrame([(100, "2026-01-01"), (101, "2026-01-02")], "date_id long, obs_date string")
+    areas = spark.createDataFrame(
+        [(1, "North Hill"), (2, "South"), (6, "East"), (7, "East")], "region_id long, region string")
+    bands = spark.createDataFrame([(10, "Max 1500"), (11, "Any")], "price_range_id long, upper_limit string")
+    counts = spark.createDataFrame(
+        [(1, 100, 1, 10, 50), (2, 100, 1, 11, 70), (3, 100, 1, 11, 75), (4, 101, 1, 10, 60)],
+        "count_id long, date_id long, region_id long, price_range_id long, rental_count long")
+
+    def page(n):
+        return f'<div data-testid="total-results">{n}</div>'
+
+    archived = spark.createDataFrame([
+        ("2026-01-01", "North_Hill_Max_1500.html", page(50)),
+        ("2026-01-01", "North_Hill_Any.html", page(70)),
+        ("2026-01-02", "North_Hill_Max_1500.html", page(61)),
+        ("2026-01-02", "North_Hill_Any.html", page(80)),
+        ("2026-01-03", "North_Hill_Any.html", page(5)),
+        ("2026-01-02", "Nowhere_Any.html", page(5)),
+        ("2026-01-02", "East_Any.html", page(5)),
+        ("2026-01-01", "South_Any.html", page("n/a")),
+        ("2026-01-01", "South_Max_1500.html", None),
+    ], "obs_date string, file_name string, html string").withColumn("obs_date", F.to_date("obs_date"))
+
+    got = {(str(r["obs_date"]), r["file_name"]): (r["issue"], r["page_count"], r["stored_rows"])
+           for r in quality.archive_audit(archived, dates, areas, bands, counts).collect()}
+    assert got == {
+        ("2026-01-01", "North_Hill_Any.html"): ("differs", 70, 2),
+        ("2026-01-02", "North_Hill_Max_1500.html"): ("differs", 61, 1),
+        ("2026-01-02", "North_Hill_Any.html"): ("not_stored", 80, 0),
+        ("2026-01-03", "North_Hill_Any.html"): ("unknown_day", 5, 0),
+        ("2026-01-02", "Nowhere_Any.html"): ("unmatched_name", 5, 0),
+        ("2026-01-02", "East_Any.html"): ("unmatched_name", 5, 0),
+        ("2026-01-01", "South_Any.html"): ("unparsed", None, 0),
+        ("2026-01-01", "South_Max_1500.html"): ("unparsed", None, 0),
+    }
