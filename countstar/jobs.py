@@ -459,6 +459,15 @@ def daily_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide
 
 
+def area_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the filled daily series of every area as one wide file per area; the rows written."""
+    s = _store(spark, tables_dir)
+    wide = series.area_series_wide(series.daily_fill(_first_star(spark, tables_dir), s.dates), s.areas, s.bands)
+    path = f"{new_run_dir(spark, 'area_series_export')}/areas"
+    report_files.write_per_area(wide, path)
+    return report_files.read_per_area(spark, path, wide.schema)
+
+
 def year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly means against the same month a year earlier."""
     return series.year_change(_star(spark, tables_dir))

@@ -197,6 +197,34 @@ def daily_wide(star: DataFrame, bands=reports.CHART_BANDS) -> DataFrame:
     return star.groupBy("obs_date", F.col("region").alias("Region")).agg(*aggs)
 
 
+def area_series_wide(filled: DataFrame, areas: DataFrame, bands: DataFrame,
+                     labels=reports.CHART_BANDS) -> DataFrame:
+    """The filled daily series (see :func:`daily_fill`) as one row per area and day, with the
+    carried count of each named band as a column (null before a band's first observed day).
+
+    One aggregation with a conditional ``max`` per band; should two band ids share a label,
+    the larger count shows. Rows per area are bounded by the calendar, not by the data volume.
+    """
+    named = filled.join(bands.select("price_range_id", F.col("upper_limit").alias("band")), "price_range_id")
+    aggs = [F.max(F.when(F.col("band") == F.lit(b), F.col("rental_count"))).alias(reports.band_column(b))
+            for b in labels]
+    wide = named.groupBy("region_id", "obs_date").agg(*aggs)
+    return wide.join(areas.select("region_id", F.col("region").alias("Region")), "region_id").select(
+        "region_id", "Region", "obs_date", *[reports.band_column(b) for b in labels]
+    )
+
+
+AREA_SERIES_EXPORT_SQL = "WITH fill AS (\n" + DAILY_FILL_SQL + """)
+SELECT f.region_id, a.region AS Region, f.obs_date,
+       max(f.rental_count) FILTER (WHERE b.upper_limit = 'Any') AS "Any",
+       max(f.rental_count) FILTER (WHERE b.upper_limit = 'Max 2200') AS Max_2200,
+       max(f.rental_count) FILTER (WHERE b.upper_limit = 'Max 1500') AS Max_1500,
+       max(f.rental_count) FILTER (WHERE b.upper_limit = 'Max 3000') AS Max_3000
+FROM fill f JOIN price_bands b USING (price_range_id) JOIN areas a USING (region_id)
+GROUP BY f.region_id, a.region, f.obs_date
+"""
+
+
 DAILY_WIDE_EXPORT_SQL = STAR_SQL + """
 SELECT obs_date, region AS Region,
        arg_max(rental_count, count_id) FILTER (WHERE band = 'Any') AS "Any",

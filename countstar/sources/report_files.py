@@ -49,3 +49,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_chart_table(chart: DataFrame, path: str) -> None:
     """Replace the chart-ready table at ``path`` (Parquet)."""
     chart.write.mode("overwrite").parquet(path)
+
+
+def write_per_area(wide: DataFrame, path: str) -> None:
+    """Replace the per-area chart files at ``path``: one CSV file with a header per ``region_id``
+    folder, its rows in day order.
+
+    Rows are hash-partitioned by area so each area's rows land in exactly one task, which writes
+    the area's one file; a task holds several areas, never part of one. Labels keep their
+    spaces, and a label with a comma or quote is quoted.
+    """
+    (wide.repartition("region_id").sortWithinPartitions("region_id", "obs_date")
+     .write.mode("overwrite").partitionBy("region_id")
+     .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+def read_per_area(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of the per-area files written by :func:`write_per_area`, with their region_id."""
+    rows = (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return rows.select(*schema.fieldNames())

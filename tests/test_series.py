@@ -18,6 +18,7 @@ CASES = [
     ("price_intervals", jobs.price_intervals, series.PRICE_INTERVALS_SQL),
     ("county_share", jobs.county_share, series.COUNTY_SHARE_SQL),
     ("daily_wide_export", jobs.daily_wide_export, series.DAILY_WIDE_EXPORT_SQL),
+    ("area_series_export", jobs.area_series_export, series.AREA_SERIES_EXPORT_SQL),
     ("year_change", jobs.year_change, series.YEAR_CHANGE_SQL),
     ("affordability_share", jobs.affordability_share, series.AFFORDABILITY_SHARE_SQL),
     ("top_areas", jobs.top_areas, series.TOP_AREAS_SQL),

@@ -124,3 +124,28 @@ def test_archive_audit_lists_only_disagreeing_pages(spark):
         ("2026-01-01", "South_Any.html"): ("unparsed", None, 0),
         ("2026-01-01", "South_Max_1500.html"): ("unparsed", None, 0),
     }
+
+
+def test_per_area_files_one_per_area_with_labels_intact(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from countstar.sources import report_files
+
+    # wide rows made up for the test; one label has a comma and surrounding spaces
+    wide = spark.createDataFrame([
+        (1, " Hill, North ", dt.date(2026, 1, 2), 5, None),
+        (1, " Hill, North ", dt.date(2026, 1, 1), 4, 7),
+        (2, "South", dt.date(2026, 1, 1), None, 3),
+        (3, "East", dt.date(2026, 1, 1), 0, 0),
+    ], "region_id long, Region string, obs_date date, Any long, Max_1500 long")
+    path = str(tmp_path / "areas")
+    report_files.write_per_area(wide.repartition(3), path)
+    for area in (1, 2, 3):
+        files = [f for f in os.listdir(f"{path}/region_id={area}") if f.endswith(".csv")]
+        assert len(files) == 1
+    back = report_files.read_per_area(spark, path, wide.schema)
+    assert sorted(back.collect()) == sorted(wide.collect())
+    lines = open(f"{path}/region_id=1/" + [f for f in os.listdir(f"{path}/region_id=1")
+                                           if f.endswith(".csv")][0]).read().splitlines()
+    assert lines == ["Region,obs_date,Any,Max_1500", '" Hill, North ",2026-01-01,4,7', '" Hill, North ",2026-01-02,5,']
