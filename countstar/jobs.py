@@ -364,6 +364,12 @@ def band_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.band_order_check(s.counts, s.dates, s.areas, s.bands)
 
 
+def band_ceiling_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed counts, from neighbouring days, for page days whose bands are out of ceiling order."""
+    s = _store(spark, tables_dir)
+    return quality.band_ceiling_repair(s.counts, s.dates, s.areas, s.bands)
+
+
 def missing_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog bands missing from days an area was collected."""
     s = _store(spark, tables_dir)

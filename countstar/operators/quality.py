@@ -169,6 +169,61 @@ def band_order_check(counts: DataFrame, dates: DataFrame, areas: DataFrame, band
     return pairs.select("date_id", "region_id", "obs_date", "narrow_band", "wide_band", "narrow_count", "wide_count")
 
 
+def band_ceiling_repair(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame) -> DataFrame:
+    """Proposed counts for every ceiling band of each page day flagged by :func:`band_order_check`.
+
+    A band's proposal is interpolated, by day distance, between its nearest earlier and later
+    counts on page days of the same area that are in order; with one neighbour only, that
+    neighbour's count is proposed; with none, the proposal is null. ``in_order`` tells whether
+    the page day's counts would be in ceiling order with the proposals taken (a band without a
+    proposal keeps its stored count).
+
+    Neighbours come from one window per (area, band) series ordered by day, whose size is set
+    by the calendar; the order check per page day is over its handful of bands.
+    """
+    rank = F.array_position(F.array(*[F.lit(b) for b in CEILING_ORDER]), F.col("band"))
+    star = first_star_rows(counts, dates, areas, bands).withColumn("rank", rank).where(F.col("rank") > 0)
+    flagged = (band_order_check(counts, dates, areas, bands).select("date_id", "region_id").distinct()
+               .withColumn("flagged", F.lit(True)))
+    marked = star.join(flagged, ["date_id", "region_id"], "left").withColumn(
+        "flagged", F.coalesce("flagged", F.lit(False)))
+
+    series_w = Window.partitionBy("region_id", "price_range_id").orderBy("obs_date", "date_id")
+    before = series_w.rowsBetween(Window.unboundedPreceding, -1)
+    after = series_w.rowsBetween(1, Window.unboundedFollowing)
+    clean_count = F.when(~F.col("flagged"), F.col("rental_count"))
+    clean_day = F.when(~F.col("flagged"), F.col("obs_date"))
+    near = marked.select(
+        "*",
+        F.last(clean_count, ignorenulls=True).over(before).alias("prev_count"),
+        F.last(clean_day, ignorenulls=True).over(before).alias("prev_day"),
+        F.first(clean_count, ignorenulls=True).over(after).alias("next_count"),
+        F.first(clean_day, ignorenulls=True).over(after).alias("next_day"),
+    ).where(F.col("flagged"))
+
+    span = F.datediff("next_day", "prev_day")
+    step = F.datediff("obs_date", "prev_day")
+    interpolated = F.when(span > 0, F.round(
+        F.col("prev_count") + (F.col("next_count") - F.col("prev_count")) * step / span
+    ).cast("long")).otherwise(F.col("prev_count"))
+    proposed = (
+        F.when(F.col("prev_count").isNotNull() & F.col("next_count").isNotNull(), interpolated)
+        .otherwise(F.coalesce("prev_count", "next_count"))
+    )
+    near = near.withColumn("proposed_count", proposed)
+
+    page_w = Window.partitionBy("date_id", "region_id")
+    ranked = F.array_sort(F.collect_list(
+        F.struct(F.col("rank"), F.coalesce("proposed_count", "rental_count").alias("v"))).over(page_w))
+    in_order = F.when(F.size("ranked") < 2, F.lit(True)).otherwise(
+        F.expr("forall(sequence(1, size(ranked) - 1), i -> ranked[i].v >= ranked[i - 1].v)"))
+    return near.withColumn("ranked", ranked).select(
+        "date_id", "region_id", "obs_date", "region", "price_range_id", "band",
+        F.col("rental_count").alias("stored_count"), "proposed_count", "prev_day", "next_day",
+        in_order.alias("in_order"),
+    )
+
+
 def missing_bands(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
                   catalog: DataFrame) -> DataFrame:
     """Catalog bands with no stored count on a day the area was collected (stopped runs)."""

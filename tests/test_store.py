@@ -149,3 +149,32 @@ def test_per_area_files_one_per_area_with_labels_intact(spark, tmp_path):
     lines = open(f"{path}/region_id=1/" + [f for f in os.listdir(f"{path}/region_id=1")
                                            if f.endswith(".csv")][0]).read().splitlines()
     assert lines == ["Region,obs_date,Any,Max_1500", '" Hill, North ",2026-01-01,4,7', '" Hill, North ",2026-01-02,5,']
+
+
+def test_band_ceiling_repair_interpolates_from_days_in_order(spark):
+    # small store made up for the test
+    dates = spark.createDataFrame(
+        [(10, "2026-01-01"), (11, "2026-01-03"), (12, "2026-01-04"), (13, "2026-01-07"), (14, "2026-01-08")],
+        "date_id long, obs_date string")
+    areas = spark.createDataFrame([(1, "A"), (2, "B")], "region_id long, region string")
+    bands = spark.createDataFrame([(1, "Any"), (2, "Max 2200"), (3, "Max 1500"), (4, "Max 3000")],
+                                  "price_range_id long, upper_limit string")
+    one, two, any_ = 3, 2, 1
+    rows = [
+        (10, 1, one, 10), (10, 1, two, 20), (10, 1, any_, 40),
+        (11, 1, one, 12), (11, 1, two, 8), (11, 1, any_, 44),
+        (12, 1, one, 30), (12, 1, two, 25), (12, 1, any_, 50),
+        (13, 1, one, 16), (13, 1, two, 26), (13, 1, any_, 52),
+        (14, 1, one, 30), (14, 1, any_, 20),
+        (10, 2, one, 5), (10, 2, any_, 3), (10, 2, any_, 99),
+    ]
+    counts = spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
+                                   "count_id long, date_id long, region_id long, price_range_id long, rental_count long")
+    got = {(r["date_id"], r["region_id"], r["band"]): (r["stored_count"], r["proposed_count"], r["in_order"])
+           for r in quality.band_ceiling_repair(counts, dates, areas, bands).collect()}
+    assert got == {
+        (11, 1, "Max 1500"): (12, 12, True), (11, 1, "Max 2200"): (8, 22, True), (11, 1, "Any"): (44, 44, True),
+        (12, 1, "Max 1500"): (30, 13, True), (12, 1, "Max 2200"): (25, 23, True), (12, 1, "Any"): (50, 46, True),
+        (14, 1, "Max 1500"): (30, 16, True), (14, 1, "Any"): (20, 52, True),
+        (10, 2, "Max 1500"): (5, None, False), (10, 2, "Any"): (3, None, False),
+    }
