@@ -212,18 +212,23 @@ def screen(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataF
 
 
 def classify(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
-             counts: DataFrame, order: str = "fetched", screened: DataFrame | None = None) -> DataFrame:
+             counts: DataFrame, order: str = "fetched", screened: DataFrame | None = None,
+             pages: DataFrame | None = None) -> DataFrame:
     """Outcome of every distinct capture of a batch (see the module docstring).
 
     ``order`` picks the winner among competing pages of one target: ``"fetched"`` loads the
     earliest fetch (batch ingest), ``"landed"`` the first to land (stream ingest). Ties go to
     the smallest capture_id. Returns capture_id, obs_date, region, band, date_id, region_id,
     price_range_id, outcome, rental_count, plus fetched_at and received_at. ``screened`` is the
-    output of :func:`screen` when the caller already has it.
+    output of :func:`screen` and ``pages`` that of :func:`read_pages` when the caller already
+    has them.
     """
     r = screened if screened is not None else screen(captures, dates, areas, bands, counts)
-    to_parse = r.where(F.col("early").isNull()).select("capture_id")
-    texts = materialize(element_texts(captures.join(to_parse, "capture_id", "left_semi")), "texts")
+    if pages is not None:
+        texts = pages.select("capture_id", "results_text")
+    else:
+        to_parse = r.where(F.col("early").isNull()).select("capture_id")
+        texts = materialize(element_texts(captures.join(to_parse, "capture_id", "left_semi")), "texts")
     r = r.join(texts, "capture_id", "left").withColumn("parsed", parse_count("results_text"))
 
     gated = r.withColumn(
@@ -278,20 +283,52 @@ def reject_summary(classified: DataFrame) -> DataFrame:
 
 # -- page archive candidates -------------------------------------------------------------------------------
 
+def archive_winners(screened: DataFrame) -> DataFrame:
+    """Per (run day, file name), the capture to archive: the latest fetch among resolved,
+    not-yet-stored, accepted captures (ties: largest capture_id). Small columns only."""
+    ok = screened.where(F.col("early").isNull()).withColumn("file_name", archive_name("region", "band"))
+    return ok.groupBy("obs_date", "file_name").agg(
+        F.max_by("capture_id", pair_key(F.unix_micros("fetched_at"), F.col("capture_id"))).alias("capture_id")
+    )
+
+
 def archive_candidates(captures: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
-                       counts: DataFrame, screened: DataFrame | None = None) -> DataFrame:
-    """Pages to archive: one per (run day, file name), the latest fetch among resolved,
-    not-yet-stored, accepted captures (ties: largest capture_id), with its page text.
+                       counts: DataFrame, screened: DataFrame | None = None,
+                       pages: DataFrame | None = None) -> DataFrame:
+    """Pages to archive: one per (run day, file name), see :func:`archive_winners`, with its
+    page text.
 
     The winner is chosen on small columns; only winning ids are joined back to fetch ``html``.
+    With ``pages`` (from :func:`read_pages`) the winners' text is taken from there instead.
     """
+    cols = ["obs_date", "file_name", "capture_id", "html", "fetched_at"]
+    if pages is not None:
+        return pages.where(F.col("file_name").isNotNull()).select(*cols)
     r = screened if screened is not None else screen(captures, dates, areas, bands, counts)
-    ok = r.where(F.col("early").isNull()).withColumn("file_name", archive_name("region", "band"))
-    winners = ok.groupBy("obs_date", "file_name").agg(
-        F.max_by("capture_id", pair_key(F.unix_micros("fetched_at"), F.col("capture_id"))).alias("capture_id")
+    winners = archive_winners(r)
+    found = captures.select("capture_id", "html", "fetched_at").join(winners, "capture_id")
+    return found.dropDuplicates(["capture_id"]).select(*cols)
+
+
+def read_pages(captures: DataFrame, screened: DataFrame) -> DataFrame:
+    """One pass over the page text of every capture still to be read (early outcome null):
+    its results-element text, and for the archive winner of its (run day, file name) the
+    page itself with the day and file name (null for the other captures).
+
+    Archiving and parsing read the same pages, so one join brings the text across once and
+    both take their part from the written result. The small screening table is broadcast when
+    the planner finds it under the broadcast threshold; otherwise both sides shuffle on
+    capture_id. Repeated deliveries are collapsed after parsing, so only one copy is kept.
+    """
+    to_read = screened.where(F.col("early").isNull()).select("capture_id").join(
+        archive_winners(screened), "capture_id", "left")
+    found = captures.select("capture_id", "html", "fetched_at").join(to_read, "capture_id")
+    winner = F.col("file_name").isNotNull()
+    parsed = found.select(
+        "capture_id", results_text("html").alias("results_text"),
+        F.when(winner, F.col("html")).alias("html"), "fetched_at", "obs_date", "file_name",
     )
-    pages = captures.select("capture_id", "html", "fetched_at").join(winners, "capture_id")
-    return pages.dropDuplicates(["capture_id"]).select("obs_date", "file_name", "capture_id", "html", "fetched_at")
+    return materialize(parsed.dropDuplicates(["capture_id"]), "pages")
 
 
 def rebuild_from_archive(archived: DataFrame, areas: DataFrame, bands: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ Ingest order matters for safety, not just speed:
 
 1. snapshot every store table under the run day, before anything changes;
 2. register the batch's new run days (ids never change once given);
-3. archive each accepted page of a target not yet stored, before any page is parsed;
-4. classify every capture and write the outcomes to the run folder. This materialised table
+3. read the pages still to load in one pass: the results text of each, and the page itself
+   for the capture to archive per run day and file name (one written table);
+4. archive each accepted page of a target not yet stored, before any count is appended;
+5. classify every capture and write the outcomes to the run folder. This materialised table
    is what later steps read, so appending counts cannot change the classification
    (re-evaluating "already stored?" after the append would find every key stored);
-5. append one count row per loaded capture, in one write;
-6. write the rejected captures with their reason.
+6. append one count row per loaded capture, in one write;
+7. write the rejected captures with their reason.
 
 A second run over the same batch classifies every previously loaded key as ``stored`` and
 appends nothing. A run that stops part way leaves only whole appended files, and the rerun
@@ -61,9 +63,11 @@ def ingest_batch(store: Store, captures: DataFrame, run_dir: str, snapshot_day:
     archive_root = archive_root or f"{store.root}/_archive"
     dates, areas, bands, counts = store.dates, store.areas, store.bands, store.counts
     screened = ingest.screen(captures, dates, areas, bands, counts)
-    archive_io.write_archive(ingest.archive_candidates(captures, dates, areas, bands, counts, screened), archive_root)
+    pages = ingest.read_pages(captures, screened)
+    archive_io.write_archive(
+        ingest.archive_candidates(captures, dates, areas, bands, counts, screened, pages=pages), archive_root)
 
-    classified = ingest.classify(captures, dates, areas, bands, counts, screened=screened)
+    classified = ingest.classify(captures, dates, areas, bands, counts, screened=screened, pages=pages)
     outcomes_path = f"{run_dir}/{step}/outcomes"
     classified.write.mode("errorifexists").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
