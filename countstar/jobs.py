@@ -460,8 +460,7 @@ def daily_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["Region", *[reports.band_column(b) for b in reports.CHART_BANDS]]
     lines = wide.select("obs_date", "Region", render_line(F.date_format("obs_date", "yyyy-MM-dd"), *cols).alias("line"))
     header = ("Date", "Region", *reports.CHART_BANDS)
-    report_files.write_lines(report_files.with_header(lines, header, order=["obs_date", "Region"]),
-                             f"{run_dir}/daily_export")
+    report_files.write_ordered_lines(lines, header, ["obs_date", "Region"], f"{run_dir}/daily_export")
     return wide
 
 

@@ -118,17 +118,19 @@ def store_star(store: Store) -> DataFrame:
     return star_rows(store.counts, store.dates, store.areas, store.bands)
 
 
-def export_lines(export: DataFrame) -> DataFrame:
-    """The export file's lines: header, then rows by month and first area id."""
+EXPORT_ORDER = ("month", "first_region_id")
+
+
+def export_body(export: DataFrame) -> DataFrame:
+    """The export rows as tab-joined lines, with their sort keys (month, first area id)."""
     cells = ["Date", "Region", *[reports.band_column(b) for b in reports.EXPORT_BANDS]]
-    rows = export.select("month", "first_region_id", tsv_line(*cells).alias("line"))
-    return report_files.with_header(rows, EXPORT_HEADER, order=["month", "first_region_id"])
+    return export.select(*EXPORT_ORDER, tsv_line(*cells).alias("line"))
 
 
 def write_export(store: Store, path: str, single_file: bool = False) -> DataFrame:
     """Replace the export report at ``path``; returns the export rows (with sort keys)."""
     export = reports.export_rows(store_star(store))
-    report_files.write_lines(export_lines(export), path, single_file)
+    report_files.write_ordered_lines(export_body(export), EXPORT_HEADER, EXPORT_ORDER, path, single_file)
     return export
 
 
@@ -186,7 +188,7 @@ def report_refresh(store: Store, captures: DataFrame, run_dir: str, snapshot_day
     refreshed_path = f"{run_dir}/refresh/after"
     refreshed.write.mode("errorifexists").parquet(refreshed_path)
     refreshed = spark.read.parquet(refreshed_path)
-    report_files.write_lines(export_lines(refreshed), f"{run_dir}/refresh/export")
+    report_files.write_ordered_lines(export_body(refreshed), EXPORT_HEADER, EXPORT_ORDER, f"{run_dir}/refresh/export")
     return export_columns(refreshed)
 
 

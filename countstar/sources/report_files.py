@@ -19,23 +19,25 @@ from pyspark.sql import functions as F
 from countstar.operators.ordering import with_position
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the text file(s) at ``path`` with ``lines`` (position, line), in position order."""
-    ordered = lines.orderBy("position").select("line")
+def write_ordered_lines(rows: DataFrame, header: Sequence[str], order: Sequence[str], path: str,
+                        single_file: bool = False, line_col: str = "line") -> None:
+    """Replace the text file(s) at ``path`` with the tab-joined header, then ``rows`` in ``order``.
+
+    One global sort does the work: the header carries a sort flag that puts it first, so no
+    line numbers are computed and the rows are range-partitioned once.
+    """
+    spark: SparkSession = rows.sparkSession
+    keys = [f"_key{i}" for i in range(len(order))]
+    body = rows.select(F.lit(1).alias("_section"), *[F.col(c).alias(k) for c, k in zip(order, keys)],
+                       F.col(line_col).alias("line"))
+    head = spark.createDataFrame([(0, "\t".join(header))], "_section int, line string")
+    lines = body.unionByName(head, allowMissingColumns=True)
+    ordered = lines.orderBy("_section", *keys).select("line")
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("overwrite").text(path)
 
 
-def with_header(rows: DataFrame, header: Sequence[str], line_col: str = "line",
-                order: Sequence[str] = ()) -> DataFrame:
-    """Lines of a report: the tab-joined header at position 0, then rows in ``order``."""
-    spark: SparkSession = rows.sparkSession
-    body = with_position(rows, list(order)).select((F.col("position") + 1).alias("position"), line_col)
-    head = spark.createDataFrame([(0, "\t".join(header))], "position int, line string")
-    return head.unionByName(body.select(F.col("position").cast("int"), F.col(line_col).alias("line")))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text report with their 0-based position in file order."""
     files = spark.read.text(path).select(

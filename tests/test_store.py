@@ -178,3 +178,20 @@ def test_band_ceiling_repair_interpolates_from_days_in_order(spark):
         (14, 1, "Max 1500"): (30, 16, True), (14, 1, "Any"): (20, 52, True),
         (10, 2, "Max 1500"): (5, None, False), (10, 2, "Any"): (3, None, False),
     }
+
+
+def test_ordered_lines_parts_concatenate_in_order(spark, tmp_path):
+    import os
+
+    from countstar.sources import report_files
+
+    rows = spark.range(0, 500).select(
+        (F.col("id") % 37).alias("k1"), (F.col("id") * 7 % 11).alias("k2"),
+        F.concat_ws("\t", F.col("id").cast("string"), F.lit("x")).alias("line"),
+    ).repartition(7)
+    path = str(tmp_path / "lines")
+    report_files.write_ordered_lines(rows, ("id", "tag"), ("k1", "k2", "line"), path)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    text = "".join(open(os.path.join(path, f)).read() for f in parts).splitlines()
+    expected = sorted(((r["k1"], r["k2"], r["line"]) for r in rows.collect()))
+    assert text == ["id\ttag", *[e[2] for e in expected]]
