@@ -483,6 +483,11 @@ def affordability_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.affordability_share(_star(spark, tables_dir))
 
 
+def band_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's split of listings across price intervals per month, and its monthly shift."""
+    return series.band_mix_shift(_star(spark, tables_dir))
+
+
 def top_areas(spark: SparkSession, tables_dir: str, band: str = "Any", k: int = 10) -> DataFrame:
     """Per month, the k areas with the most listings of a band."""
     return series.top_areas(_star(spark, tables_dir), band, k)

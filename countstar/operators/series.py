@@ -283,6 +283,71 @@ FROM w
 """
 
 
+#: Price intervals of the band mix: output name, upper ceiling, lower ceiling (None: open end).
+MIX_INTERVALS = (
+    ("share_to_1500", "Max 1500", None),
+    ("share_1500_2200", "Max 2200", "Max 1500"),
+    ("share_2200_3000", "Max 3000", "Max 2200"),
+    ("share_above_3000", "Any", "Max 3000"),
+)
+
+
+def band_mix_shift(star: DataFrame) -> DataFrame:
+    """Per area and month, the share of its listings in each price interval (from the
+    last-of-month values of the cumulative ceilings), and how each share moved since the
+    area's previous month with data (``prev_month``; months without data are skipped).
+
+    Shares are null when the area's ``Any`` count is missing or 0, or a ceiling of the interval
+    is missing. The month-over-month step is a window per area whose size is the number of
+    months, so it is bounded by the calendar.
+    """
+    wide = reports.last_of_month_wide(star, bands=reports.CHART_BANDS)
+    total = F.col(reports.band_column("Any"))
+    ok = total.isNotNull() & (total != 0)
+
+    def interval(upper, lower):
+        hi = F.col(reports.band_column(upper))
+        return hi if lower is None else hi - F.col(reports.band_column(lower))
+
+    names = [name for name, _, _ in MIX_INTERVALS]
+    base = wide.select(
+        "month", "region", total.alias("any_count"),
+        *[F.when(ok, interval(upper, lower) / total).alias(name) for name, upper, lower in MIX_INTERVALS],
+    )
+    by_month = Window.partitionBy("region").orderBy("month")
+    return base.select(
+        "month", "region", "any_count", *names,
+        F.lag("month").over(by_month).alias("prev_month"),
+        *[(F.col(n) - F.lag(n).over(by_month)).alias(f"{n}_change") for n in names],
+    )
+
+
+BAND_MIX_SHIFT_SQL = STAR_SQL + """, latest AS (
+  SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month, region, band,
+         arg_max(rental_count, (obs_date, count_id)) AS v
+  FROM star GROUP BY ALL
+), w AS (
+  SELECT month, region, max(v) FILTER (WHERE band = 'Any') AS a, max(v) FILTER (WHERE band = 'Max 1500') AS b15,
+         max(v) FILTER (WHERE band = 'Max 2200') AS b22, max(v) FILTER (WHERE band = 'Max 3000') AS b30
+  FROM latest GROUP BY month, region
+), s AS (
+  SELECT month, region, a AS any_count,
+         CASE WHEN a <> 0 THEN b15 / a END AS share_to_1500,
+         CASE WHEN a <> 0 THEN (b22 - b15) / a END AS share_1500_2200,
+         CASE WHEN a <> 0 THEN (b30 - b22) / a END AS share_2200_3000,
+         CASE WHEN a <> 0 THEN (a - b30) / a END AS share_above_3000
+  FROM w
+)
+SELECT month, region, any_count, share_to_1500, share_1500_2200, share_2200_3000, share_above_3000,
+       lag(month) OVER m AS prev_month,
+       share_to_1500 - lag(share_to_1500) OVER m AS share_to_1500_change,
+       share_1500_2200 - lag(share_1500_2200) OVER m AS share_1500_2200_change,
+       share_2200_3000 - lag(share_2200_3000) OVER m AS share_2200_3000_change,
+       share_above_3000 - lag(share_above_3000) OVER m AS share_above_3000_change
+FROM s WINDOW m AS (PARTITION BY region ORDER BY month)
+"""
+
+
 def top_areas(star: DataFrame, band: str = "Any", k: int = 10, salt_buckets: int = 64) -> DataFrame:
     """Per month, the ``k`` areas with the most listings of ``band`` in the last-of-month values.
 

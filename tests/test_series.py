@@ -21,6 +21,7 @@ CASES = [
     ("area_series_export", jobs.area_series_export, series.AREA_SERIES_EXPORT_SQL),
     ("year_change", jobs.year_change, series.YEAR_CHANGE_SQL),
     ("affordability_share", jobs.affordability_share, series.AFFORDABILITY_SHARE_SQL),
+    ("band_mix_shift", jobs.band_mix_shift, series.BAND_MIX_SHIFT_SQL),
     ("top_areas", jobs.top_areas, series.TOP_AREAS_SQL),
     ("month_completeness", jobs.month_completeness, series.MONTH_COMPLETENESS_SQL),
     ("trend_slope", jobs.trend_slope, series.TREND_SLOPE_SQL),
@@ -43,7 +44,10 @@ def test_job_matches_sql(spark, medium, name, job, sql):
     assert_matches_sql(job(spark, medium), medium, sql)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+ODD_CASES = CASES[:6] + [c for c in CASES if c[0] in ("area_series_export", "band_mix_shift")]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     odd = str(data_root / "odd")
     assert_matches_sql(job(spark, odd), odd, sql)
