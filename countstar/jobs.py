@@ -493,6 +493,11 @@ def top_areas(spark: SparkSession, tables_dir: str, band: str = "Any", k: int =
     return series.top_areas(_star(spark, tables_dir), band, k)
 
 
+def area_rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's monthly rank per band by last-of-month count, and the places it moved."""
+    return series.area_rank_change(_star(spark, tables_dir))
+
+
 def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed against collection days per area and month."""
     s = _store(spark, tables_dir)

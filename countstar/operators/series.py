@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from countstar.functions.dates import month_label, months_since
 from countstar.operators import reports
+from countstar.operators.ordering import with_position
 from countstar.operators.quality import CEILING_ORDER, day_numbers, missing_bands
 from countstar.operators.star import FIRST_STAR_SQL, STAR_SQL, first_star_rows, star_rows, with_month
 
@@ -375,6 +376,44 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
+def area_rank_change(star: DataFrame) -> DataFrame:
+    """Per month and band, each area's rank by last-of-month count (1 = most listings, ties by
+    area label), with its rank in the area's previous month with data and the places gained.
+
+    No task holds a whole month of areas: every row gets its global position in (month, band,
+    count descending, area) order from range partitioning, and a rank is that position minus
+    the first position of its (month, band), a small aggregate. The month-over-month step is a
+    window per (area, band) whose size is the number of months.
+    """
+    latest = reports.monthly_latest(star).select("month", "region", "band", "last_count")
+    placed = with_position(latest, ["month", "band", F.col("last_count").desc(), "region"])
+    starts = placed.groupBy("month", "band").agg(F.min("position").alias("start"))
+    ranked = placed.join(starts, ["month", "band"]).withColumn(
+        "rank", (F.col("position") - F.col("start") + 1).cast("int"))
+    by_month = Window.partitionBy("region", "band").orderBy("month")
+    prev_rank = F.lag("rank").over(by_month)
+    return ranked.select(
+        "month", "region", "band", "last_count", "rank",
+        F.lag("month").over(by_month).alias("prev_month"), prev_rank.alias("prev_rank"),
+        (prev_rank - F.col("rank")).alias("rank_gain"),
+    )
+
+
+AREA_RANK_CHANGE_SQL = STAR_SQL + """, latest AS (
+  SELECT CAST(date_trunc('month', obs_date) AS DATE) AS month, region, band,
+         arg_max(rental_count, (obs_date, count_id)) AS last_count
+  FROM star GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month, band ORDER BY last_count DESC, region COLLATE "binary")
+                 AS INTEGER) AS rank
+  FROM latest
+)
+SELECT month, region, band, last_count, rank, lag(month) OVER m AS prev_month, lag(rank) OVER m AS prev_rank,
+       lag(rank) OVER m - rank AS rank_gain
+FROM r WINDOW m AS (PARTITION BY region, band ORDER BY month)
+"""
+
+
 def month_completeness(counts: DataFrame, dates: DataFrame, areas: DataFrame) -> DataFrame:
     """Observed days against collection days per area and month, and days with bands 1-3."""
     days = dates.select("date_id", F.trunc(F.to_date("obs_date", "yyyy-MM-dd"), "month").alias("month"))

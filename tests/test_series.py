@@ -22,6 +22,7 @@ CASES = [
     ("year_change", jobs.year_change, series.YEAR_CHANGE_SQL),
     ("affordability_share", jobs.affordability_share, series.AFFORDABILITY_SHARE_SQL),
     ("band_mix_shift", jobs.band_mix_shift, series.BAND_MIX_SHIFT_SQL),
+    ("area_rank_change", jobs.area_rank_change, series.AREA_RANK_CHANGE_SQL),
     ("top_areas", jobs.top_areas, series.TOP_AREAS_SQL),
     ("month_completeness", jobs.month_completeness, series.MONTH_COMPLETENESS_SQL),
     ("trend_slope", jobs.trend_slope, series.TREND_SLOPE_SQL),
@@ -44,7 +45,9 @@ def test_job_matches_sql(spark, medium, name, job, sql):
     assert_matches_sql(job(spark, medium), medium, sql)
 
 
-ODD_CASES = CASES[:6] + [c for c in CASES if c[0] in ("area_series_export", "band_mix_shift")]
+ODD_CASES = CASES[:6] + [
+    c for c in CASES if c[0] in ("area_series_export", "band_mix_shift", "area_rank_change")
+]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
