@@ -157,3 +157,29 @@ def test_snapshot_restore_round_trip(spark, medium):
     restored = jobs.store_restore(spark, medium)
     original = spark.read.schema(schemas.LISTING_COUNTS).parquet(f"{medium}/listing_counts.parquet")
     assert rows_of(restored) == rows_of(original)
+
+
+def test_archive_keeps_latest_fetch_per_file(spark):
+    from datetime import date, datetime
+
+    from countstar.sources import archive as archive_io
+
+    day, other = date(2026, 3, 1), date(2026, 3, 2)
+    rows = [
+        ("a_Any.html", 1, "<p>first</p>", datetime(2026, 3, 1, 8), day),
+        ("a_Any.html", 3, "<p>latest</p>", datetime(2026, 3, 1, 9), day),
+        ("a_Any.html", 2, "<p>middle</p>", datetime(2026, 3, 1, 8, 30), day),
+        ("b_Any.html", 4, "<p>tie, smaller id</p>", datetime(2026, 3, 1, 7), day),
+        ("b_Any.html", 5, "<p>tie, larger id</p>", datetime(2026, 3, 1, 7), day),
+        ("b_Any.html", 5, "<p>tie, larger id</p>", datetime(2026, 3, 1, 7), day),
+        ("a_Any.html", 6, None, datetime(2026, 3, 2, 7), other),
+    ]
+    root = f"{new_run_dir(spark, 'archive_read')}/archive"
+    for batch in (rows[:3], rows[3:]):
+        archive_io.write_archive(spark.createDataFrame(batch, archive_io.ARCHIVE_SCHEMA), root)
+    got = rows_of(archive_io.read_archive(spark, root))
+    assert got == sorted([
+        (day, "a_Any.html", 3, "<p>latest</p>"),
+        (day, "b_Any.html", 5, "<p>tie, larger id</p>"),
+        (other, "a_Any.html", 6, None),
+    ], key=repr)
