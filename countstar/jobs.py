@@ -473,6 +473,11 @@ def area_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_files.read_per_area(spark, path, wide.schema)
 
 
+def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and band, the mean count on each weekday against the overall mean."""
+    return series.weekday_profile(_first_star(spark, tables_dir))
+
+
 def year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly means against the same month a year earlier."""
     return series.year_change(_star(spark, tables_dir))

@@ -258,6 +258,42 @@ FROM m a LEFT JOIN m p ON p.region = a.region AND p.band = a.band AND p.month =
 """
 
 
+def weekday_profile(first_star: DataFrame) -> DataFrame:
+    """Mean count of each area and band per weekday (1 = Monday), against its overall mean.
+
+    A collection that runs on some weekdays more than others can bias monthly figures when
+    listings follow a weekly cycle; a ratio far from 1 shows it. Counts are summed per weekday
+    with map-side partial aggregation, so a heavily collected area costs no more than others,
+    and the overall mean is taken over those at most seven rows per series.
+    """
+    keys = ["region_id", "region", "price_range_id", "band"]
+    per_day = first_star.groupBy(*keys, (F.weekday("obs_date") + 1).alias("weekday")).agg(
+        F.count("rental_count").alias("days"), F.sum("rental_count").alias("total")
+    )
+    series = Window.partitionBy(*keys)
+    series_avg = F.try_divide(F.sum("total").over(series), F.sum("days").over(series))
+    avg_count = F.try_divide(F.col("total"), F.col("days"))
+    return per_day.select(
+        *keys, "weekday", "days", avg_count.alias("avg_count"), series_avg.alias("series_avg"),
+    ).withColumn(
+        "ratio", F.when(F.col("series_avg") != 0, F.col("avg_count") / F.col("series_avg"))
+    )
+
+
+WEEKDAY_PROFILE_SQL = FIRST_STAR_SQL + """, w AS (
+  SELECT region_id, region, price_range_id, band, CAST(isodow(obs_date) AS INTEGER) AS weekday,
+         count(rental_count) AS days, avg(rental_count) AS avg_count
+  FROM star GROUP BY ALL
+), s AS (
+  SELECT region_id, region, price_range_id, band, avg(rental_count) AS series_avg
+  FROM star GROUP BY ALL
+)
+SELECT w.region_id, w.region, w.price_range_id, w.band, w.weekday, w.days, w.avg_count, s.series_avg,
+       CASE WHEN s.series_avg <> 0 THEN w.avg_count / s.series_avg END AS ratio
+FROM w JOIN s USING (region_id, region, price_range_id, band)
+"""
+
+
 def affordability_share(star: DataFrame) -> DataFrame:
     """Share of an area's listings under each ceiling, from the last-of-month values."""
     wide = reports.last_of_month_wide(star)

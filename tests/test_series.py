@@ -20,6 +20,7 @@ CASES = [
     ("daily_wide_export", jobs.daily_wide_export, series.DAILY_WIDE_EXPORT_SQL),
     ("area_series_export", jobs.area_series_export, series.AREA_SERIES_EXPORT_SQL),
     ("year_change", jobs.year_change, series.YEAR_CHANGE_SQL),
+    ("weekday_profile", jobs.weekday_profile, series.WEEKDAY_PROFILE_SQL),
     ("affordability_share", jobs.affordability_share, series.AFFORDABILITY_SHARE_SQL),
     ("band_mix_shift", jobs.band_mix_shift, series.BAND_MIX_SHIFT_SQL),
     ("area_rank_change", jobs.area_rank_change, series.AREA_RANK_CHANGE_SQL),
@@ -46,7 +47,7 @@ def test_job_matches_sql(spark, medium, name, job, sql):
 
 
 ODD_CASES = CASES[:6] + [
-    c for c in CASES if c[0] in ("area_series_export", "band_mix_shift", "area_rank_change")
+    c for c in CASES if c[0] in ("area_series_export", "band_mix_shift", "area_rank_change", "weekday_profile")
 ]
 
 
