@@ -8,7 +8,6 @@ setting gets a private temporary folder, as tests and laptops need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,42 +42,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written state, from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a private temporary folder
-    is chosen and recorded in the session, so later calls agree. A cluster session without the
-    setting is refused: a machine-local folder would vanish with its executor.
+    Without the setting, the folder given to ``SparkContext.setCheckpointDir`` is used. When
+    neither exists, a local session gets a private temporary folder, registered the same way so
+    later calls agree; a cluster session is refused, since a machine-local folder would vanish
+    with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countstar-"))
         root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="countstar-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/countstar/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name for one run of a job, under the shared checkpoint folder.
 
-
-def apply_recommended(spark: SparkSession) -> None:
-    """Turn on adaptive execution and the other settings countstar plans are tuned for."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key != "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
+    The writers that use it create it, so it is made in the store that holds the data.
+    """
+    return f"{checkpoint_root(spark)}/countstar/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, label: str):
