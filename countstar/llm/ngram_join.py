@@ -77,13 +77,11 @@ def keys_of(members: np.ndarray, percent: int) -> np.ndarray:
     n = len(members)
     light, cuts = bands(percent, 1 << max(6, n.bit_length() + 1))
     values, keys = mix(members), []
-    if n <= light:
+    if n <= light and n * 100 >= percent * (n + 1):  # smaller sets only agree with equal ones
         total = values.sum(dtype=np.uint64)
         for k in range(droppable(n, percent) + 1):
             dropped = np.array([sum(int(v) for v in c) % 2**64 for c in combinations(values.tolist(), k)], np.uint64) if k > 1 else values if k else np.zeros(1, np.uint64)
             keys.append(mix(total - dropped))
-        if len(keys) == 1:
-            keys = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     for number, (first, last, n_blocks, spare) in enumerate(cuts):
         if first * percent <= n * 100 and n <= last:
@@ -166,9 +164,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are lower-cased for
     A to Z. A text with fewer words than ``words`` has its whole sequence as its one n-gram. A
     null or blank text has none and is linked with nothing. Returns one row per input row, also
-    for repeated rows and ids: ``doc_id``, ``digest`` (hash of the text), ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links. An empty table gives an empty
-    result; null ids count as larger than all others.
+    for repeated rows and ids: ``doc_id``, ``digest`` (hash of the text), ``n_shingles`` 
+    ``component_id``, the smallest ``doc_id`` reachable by links, and ``class_id``, a number of
+    the class that is null for texts without n-grams. An empty table gives an empty result; a
+    null id is never the smallest while the class has another.
     """
     signed = materialize(signatures(docs, words, percent), "signatures")
     lists = signed.select("set_id", F.explode("keys").alias("key"))
@@ -186,11 +185,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     named = signed.where("n_shingles > 0").select("doc_id", "digest", "n_shingles", "set_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
-        named.join(first, "component").select("doc_id", "digest", "n_shingles", "component_id")
-        .union(signed.where("n_shingles = 0").select("doc_id", "digest", "n_shingles", F.col("doc_id").alias("component_id")))
+        named.join(first, "component").select("doc_id", "digest", "n_shingles", "component_id", F.col("component").alias("class_id"))
+        .union(signed.where("n_shingles = 0").select("doc_id", "digest", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(None).cast("long").alias("class_id")))
     )
 
 
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each class of similar texts, the one with the smallest id.
+
+    Columns are kept. Texts without n-grams all stay, repeated ones once.
+    """
+    found = materialize(similar_documents(docs, words, percent), "classes")
+    row = F.struct("doc_id", "digest")
+    first = found.where("class_id is not null").groupBy("class_id").agg(F.min(row).alias("row")).select("row.*")
+    keep = first.union(found.where("class_id is null").select("doc_id", "digest").distinct())
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = rows.join(keep, rows["id"].eqNullSafe(keep["doc_id"]) & (rows["hash"] == keep["digest"])).select("id", "hash", "doc")
+    return kept.dropDuplicates(["id", "hash"]).select("doc.*")
+
+
 def _across(shared: DataFrame, classes: DataFrame, signed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links between members of one list that the links to its hub left in different classes."""
     classes = classes.withColumnRenamed("node", "set_id")

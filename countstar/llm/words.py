@@ -14,9 +14,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: White space bytes that end a word.
-SPACES = np.zeros(256, bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: Classes of bytes: 0 is white space, and a word is a longest run of one other class.
+WORDS = np.ones(256, np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
+#: The same with ASCII punctuation as a class of its own, so that "end!!" is "end" and "!!".
+TOKENS = WORDS.copy()
+TOKENS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 #: Maps A-Z to a-z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -61,8 +64,11 @@ class Block:
         """Words of each text."""
         return np.diff(self.first)
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; equal words have equal hashes wherever they stand."""
+    def hashes(self, lower: bool = False, prefix: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word; equal words have equal hashes wherever they stand.
+
+        With ``prefix``, of each word's first so many bytes.
+        """
         out = np.empty(len(self.starts), np.uint64)
         at = 0
         while at < len(self.starts):
@@ -74,6 +80,8 @@ class Block:
             sums = np.zeros(len(data) + 1, np.uint64)
             np.cumsum(_BYTE_VALUES[LOWER[data] if lower else data] * power[: len(data)], out=sums[1:])
             s, e = self.starts[at:to] - origin, self.ends[at:to] - origin
+            if prefix:
+                e = np.minimum(e, s + prefix)
             out[at:to] = mix((sums[e] - sums[s]) * back[s] + (e - s).astype(np.uint64))
             at = to
         return out
@@ -87,23 +95,25 @@ def string_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8), offsets
 
 
-def blocks(column: pa.Array) -> Iterator[Block]:
+def blocks(column: pa.Array, classes: np.ndarray = WORDS) -> Iterator[Block]:
     """The column's texts in blocks of at most ``BLOCK_BYTES``, or of one longer text."""
     data, offsets = string_parts(column)
     row = 0
     while row < len(column):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
         at = offsets[row : to + 1] - offsets[row]
-        yield find_words(row, data[offsets[row] : offsets[to]], at)
+        yield find_words(row, data[offsets[row] : offsets[to]], at, classes)
         row = to
 
 
-def find_words(row: int, data: np.ndarray, offsets: np.ndarray) -> Block:
+def find_words(row: int, data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> Block:
     """Locate the words of texts that lie end to end in ``data``."""
-    solid = ~SPACES[data]
+    kind = classes[data]
+    solid = kind != 0
     begins, stops = solid.copy(), solid.copy()
-    begins[1:] &= ~solid[:-1]
-    stops[:-1] &= ~solid[1:]
+    turn = kind[1:] != kind[:-1]
+    begins[1:] &= turn
+    stops[:-1] &= turn
     full = offsets[:-1] < offsets[1:]
     edge = offsets[:-1][full]
     begins[edge] = solid[edge]
@@ -113,6 +123,12 @@ def find_words(row: int, data: np.ndarray, offsets: np.ndarray) -> Block:
     return Block(row, data, offsets, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
+def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many flagged bytes each text has."""
+    sums = np.concatenate([[0], np.cumsum(flags)])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` consecutive words; fewer words give one hash of them all."""
     n = len(hashes)
