@@ -2,10 +2,15 @@
 
 The join treats light and heavy sets apart. Two sets at or above the threshold share all but a
 few members, so a light set lists every subset that drops as many members as a partner may
-lack, and partners meet on an equal subset. For larger sets the subsets become too many: a
-heavy set is cut by hash into more blocks than a pair may have differing members, so partners
-agree on at least one whole block, and the inverted lists from block contents to sets are
-scanned. ``light_limit`` puts the boundary where listing subsets stops being the cheaper way.
+lack, and partners meet on an equal subset. For larger sets the subsets become too many, and
+inverted lists are scanned. ``light_limit`` puts the boundary where listing subsets stops being
+the cheaper way.
+
+The lists lead from members to sets. Partners share one of their first few members in hash
+order, so only these are listed. A long list, as a passage in many texts makes, tells little:
+its sets are cut by hash into more blocks than a pair may have differing members, so partners
+agree on at least one whole block, and meet on that instead. Short n-grams are common in
+unrelated texts, so there blocks are used from the start.
 
 Nothing is capped: each list links its members to one of them first, and only lists whose
 members still belong to different classes compare the rest, so a group of near copies costs
@@ -27,7 +32,9 @@ from countstar.llm.components import connected
 from countstar.llm.words import blocks, mix, shingles
 from countstar.session import materialize
 
-_GROWTH = 1.5
+#: Words from which on a single n-gram is telling, and sets on a list that is scanned as it is.
+TELLING_WORDS, LONG_LIST = 5, 64
+_GROWTH = 1.2
 _SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>, keys array<long>"
 
 
@@ -52,10 +59,8 @@ def bands(percent: int, largest: int) -> tuple[int, list[tuple[int, int, int, in
         last = max(first, int(first * _GROWTH))
         differ = 2 * last * (100 - percent) // (100 + percent)
         spare = 1
-        while (empty := (differ + 1 + spare) * exp(-first / (differ + 1 + spare))) + 5 * sqrt(empty) > spare:
+        while (empty := (differ + 1 + spare) * exp(-first / (differ + 1 + spare))) + 4 * sqrt(empty) > spare <= first:
             spare += 1
-            if spare > first:
-                break
         return first, last, differ + 1 + spare, spare
 
     light = 1
@@ -72,18 +77,24 @@ def light_limit(percent: int) -> int:
     return bands(percent, 1)[0]
 
 
-def keys_of(members: np.ndarray, percent: int) -> np.ndarray:
-    """The keys on which a set (sorted distinct hashes) meets every partner at the threshold."""
+def subset_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """Keys on which a light set (distinct hashes) meets every light partner; none for heavy sets."""
     n = len(members)
-    light, cuts = bands(percent, 1 << max(6, n.bit_length() + 1))
+    if n > light_limit(percent) or n * 100 < percent * (n + 1):  # the smallest only agree with equal sets
+        return np.zeros(0, np.uint64)
     values, keys = mix(members), []
-    if n <= light and n * 100 >= percent * (n + 1):  # smaller sets only agree with equal ones
-        total = values.sum(dtype=np.uint64)
-        for k in range(droppable(n, percent) + 1):
-            dropped = np.array([sum(int(v) for v in c) % 2**64 for c in combinations(values.tolist(), k)], np.uint64) if k > 1 else values if k else np.zeros(1, np.uint64)
-            keys.append(mix(total - dropped))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
-    for number, (first, last, n_blocks, spare) in enumerate(cuts):
+    total = values.sum(dtype=np.uint64)
+    for k in range(droppable(n, percent) + 1):
+        keys += [(int(total) - sum(c)) % 2**64 for c in combinations(values.tolist(), k)]
+    return mix(np.array(keys, np.uint64))
+
+
+def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's blocks (sorted distinct hashes), for its own size band and larger partners'."""
+    n = len(members)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members))])
+    keys = [np.zeros(0, np.uint64)]
+    for number, (first, last, n_blocks, spare) in enumerate(bands(percent, 1 << max(6, n.bit_length() + 1))[1]):
         if first * percent <= n * 100 and n <= last:
             edges = (np.arange(1, n_blocks, dtype=np.float64) * (2.0**64 / n_blocks)).astype(np.uint64)
             at = np.concatenate([[0], np.searchsorted(members, edges), [n]])
@@ -92,7 +103,14 @@ def keys_of(members: np.ndarray, percent: int) -> np.ndarray:
             keys.append(mix(sums[at[1:]] - sums[at[:-1]] + mix(salt))[full])
             if n_blocks - full.sum() > spare:
                 keys.append(mix(np.array([(number + 1) << 32 | 0xFFFFFFFF], np.uint64)))
-    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+    return np.concatenate(keys)
+
+
+def member_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """A set's first members in hash order, of which it shares one with every partner."""
+    if len(members) < bands(percent, 1)[1][0][0]:
+        return np.zeros(0, np.uint64)
+    return members[: droppable(len(members), percent) + 1]
 
 
 def _sets(column: pa.Array, size: int):
@@ -119,6 +137,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     The sketch has one bit for each of 256 classes of members: the parity of their number. Two
     sketches differ in no more bits than the sets in members.
     """
+    scanned = member_keys if words >= TELLING_WORDS else block_keys
+
     def run(batches):
         for batch in batches:
             ids, sizes, sketches, keys = [], [], [], []
@@ -127,7 +147,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ids.append(_set_id(members))
                 parity = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 sketches.append(np.packbits(parity.astype(bool)).view(np.uint64))
-                keys.append(keys_of(members, percent))
+                keys.append(np.concatenate([subset_keys(members, percent), scanned(members, percent)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), _lists(sketches), _lists(keys)],
                 ["doc_id", "digest", "n_shingles", "set_id", "sketch", "keys"],
@@ -146,6 +166,23 @@ def members_of(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_id long, members array<long>")
 
 
+def _block_lists(members: DataFrame, percent: int) -> DataFrame:
+    """The subsets or blocks of sets given by their members, which ``members_of`` has in hash order."""
+    def run(batches):
+        for batch in batches:
+            sets = [m.values.to_numpy().view(np.uint64) for m in batch.column(1)]
+            found = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["set_id", "keys"])
+
+    return members.select("set_id", "members").mapInArrow(run, "set_id long, keys array<long>").select("set_id", F.explode("keys").alias("key"))
+
+
+def _shared(lists: DataFrame) -> DataFrame:
+    """Rows of lists that hold several sets, each with the list's smallest set and its length."""
+    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"), F.count("*").alias("sets")).where("hub < top").drop("top")
+    return lists.join(hubs, "key").where("set_id <> hub").select("key", "hub", "set_id", "sets").distinct()
+
+
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids whose similarity reaches the threshold."""
     left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
@@ -170,15 +207,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     null id is never the smallest while the class has another.
     """
     signed = materialize(signatures(docs, words, percent), "signatures")
-    lists = signed.select("set_id", F.explode("keys").alias("key"))
-    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").select("key", "hub")
-    shared = materialize(lists.join(hubs, "key").where("set_id <> hub").distinct(), "shared")
-
-    pairs = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    shared = materialize(_shared(signed.select("set_id", F.explode("keys").alias("key"))), "shared")
+    wanted = shared.select("set_id").union(shared.select("hub")).distinct()
     one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "digest")).alias("d")).select(F.col("d.doc_id").alias("i"), F.col("d.digest").alias("d"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(one_each, F.xxhash64("text").eqNullSafe(F.col("d")) & F.col("doc_id").eqNullSafe(F.col("i")), "left_semi")
     members = materialize(members_of(texts, words).dropDuplicates(["set_id"]), "members")
+    if words >= TELLING_WORDS:
+        long = shared.where(F.col("sets") > LONG_LIST)
+        long = members.join(long.select("set_id").union(long.select("hub")).distinct(), "set_id")
+        shared = materialize(shared.where(F.col("sets") <= LONG_LIST).union(_shared(_block_lists(long, percent))), "shared")
+
+    pairs = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = materialize(_linked(pairs, members, percent), "links")
 
     classes = connected(links.union(_across(shared, connected(links), signed, members, percent)))

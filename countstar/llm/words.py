@@ -1,8 +1,8 @@
 """Words of whole texts, found and hashed with numpy over Arrow string columns.
 
 A word is a longest run of characters other than the space and U+0009 to U+000D. All six are
-single bytes in UTF-8, so words are found on bytes. Texts are taken in blocks of a few
-megabytes, so memory follows the block or the longest single text, not the Arrow batch.
+single bytes in UTF-8, so words are found on bytes. Texts are taken in blocks of half
+a megabyte, so memory follows the block or the longest single text, not the Arrow batch.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ TOKENS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 2
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

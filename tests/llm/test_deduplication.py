@@ -44,8 +44,9 @@ def classes_by_pairs(rows, size, percent):
     return sorted(((r[0], len(sets[k]), min((i for i in ids[find(k)] if i is not None), default=None)) for k, r in enumerate(rows)), key=str)
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 60)])
-def test_similar_classes_match_all_pairs(spark, odd_docs, size, percent):
+@pytest.mark.parametrize("size,percent,long", [(3, 90, 64), (5, 80, 64), (5, 80, 1), (2, 60, 64)])
+def test_similar_classes_match_all_pairs(monkeypatch, spark, odd_docs, size, percent, long):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", long)
     base = [f"w{k}" for k in range(40)]
     made = [(100 + k, " ".join(base[: 8 + k])) for k in range(30)]
     made += [(200 + k, " ".join(base[:k] + ["changed"] + base[k + 1 :])) for k in range(0, 40, 3)]
