@@ -92,10 +92,15 @@ def match_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     )
 
 
+def _row(digest: Column, doc_id: Column) -> Column:
+    """Text and id of a row as one key, so that one shuffle serves the join and the last check."""
+    return F.concat(digest, F.lit(":"), F.coalesce(doc_id.cast("string"), F.lit(""))).alias("row")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, the one with the largest ``doc_id``; columns kept."""
     index = write_index(docs, new_run_dir(docs.sparkSession, "text-index"))
     text = plain(F.col("text"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
-    kept = rows.join(index, (rows["key"] == index["key"]) & (rows["text_sha256"] == index["text_sha256"]) & rows["id"].eqNullSafe(index["keep_id"])).select(rows["key"], rows["text_sha256"], "id", "doc")
-    return kept.dropDuplicates(["key", "text_sha256", "id"]).select("doc.*")
+    keyed = docs.select(_row(F.sha2(text, 256), F.col("doc_id").cast("long")), F.struct(*docs.columns).alias("doc"))
+    kept = keyed.join(index.select(_row(F.col("text_sha256"), F.col("keep_id"))), "row")
+    return kept.dropDuplicates(["row"]).select("doc.*")

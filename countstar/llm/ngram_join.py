@@ -6,13 +6,11 @@ lack, and partners meet on an equal subset. For larger sets the subsets become t
 inverted lists are scanned. ``light_limit`` puts the boundary where listing subsets stops being
 the cheaper way.
 
-The lists lead from members to sets. Partners share one of their first few members in hash
-order, so only these are listed. A long list, as a passage in many texts makes, tells little:
-its sets are cut by hash into more blocks than a pair may have differing members, so partners
-agree on at least one whole block, and meet on that instead. Short n-grams are common in
-unrelated texts, so there blocks are used from the start.
+Single n-grams of common phrases and shared passages would lead to very long lists. So a heavy
+set is cut by hash into more blocks than a pair may have differing members: partners agree on at
+least one whole block, and the lists lead from block contents to sets.
 
-Nothing is capped: each list links its members to one of them first, and only lists whose
+Nothing is capped: each set is first compared with one hub of its lists, and only lists whose
 members still belong to different classes compare the rest, so a group of near copies costs
 its size and not its square.
 """
@@ -25,15 +23,14 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countstar.llm.components import connected
+from countstar.llm.sieve import key_bitmap, may_match
 from countstar.llm.words import blocks, mix, shingles
 from countstar.session import materialize
 
-#: Words from which on a single n-gram is telling, and sets on a list that is scanned as it is.
-TELLING_WORDS, LONG_LIST = 5, 64
 _GROWTH = 1.2
 _SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>, keys array<long>"
 
@@ -58,8 +55,13 @@ def bands(percent: int, largest: int) -> tuple[int, list[tuple[int, int, int, in
     def cut(first: int) -> tuple[int, int, int, int]:
         last = max(first, int(first * _GROWTH))
         differ = 2 * last * (100 - percent) // (100 + percent)
-        spare = 1
-        while (empty := (differ + 1 + spare) * exp(-first / (differ + 1 + spare))) + 4 * sqrt(empty) > spare <= first:
+        spare, least = 0, first * percent / 100
+        while spare <= 3 * first:
+            n_blocks = differ + 1 + spare
+            filled = least / n_blocks
+            empty = n_blocks * exp(-filled)
+            if empty + 4 * sqrt(empty * max(0.0, 1 - exp(-filled) * (1 + filled))) <= spare:
+                break
             spare += 1
         return first, last, differ + 1 + spare, spare
 
@@ -106,19 +108,11 @@ def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def member_keys(members: np.ndarray, percent: int) -> np.ndarray:
-    """A set's first members in hash order, of which it shares one with every partner."""
-    if len(members) < bands(percent, 1)[1][0][0]:
-        return np.zeros(0, np.uint64)
-    return members[: droppable(len(members), percent) + 1]
-
-
 def _sets(column: pa.Array, size: int):
-    """For each text: its sorted distinct n-gram hashes."""
+    """For each block of texts: its first row, and every text's sorted distinct n-gram hashes."""
     for block in blocks(column):
         hashes = block.hashes(lower=True)
-        for k in range(len(block)):
-            yield np.unique(shingles(hashes[block.first[k] : block.first[k + 1]], size))
+        yield block.row, [np.unique(shingles(hashes[a:b], size)) for a, b in zip(block.first[:-1], block.first[1:])]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -137,50 +131,65 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     The sketch has one bit for each of 256 classes of members: the parity of their number. Two
     sketches differ in no more bits than the sets in members.
     """
-    scanned = member_keys if words >= TELLING_WORDS else block_keys
-
     def run(batches):
         for batch in batches:
-            ids, sizes, sketches, keys = [], [], [], []
-            for members in _sets(batch.column(2), words):
-                sizes.append(len(members))
-                ids.append(_set_id(members))
-                parity = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                sketches.append(np.packbits(parity.astype(bool)).view(np.uint64))
-                keys.append(np.concatenate([subset_keys(members, percent), scanned(members, percent)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), _lists(sketches), _lists(keys)],
-                ["doc_id", "digest", "n_shingles", "set_id", "sketch", "keys"],
-            )
+            for row, sets in _sets(batch.column(2), words):
+                sketches = []
+                for members in sets:
+                    parity = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                    sketches.append(np.packbits(parity.astype(bool)).view(np.uint64))
+                keys = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
+                ids = np.array([_set_id(m) for m in sets], np.uint64).view(np.int64)
+                own = batch.slice(row, len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(1), pa.array([len(m) for m in sets], pa.int64()), pa.array(ids), _lists(sketches), _lists(keys)],
+                    ["doc_id", "digest", "n_shingles", "set_id", "sketch", "keys"],
+                )
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text").mapInArrow(run, _SIGNATURE)
 
 
-def members_of(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's set id and its n-gram hashes."""
-    def run(batches):
-        for batch in batches:
-            sets = list(_sets(batch.column(0), words))
-            yield pa.RecordBatch.from_arrays([pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)), _lists(sets)], ["set_id", "members"])
+def row_key(doc_id: str | Column, digest: str | Column) -> Column:
+    """A hash that tells rows of different id or text apart."""
+    return F.xxhash64(doc_id, digest)
 
-    return docs.select("text").mapInArrow(run, "set_id long, members array<long>")
 
+def members_of(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """Set id and n-gram hashes, once per set, of the rows whose key ``wanted`` has, and some others."""
+    known = docs.sparkSession.sparkContext.broadcast(key_bitmap(wanted))
 
-def _block_lists(members: DataFrame, percent: int) -> DataFrame:
-    """The subsets or blocks of sets given by their members, which ``members_of`` has in hash order."""
     def run(batches):
         for batch in batches:
-            sets = [m.values.to_numpy().view(np.uint64) for m in batch.column(1)]
-            found = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["set_id", "keys"])
+            batch = batch.filter(pa.array(may_match(known.value, batch.column(0).to_numpy())))
+            for _, sets in _sets(batch.column(1), words):
+                yield pa.RecordBatch.from_arrays([pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)), _lists(sets)], ["set_id", "members"])
+
+    keyed = docs.select(row_key(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), "text")
+    return keyed.mapInArrow(run, "set_id long, members array<long>").dropDuplicates(["set_id"])
 
-    return members.select("set_id", "members").mapInArrow(run, "set_id long, keys array<long>").select("set_id", F.explode("keys").alias("key"))
 
+def _shared(signed: DataFrame) -> DataFrame:
+    """Rows of the lists that hold several sets, each with the list's smallest set as its hub.
 
-def _shared(lists: DataFrame) -> DataFrame:
-    """Rows of lists that hold several sets, each with the list's smallest set and its length."""
-    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"), F.count("*").alias("sets")).where("hub < top").drop("top")
-    return lists.join(hubs, "key").where("set_id <> hub").select("key", "hub", "set_id", "sets").distinct()
+    Nearly all keys belong to one set only. A sieve drops most of
+    these before the join.
+    """
+    lists = signed.select("set_id", F.explode("keys").alias("key"))
+    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").select("key", "hub")
+    hubs = materialize(hubs, "hubs")
+    known = signed.sparkSession.sparkContext.broadcast(key_bitmap(hubs))
+
+    def run(batches):
+        for batch in batches:
+            column = batch.column(1)
+            keys, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            keys = keys[ends[0] : ends[-1]]
+            some = np.flatnonzero(may_match(known.value, keys))
+            sets = np.repeat(batch.column(0).to_numpy(), np.diff(ends))
+            yield pa.RecordBatch.from_arrays([pa.array(sets[some]), pa.array(keys[some])], ["set_id", "key"])
+
+    likely = signed.select("set_id", "keys").mapInArrow(run, "set_id long, key long")
+    return likely.join(hubs, "key").distinct()
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -201,26 +210,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are lower-cased for
     A to Z. A text with fewer words than ``words`` has its whole sequence as its one n-gram. A
     null or blank text has none and is linked with nothing. Returns one row per input row, also
-    for repeated rows and ids: ``doc_id``, ``digest`` (hash of the text), ``n_shingles`` 
+    for repeated rows and ids: ``doc_id``, ``digest`` (hash of the text), ``n_shingles``,
     ``component_id``, the smallest ``doc_id`` reachable by links, and ``class_id``, a number of
     the class that is null for texts without n-grams. An empty table gives an empty result; a
     null id is never the smallest while the class has another.
     """
     signed = materialize(signatures(docs, words, percent), "signatures")
-    shared = materialize(_shared(signed.select("set_id", F.explode("keys").alias("key"))), "shared")
-    wanted = shared.select("set_id").union(shared.select("hub")).distinct()
-    one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "digest")).alias("d")).select(F.col("d.doc_id").alias("i"), F.col("d.digest").alias("d"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(one_each, F.xxhash64("text").eqNullSafe(F.col("d")) & F.col("doc_id").eqNullSafe(F.col("i")), "left_semi")
-    members = materialize(members_of(texts, words).dropDuplicates(["set_id"]), "members")
-    if words >= TELLING_WORDS:
-        long = shared.where(F.col("sets") > LONG_LIST)
-        long = members.join(long.select("set_id").union(long.select("hub")).distinct(), "set_id")
-        shared = materialize(shared.where(F.col("sets") <= LONG_LIST).union(_shared(_block_lists(long, percent))), "shared")
-
-    pairs = shared.select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    shared = materialize(_shared(signed), "shared")
+    wanted = shared.select("set_id").distinct()
+    one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(row_key("doc_id", "digest")).alias("key"))
+    members = materialize(members_of(docs, words, one_each), "members")
+    sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch")), "sketches")
+
+    # near copies share many lists; one hub for each set joins a group with as many pairs as members
+    pairs = shared.where("set_id <> hub").groupBy(F.col("set_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
+    a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
+    pairs = pairs.join(a, "a").join(b, "b").where(_close(percent)).select("a", "b")
     links = materialize(_linked(pairs, members, percent), "links")
 
-    classes = connected(links.union(_across(shared, connected(links), signed, members, percent)))
+    classes = connected(links.union(_across(shared, connected(links), sketches, members, percent)))
     named = signed.where("n_shingles > 0").select("doc_id", "digest", "n_shingles", "set_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
@@ -235,24 +243,39 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Columns are kept. Texts without n-grams all stay, repeated ones once.
     """
     found = materialize(similar_documents(docs, words, percent), "classes")
-    row = F.struct("doc_id", "digest")
-    first = found.where("class_id is not null").groupBy("class_id").agg(F.min(row).alias("row")).select("row.*")
-    keep = first.union(found.where("class_id is null").select("doc_id", "digest").distinct())
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    kept = rows.join(keep, rows["id"].eqNullSafe(keep["doc_id"]) & (rows["hash"] == keep["digest"])).select("id", "hash", "doc")
-    return kept.dropDuplicates(["id", "hash"]).select("doc.*")
+    found = found.withColumn("key", row_key("doc_id", "digest"))
+    classed = found.where("class_id is not null")
+    first = classed.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("row")).select("class_id", "row.key")
+    leaving = classed.join(first.select("key"), "key", "left_anti").select("key").distinct()
+    repeated = found.groupBy("key").count().where("count > 1").select("key")
+    known = docs.sparkSession.sparkContext.broadcast(key_bitmap(leaving.union(repeated)))
+
+    def sifted(doubtful: bool):
+        """Rows that may leave or repeat, or all others, which stay as they are."""
+        def run(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(may_match(known.value, batch.column(batch.num_columns - 1).to_numpy()) == doubtful))
+
+        keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"))
+        return keyed.mapInArrow(run, keyed.schema)
+
+    some = sifted(True).join(leaving, "key", "left_anti").dropDuplicates(["key"])
+    return sifted(False).select("doc.*").union(some.select("doc.*"))
 
 
-def _across(shared: DataFrame, classes: DataFrame, signed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links between members of one list that the links to its hub left in different classes."""
+def _close(percent: int) -> Column:
+    """Whether sizes (``na``, ``nb``) and sketches (``sa``, ``sb``) allow a pair to reach the threshold."""
+    differ = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(4)), F.lit(0))
+    return (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent) & (differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
+
+
+def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one list that the links to hubs left in different classes."""
     classes = classes.withColumnRenamed("node", "set_id")
     placed = shared.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    sketches = signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
     rest = materialize(placed.join(open_lists, "key").join(sketches, "set_id").select("key", "set_id", "component", "n", "sketch"), "rest")
     a = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
     b = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
-    differ = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(4)), F.lit(0))
-    close = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent) & (differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
-    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & close).select("a", "b").distinct()
+    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).select("a", "b").distinct()
     return _linked(pairs, members, percent)
