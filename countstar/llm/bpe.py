@@ -39,7 +39,7 @@ def byte_letters() -> dict[int, str]:
 class Remembered(dict):
     """Results by string, made on first use; of those not used lately, some are forgotten."""
 
-    def __init__(self, make, most: int = 250_000):
+    def __init__(self, make, most: int = 120_000):
         super().__init__()
         self.make, self.most, self.older = make, most, {}
 
@@ -84,7 +84,7 @@ class BytePairCodec:
             self.shorter[n] = next((vocab[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in vocab), None)
         self.longest.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.pieces = Remembered(self.encode_piece, 100_000)
+        self.pieces = Remembered(self.encode_piece, 40_000)
         self.spaced = Remembered(lambda word: self.encode_pieces(" " + word))
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         table = {n: token for token, n in vocab.items()} | {n: token.encode() for token, n in self.special.items()}
