@@ -20,9 +20,6 @@ from countstar.operators.star import KEY, first_counts, first_star_rows
 
 #: Price ceilings from narrowest to widest; a wider ceiling should never show fewer listings.
 CEILING_ORDER = ("Max 1500", "Max 2200", "Max 3000", "Any")
-#: Most band labels the catalog check inlines into each catalog row (the band list is a small
-#: dimension; a larger one is refused rather than multiplied against every area).
-MAX_INLINE_BANDS = 10_000
 
 
 # -- archive -----------------------------------------------------------------------------------------------
@@ -346,7 +343,6 @@ def label_repair(captures: DataFrame, areas: DataFrame) -> DataFrame:
 def catalog_check(catalog: DataFrame, areas: DataFrame, bands: DataFrame) -> DataFrame:
     """Every problem target of the catalog: unknown area or band, null URL, repeated or
     missing band; and stored areas without a catalog row."""
-    spark = catalog.sparkSession
     links = target_grid(catalog)
     known_areas = areas.select("region").distinct()
     known_bands = bands.select(F.col("upper_limit").alias("band")).distinct()
@@ -360,13 +356,11 @@ def catalog_check(catalog: DataFrame, areas: DataFrame, bands: DataFrame) -> Dat
     duplicate = links.groupBy("region", "band").count().where(F.col("count") > 1).select(
         "region", F.lit("duplicate_band").alias("problem"), F.col("band").alias("detail"))
 
-    if known_bands.limit(MAX_INLINE_BANDS + 1).count() > MAX_INLINE_BANDS:
-        raise ValueError(f"more than {MAX_INLINE_BANDS} band labels; the catalog check expects a short band list")
-    labels = sorted(r["band"] for r in known_bands.collect() if r["band"] is not None)
-    all_bands = F.array(*[F.lit(b) for b in labels]) if labels else F.array().cast("array<string>")
-    present = catalog.select("region", F.transform("links", lambda l: l["band"]).alias("have"))
-    missing = present.select("region", F.explode(F.array_except(all_bands, F.coalesce("have", F.array()))).alias("detail")).select(
-        "region", F.lit("missing_band").alias("problem"), "detail")
+    # pairing every catalog area with every band gives the existing links and the missing ones
+    # that are asked for, so it grows with the input and the answer
+    pairs = catalog.select("region").distinct().join(known_bands.where("band is not null"), how="cross")
+    missing = pairs.join(links.select("region", "band").distinct(), ["region", "band"], "left_anti").select(
+        "region", F.lit("missing_band").alias("problem"), F.col("band").alias("detail"))
     not_in_catalog = known_areas.join(catalog.select("region"), "region", "left_anti").select(
         "region", F.lit("not_in_catalog").alias("problem"), F.lit(None).cast("string").alias("detail"))
     out = unknown_area

@@ -138,7 +138,7 @@ def write_trend(store: Store, path: str) -> DataFrame:
     """Replace the trend chart table at ``path``; returns it as written, by month then area."""
     chart = reports.trend_rows(store_star(store))
     report_files.write_chart_table(chart, path)
-    return store.spark.read.parquet(path)
+    return store.spark.read.parquet(path).orderBy("month", "region")
 
 
 def export_columns(export: DataFrame) -> DataFrame:
@@ -192,13 +192,7 @@ def report_refresh(store: Store, captures: DataFrame, run_dir: str, snapshot_day
     return export_columns(refreshed)
 
 
-def require_snapshot(store: Store, day: str) -> None:
-    root = changes.snapshot_root(store)
-    for name in store.paths:
-        changes.read_snapshot_table(store.spark, root, name, day)
-
-
 __all__ = [
     "IngestResult", "ingest_batch", "validate_batch", "ingest_with_restart", "write_export", "write_trend",
-    "report_run", "daily_run", "report_refresh", "StoreMissingError", "require_snapshot",
+    "report_run", "daily_run", "report_refresh", "StoreMissingError",
 ]

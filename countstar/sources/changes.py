@@ -75,16 +75,15 @@ def snapshot_root(store: Store) -> str:
 def take_snapshot(store: Store, day: str) -> DataFrame:
     """Copy every store table under ``snapshot_date=day``; a same-day repeat replaces that copy.
 
-    Copies of other days are left as they are (dynamic partition overwrite). Returns one row
-    per table with the number of rows copied.
+    Copies of other days are left as they are. Each copy is written to its day's folder directly,
+    so an empty table leaves a readable copy too. Returns one row per table with the number of
+    rows copied.
     """
     spark = store.spark
     root = snapshot_root(store)
     rows = []
     for name in schemas.STORE_TABLES:
-        table = store.read(name).withColumn("snapshot_date", F.lit(day).cast("date"))
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date").parquet(f"{root}/{name}"))
+        store.read(name).write.mode("overwrite").parquet(f"{root}/{name}/snapshot_date={day}")
         copied = read_snapshot_table(spark, root, name, day).count()
         rows.append((name, day, copied))
     return spark.createDataFrame(rows, "table_name string, snapshot_date string, row_count long").select(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from countstar import jobs
 from countstar.operators import quality, reports
+from countstar.plans import pipelines
 from countstar.session import new_run_dir
+from countstar.sources import changes
 from countstar.sources.captures import read_loose_pages
 from countstar.sources.store import Store, StoreExistsError, seed_store
 
@@ -195,3 +197,26 @@ def test_ordered_lines_parts_concatenate_in_order(spark, tmp_path):
     text = "".join(open(os.path.join(path, f)).read() for f in parts).splitlines()
     expected = sorted(((r["k1"], r["k2"], r["line"]) for r in rows.collect()))
     assert text == ["id\ttag", *[e[2] for e in expected]]
+
+
+def test_first_ingest_into_an_empty_store(spark, small, tmp_path):
+    """A seeded store without days or counts can be snapshotted, filled and restored empty."""
+    source = Store.from_tables_dir(spark, small)
+    store = Store.at(spark, str(tmp_path / "store"))
+    for name in store.paths:
+        rows = source.read(name)
+        (rows if name in ("areas", "price_bands") else rows.where("false")).write.parquet(store.paths[name])
+    captures = jobs.read_input(spark, small, "page_captures")
+    result = pipelines.ingest_batch(store, captures, str(tmp_path / "run"), snapshot_day="2026-11-01")
+    assert result.loaded > 0 and store.counts.count() == result.loaded
+    restored = changes.restore_snapshot(store, "2026-11-01", str(tmp_path / "restored"))
+    assert restored.counts.count() == 0 and restored.areas.count() == source.areas.count()
+
+
+def test_catalog_check_takes_any_number_of_bands(spark):
+    """More than ten thousand made-up band labels, of which the catalog has two."""
+    bands = spark.range(12_000).selectExpr("id as price_range_id", "concat('Max ', id) as upper_limit")
+    areas = spark.createDataFrame([(1, "North")], "region_id long, region string")
+    catalog = spark.createDataFrame([("North", [("Max 1", "u"), ("Max 2", "u")])], "region string, links array<struct<band: string, url: string>>")
+    found = quality.catalog_check(catalog, areas, bands)
+    assert found.where("problem = 'missing_band'").count() == 11_998 and found.count() == 11_998
