@@ -23,6 +23,7 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from countstar.llm.words import blocks, mix, shingles
 from countstar.session import materialize
 
 _GROWTH = 1.2
-_SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>, keys array<long>"
+_SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>"
 
 
 def droppable(size: int, percent: int) -> int:
@@ -121,12 +122,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def _set_id(members: np.ndarray) -> np.uint64:
-    return mix(mix(members + np.uint64(1)).sum(dtype=np.uint64) + np.array([len(members)], np.uint64))[0]
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    sums = [mix(members + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(members)) for members in sets]
+    return mix(np.array(sums, np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set size, set id, parity sketch and meeting keys.
+def signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Each document's set size, set id and parity sketch.
 
     The sketch has one bit for each of 256 classes of members: the parity of their number. Two
     sketches differ in no more bits than the sets in members.
@@ -138,12 +140,10 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 for members in sets:
                     parity = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
                     sketches.append(np.packbits(parity.astype(bool)).view(np.uint64))
-                keys = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
-                ids = np.array([_set_id(m) for m in sets], np.uint64).view(np.int64)
                 own = batch.slice(row, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array([len(m) for m in sets], pa.int64()), pa.array(ids), _lists(sketches), _lists(keys)],
-                    ["doc_id", "digest", "n_shingles", "set_id", "sketch", "keys"],
+                    [own.column(0), own.column(1), pa.array([len(m) for m in sets], pa.int64()), pa.array(_set_ids(sets)), _lists(sketches)],
+                    ["doc_id", "digest", "n_shingles", "set_id", "sketch"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text").mapInArrow(run, _SIGNATURE)
@@ -162,34 +162,43 @@ def members_of(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(may_match(known.value, batch.column(0).to_numpy())))
             for _, sets in _sets(batch.column(1), words):
-                yield pa.RecordBatch.from_arrays([pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64)), _lists(sets)], ["set_id", "members"])
+                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(sets)), _lists(sets)], ["set_id", "members"])
 
     keyed = docs.select(row_key(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), "text")
     return keyed.mapInArrow(run, "set_id long, members array<long>").dropDuplicates(["set_id"])
 
 
-def _shared(signed: DataFrame) -> DataFrame:
+def meeting_keys(docs: DataFrame, words: int, percent: int, known: Broadcast | None = None) -> DataFrame:
+    """Set id and key for every list that a document's set is on.
+
+    With the bitmap ``known``, only keys that may be in it. There are hundreds of keys to a
+    document, so they are derived again where they are needed and never stored.
+    """
+    def run(batches):
+        for batch in batches:
+            for _, sets in _sets(batch.column(0), words):
+                lists = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
+                ids = np.repeat(_set_ids(sets), [len(keys) for keys in lists])
+                keys = np.concatenate(lists).view(np.int64)
+                if known is not None:
+                    some = may_match(known.value, keys)
+                    ids, keys = ids[some], keys[some]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys)], ["set_id", "key"])
+
+    return docs.select("text").mapInArrow(run, "set_id long, key long")
+
+
+def _shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows of the lists that hold several sets, each with the list's smallest set as its hub.
 
     Nearly all keys belong to one set only. A sieve drops most of
     these before the join.
     """
-    lists = signed.select("set_id", F.explode("keys").alias("key"))
+    lists = meeting_keys(docs, words, percent)
     hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").select("key", "hub")
     hubs = materialize(hubs, "hubs")
-    known = signed.sparkSession.sparkContext.broadcast(key_bitmap(hubs))
-
-    def run(batches):
-        for batch in batches:
-            column = batch.column(1)
-            keys, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            keys = keys[ends[0] : ends[-1]]
-            some = np.flatnonzero(may_match(known.value, keys))
-            sets = np.repeat(batch.column(0).to_numpy(), np.diff(ends))
-            yield pa.RecordBatch.from_arrays([pa.array(sets[some]), pa.array(keys[some])], ["set_id", "key"])
-
-    likely = signed.select("set_id", "keys").mapInArrow(run, "set_id long, key long")
-    return likely.join(hubs, "key").distinct()
+    known = docs.sparkSession.sparkContext.broadcast(key_bitmap(hubs))
+    return meeting_keys(docs, words, percent, known).join(hubs, "key").distinct()
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -215,8 +224,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     the class that is null for texts without n-grams. An empty table gives an empty result; a
     null id is never the smallest while the class has another.
     """
-    signed = materialize(signatures(docs, words, percent), "signatures")
-    shared = materialize(_shared(signed), "shared")
+    signed = materialize(signatures(docs, words), "signatures")
+    shared = materialize(_shared(docs, words, percent), "shared")
     wanted = shared.select("set_id").distinct()
     one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(row_key("doc_id", "digest")).alias("key"))
     members = materialize(members_of(docs, words, one_each), "members")
