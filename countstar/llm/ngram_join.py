@@ -191,8 +191,7 @@ def meeting_keys(docs: DataFrame, words: int, percent: int, known: Broadcast | N
 def _shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows of the lists that hold several sets, each with the list's smallest set as its hub.
 
-    Nearly all keys belong to one set only. A sieve drops most of
-    these before the join.
+    Nearly all keys belong to one set only. A sieve drops most of these before the join.
     """
     lists = meeting_keys(docs, words, percent)
     hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").select("key", "hub")
@@ -201,8 +200,15 @@ def _shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return meeting_keys(docs, words, percent, known).join(hubs, "key").distinct()
 
 
-def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set ids whose similarity reaches the threshold."""
+def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of set ids whose similarity reaches the threshold.
+
+    Members are read again from one text of each set that is in a pair.
+    """
+    pairs = materialize(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(row_key("doc_id", "digest")).alias("key"))
+    members = materialize(members_of(docs, words, one_each), "members")
     left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
     right = members.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -226,18 +232,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     signed = materialize(signatures(docs, words), "signatures")
     shared = materialize(_shared(docs, words, percent), "shared")
-    wanted = shared.select("set_id").distinct()
-    one_each = signed.join(wanted, "set_id").groupBy("set_id").agg(F.min(row_key("doc_id", "digest")).alias("key"))
-    members = materialize(members_of(docs, words, one_each), "members")
     sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch")), "sketches")
 
     # near copies share many lists; one hub for each set joins a group with as many pairs as members
     pairs = shared.where("set_id <> hub").groupBy(F.col("set_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
     a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
     pairs = pairs.join(a, "a").join(b, "b").where(_close(percent)).select("a", "b")
-    links = materialize(_linked(pairs, members, percent), "links")
+    links = materialize(_linked(pairs, docs, signed, words, percent), "links")
 
-    classes = connected(links.union(_across(shared, connected(links), sketches, members, percent)))
+    across = _across(shared, connected(links), sketches, percent)
+    classes = connected(links.union(_linked(across, docs, signed, words, percent)))
     named = signed.where("n_shingles > 0").select("doc_id", "digest", "n_shingles", "set_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
@@ -278,13 +282,12 @@ def _close(percent: int) -> Column:
     return (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent) & (differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
 
 
-def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links between members of one list that the links to hubs left in different classes."""
+def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs within one list that the links to hubs left in different classes."""
     classes = classes.withColumnRenamed("node", "set_id")
     placed = shared.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     rest = materialize(placed.join(open_lists, "key").join(sketches, "set_id").select("key", "set_id", "component", "n", "sketch"), "rest")
     a = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
     b = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
-    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).select("a", "b").distinct()
-    return _linked(pairs, members, percent)
+    return a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).select("a", "b").distinct()
