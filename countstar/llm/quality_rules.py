@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countstar.llm.sieve import key_bitmap, may_match
 from countstar.llm.words import TOKENS, blocks, mix, per_text, shingles
 
 BUCKETS = 10_000
@@ -34,27 +35,38 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (np.concatenate([tokens, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def _count_buckets(texts: DataFrame) -> DataFrame:
+    """N-grams per bucket in the column ``text``; each task sends one row per bucket."""
+    def run(batches):
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for block in blocks(batch.column(0), TOKENS):
+                tokens = block.hashes(lower=True)
+                for a, b in zip(block.first[:-1], block.first[1:]):
+                    total += np.bincount(_buckets(tokens[a:b]), minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total)], ["bucket", "n"])
+
+    return texts.select("text").mapInArrow(run, "bucket int, n long")
+
+
 def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """N-grams per bucket in the whole corpus and in documents whose id ``trusted`` lists.
 
-    Each task sends one row per bucket, whatever the number of its documents.
+    The corpus is counted where it lies. Only texts that a sieve of the trusted ids lets pass go
+    to the join that picks the trusted ones.
     """
-    def run(batches):
-        total = np.zeros((2, BUCKETS), np.int64)
+    ids = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known is not null").distinct()
+    sieve = docs.sparkSession.sparkContext.broadcast(key_bitmap(ids.select(F.xxhash64("known").alias("key"))))
+
+    def likely(batches):
         for batch in batches:
-            chosen = np.asarray(batch.column(1).fill_null(False))
-            for block in blocks(batch.column(0), TOKENS):
-                tokens = block.hashes(lower=True)
-                for k in range(len(block)):
-                    counts = np.bincount(_buckets(tokens[block.first[k] : block.first[k + 1]]), minlength=BUCKETS)
-                    total[0] += counts
-                    if chosen[block.row + k]:
-                        total[1] += counts
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total[0]), pa.array(total[1])], ["bucket", "corpus", "trusted"])
-
-    marks = trusted.select(F.col("doc_id").alias("known")).where("known is not null").distinct().withColumn("chosen", F.lit(True))
-    marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("known"), "left").select("text", "chosen")
-    return marked.mapInArrow(run, "bucket int, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+            yield batch.filter(pa.array(may_match(sieve.value, batch.column(0).to_numpy()))).select([1, 2])
+
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
+    chosen = keyed.mapInArrow(likely, "doc_id long, text string").join(ids, F.col("doc_id") == F.col("known"), "left_semi")
+    both = _count_buckets(docs).select("bucket", F.col("n").alias("corpus"), F.lit(0).cast("long").alias("trusted"))
+    both = both.union(_count_buckets(chosen).select("bucket", F.lit(0).cast("long"), "n"))
+    return both.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:
