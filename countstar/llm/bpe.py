@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 
 #: Splits text into pieces that are encoded on their own.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A word of letters, with the signs after it if any: the letters are one piece, the signs another.
+_PLAIN_WORD = regex.compile(r"(\p{L}+)([^\s\p{L}\p{N}]*)")
 _TWO_BLANKS = re.compile(r"\s\s")
 _LONGEST_KEPT = 64
+_PAIRS_KEPT = 500_000
 _IDS_AT_ONCE = 1 << 18
 
 
@@ -55,15 +58,39 @@ class Remembered(dict):
         return made
 
 
-class BytePairCodec:
-    """Encoder and decoder for a byte-level BPE vocabulary in the tokenizers library's JSON."""
+class TokenTable:
+    """Decoder for a byte-level BPE vocabulary in the tokenizers library's JSON."""
 
-    def __init__(self, spec: str):
-        spec = json.loads(spec)
+    def __init__(self, spec: dict):
+        letters = {c: b for b, c in byte_letters().items()}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        special = set(self.special.values())
+        table = {n: bytes(letters[c] for c in token) for token, n in spec["model"]["vocab"].items() if n not in special}
+        table |= {n: token.encode() for token, n in self.special.items()}
+        tokens = [table.get(n, b"") for n in range(max(table) + 1)]
+        self.ends = np.cumsum([0, *map(len, tokens)])
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; ids outside the vocabulary add nothing, broken UTF-8 is replaced."""
+        ids = ids[(ids >= 0) & (ids < len(self.ends) - 1)]
+        parts = []
+        for k in range(0, len(ids), _IDS_AT_ONCE):
+            some = ids[k : k + _IDS_AT_ONCE]
+            sizes = self.ends[some + 1] - self.ends[some]
+            filled = np.cumsum(sizes)
+            parts.append(self.bytes[np.repeat(self.ends[some] - filled + sizes, sizes) + np.arange(filled[-1])].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+class BytePairCodec(TokenTable):
+    """Encoder and decoder for the same vocabularies."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
         letters = {c: b for b, c in byte_letters().items()}
         as_bytes = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"]}
         vocab = {as_bytes[token]: number for token, number in spec["model"]["vocab"].items()}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = {token: n for token, n in vocab.items() if n not in self.special.values()}
         self.length = {n: len(token) for token, n in vocab.items()}
         self.rank, self.merged, self.split = {}, {}, {}
@@ -85,12 +112,8 @@ class BytePairCodec:
         self.longest.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.pieces = Remembered(self.encode_piece, 40_000)
-        self.spaced = Remembered(lambda word: self.encode_pieces(" " + word))
+        self.spaced = Remembered(self.encode_word, 200_000)
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        table = {n: token for token, n in vocab.items()} | {n: token.encode() for token, n in self.special.items()}
-        tokens = [table.get(n, b"") for n in range(max(table) + 1)]
-        self.ends = np.cumsum([0, *map(len, tokens)])
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether merging the bytes of ``a`` then ``b`` leaves exactly these two tokens.
@@ -115,6 +138,8 @@ class BytePairCodec:
         text = piece.encode().decode("latin-1")
         size = len(text)
         length, shorter, compatible = self.length, self.shorter, self.compatible
+        if len(compatible) > _PAIRS_KEPT:
+            compatible.clear()
         longest = [0] * size
         for end, (width, number) in self.longest.iter(text):
             longest[end - width + 1] = number
@@ -160,25 +185,28 @@ class BytePairCodec:
         first, *words = text.split(" ")
         return np.frombuffer(self.encode_pieces(first) + b"".join(map(self.spaced.__getitem__, words)), np.int32)
 
+    def encode_word(self, word: str) -> bytes:
+        """Token ids of a word and the space before it."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return self.encode_pieces(" " + word)
+        letters, signs = plain.groups()
+        return self.spaced[letters] + self.pieces[signs] if signs else self.encode_piece(" " + word)
+
     def encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; ids outside the vocabulary add nothing, broken UTF-8 is replaced."""
-        ids = ids[(ids >= 0) & (ids < len(self.ends) - 1)]
-        parts = []
-        for k in range(0, len(ids), _IDS_AT_ONCE):
-            some = ids[k : k + _IDS_AT_ONCE]
-            sizes = self.ends[some + 1] - self.ends[some]
-            filled = np.cumsum(sizes)
-            parts.append(self.bytes[np.repeat(self.ends[some] - filled + sizes, sizes) + np.arange(filled[-1])].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def codec(spec: str) -> BytePairCodec:
     """The codec of a vocabulary, made once per Python worker."""
-    return BytePairCodec(spec)
+    return BytePairCodec(json.loads(spec))
+
+
+@lru_cache(maxsize=2)
+def token_table(spec: str) -> TokenTable:
+    """The decoder alone, for workers that do not encode."""
+    return TokenTable(json.loads(spec))
 
 
 def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
@@ -201,7 +229,7 @@ def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
     """Add the decoded ``text`` to rows of ``doc_id`` and ``ids``; null ids decode to empty text."""
     def run(batches):
-        made = codec(spec)
+        made = token_table(spec)
         for batch in batches:
             ids = batch.column(1)
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()

@@ -32,7 +32,7 @@ def made_texts():
 
 
 def test_encoding_equals_merging(byte_spec):
-    ours, library = bpe.BytePairCodec(byte_spec), Tokenizer.from_str(byte_spec)
+    ours, library = bpe.codec(byte_spec), Tokenizer.from_str(byte_spec)
     for text in made_texts():
         ids = library.encode(text, add_special_tokens=False).ids
         assert ours.encode(text).tolist() == ids, text
