@@ -30,6 +30,7 @@ _TWO_BLANKS = re.compile(r"\s\s")
 _LONGEST_KEPT = 64
 _PAIRS_KEPT = 500_000
 _IDS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -57,6 +58,10 @@ class Remembered(dict):
             self[text] = made
         return made
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 class TokenTable:
     """Decoder for a byte-level BPE vocabulary in the tokenizers library's JSON."""
@@ -112,7 +117,7 @@ class BytePairCodec(TokenTable):
         self.longest.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.pieces = Remembered(self.encode_piece, 40_000)
-        self.spaced = Remembered(self.encode_word, 200_000)
+        self.spaced = Remembered(self.encode_word)
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def may_follow(self, a: int, b: int) -> bool:
@@ -133,6 +138,12 @@ class BytePairCodec(TokenTable):
             else:
                 before, b = rank[b] + 1, split[b][0]
 
+    def forget(self) -> None:
+        """Drop remembered words, which an idle worker would hold on to."""
+        self.pieces.forget()
+        self.spaced.forget()
+        self.compatible.clear()
+
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece, as bytes of int32."""
         text = piece.encode().decode("latin-1")
@@ -209,6 +220,13 @@ def token_table(spec: str) -> TokenTable:
     return TokenTable(json.loads(spec))
 
 
+def _portions(batches):
+    """Arrow batches in slices of a few rows, so that few results are held at a time."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield batch.slice(row, _ROWS_AT_ONCE)
+
+
 def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row's whole text.
 
@@ -217,11 +235,12 @@ def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
     """
     def run(batches):
         made = codec(spec)
-        for batch in batches:
+        for batch in _portions(batches):
             ids = [made.encode(t.as_py() or "") for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = np.concatenate([*ids, np.zeros(0, np.int32)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], ["doc_id", "ids"])
+        made.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -230,7 +249,7 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
     """Add the decoded ``text`` to rows of ``doc_id`` and ``ids``; null ids decode to empty text."""
     def run(batches):
         made = token_table(spec)
-        for batch in batches:
+        for batch in _portions(batches):
             ids = batch.column(1)
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             text = [made.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
