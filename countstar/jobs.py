@@ -19,7 +19,7 @@ from countstar.functions.text import tsv_line as render_line
 from countstar.operators import ingest, landing, quality, reports, series
 from countstar.operators.star import STAR_SQL, star_rows
 from countstar.plans import pipelines
-from countstar.session import new_run_dir
+from countstar.session import materialize, new_run_dir
 from countstar.sources import archive as archive_io
 from countstar.sources import captures as captures_io
 from countstar.sources import changes, report_files
@@ -85,12 +85,12 @@ def chart_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly means in the source report's text order, with positions."""
-    return reports.trend_order(_star(spark, tables_dir))
+    return reports.trend_order(_star(spark, tables_dir), _store(spark, tables_dir).bands)
 
 
 def export_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows in file order, with positions."""
-    return reports.export_order(_star(spark, tables_dir))
+    return reports.export_order(_star(spark, tables_dir), _store(spark, tables_dir).areas)
 
 
 def nested_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,7 +455,7 @@ def county_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_wide_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every collection day as one line per area with four band columns; its rows."""
-    wide = series.daily_wide(_star(spark, tables_dir))
+    wide = materialize(series.daily_wide(_star(spark, tables_dir)), "daily-wide")
     run_dir = new_run_dir(spark, "daily_wide_export")
     cols = ["Region", *[reports.band_column(b) for b in reports.CHART_BANDS]]
     lines = wide.select("obs_date", "Region", render_line(F.date_format("obs_date", "yyyy-MM-dd"), *cols).alias("line"))

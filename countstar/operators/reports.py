@@ -31,18 +31,27 @@ def band_column(label: str) -> str:
     return label.replace(" ", "_")
 
 
+def with_first_id(rows: DataFrame, label: str, dimension: DataFrame, id_column: str, label_column: str, name: str) -> DataFrame:
+    """Add ``name``: the smallest id that carries the row's label in its dimension table.
+
+    Reports are ordered by it. It comes from the dimension and not from the rows present, so a
+    label on several ids keeps its place in every month.
+    """
+    first = dimension.groupBy(F.col(label_column).alias("_label")).agg(F.min(id_column).alias(name))
+    return rows.join(first, F.col(label).eqNullSafe(F.col("_label")), "left").drop("_label")
+
+
 # -- means ------------------------------------------------------------------------------------
 
 def monthly_average(star: DataFrame) -> DataFrame:
     """Mean count per (month, area label, band label), over the rows present.
 
-    Days without a row are not zeros; a key stored twice counts twice. ``band_id`` is the
-    smallest band id carrying the label, kept for ordering.
+    Days without a row are not zeros; a key stored twice counts twice.
     """
     return (
         with_month(star)
         .groupBy("month", "period", "region", "band")
-        .agg(F.avg("rental_count").alias("avg_count"), F.min("price_range_id").alias("band_id"))
+        .agg(F.avg("rental_count").alias("avg_count"))
     )
 
 
@@ -82,9 +91,8 @@ def last_of_month_wide(star: DataFrame, bands=EXPORT_BANDS) -> DataFrame:
 
     Each band picks its own latest day, so a row can mix days; a band without a row is null,
     never 0. Other bands add no column but still make their (month, area) appear.
-    ``first_region_id`` is the smallest area id carrying the label, the export's row order.
     """
-    aggs = [F.min("region_id").alias("first_region_id")]
+    aggs = []
     key = latest_key("obs_date", "count_id")
     for label in bands:
         hit = F.col("band") == F.lit(label)
@@ -113,15 +121,19 @@ FROM latest GROUP BY month, region
 """
 
 
-def export_rows(star: DataFrame) -> DataFrame:
-    """The export report: Date (MM/YY), Region and the three band columns, plus sort keys."""
-    wide = last_of_month_wide(star)
-    return wide.select(
-        "month", "first_region_id", F.col("period").alias("Date"), F.col("region").alias("Region"),
+def export_cells(star: DataFrame) -> DataFrame:
+    """The export report's month, Date (MM/YY), Region and three band columns."""
+    return last_of_month_wide(star).select(
+        "month", F.col("period").alias("Date"), F.col("region").alias("Region"),
         *[band_column(b) for b in EXPORT_BANDS],
     )
 
 
+def export_rows(star: DataFrame, areas: DataFrame) -> DataFrame:
+    """The export report with its sort keys: the month and the first id of the area label."""
+    return with_first_id(export_cells(star), "Region", areas, "region_id", "region", "first_region_id")
+
+
 EXPORT_REPORT_SQL = STAR_SQL + _LATEST_CTE + """
 SELECT strftime(month, '%m/%y') AS "Date", region AS Region,
        max(last_count) FILTER (WHERE band = 'Any') AS "Any",
@@ -131,14 +143,14 @@ FROM latest GROUP BY month, region
 """
 
 
-def export_order(star: DataFrame) -> DataFrame:
+def export_order(star: DataFrame, areas: DataFrame) -> DataFrame:
     """Export rows with their 0-based line position: by month, then smallest area id."""
-    rows = with_position(export_rows(star), ["month", "first_region_id"])
+    rows = with_position(export_rows(star, areas), ["month", "first_region_id"])
     return rows.select(F.col("position").cast("int"), "Date", "Region", *[band_column(b) for b in EXPORT_BANDS])
 
 
 EXPORT_ORDER_SQL = STAR_SQL + _LATEST_CTE + """, firsts AS (
-  SELECT region, min(region_id) AS first_id FROM star GROUP BY region
+  SELECT region, min(region_id) AS first_id FROM areas GROUP BY region
 ), wide AS (
   SELECT month, region,
          max(last_count) FILTER (WHERE band = 'Any') AS "Any",
@@ -154,7 +166,7 @@ FROM wide w JOIN firsts f USING (region)
 
 def tsv_lines(star: DataFrame) -> DataFrame:
     """Each export row rendered as the tab-joined line written to the report file."""
-    rows = export_rows(star)
+    rows = export_cells(star)
     cells = ["Date", "Region", *[band_column(b) for b in EXPORT_BANDS]]
     return rows.select("Date", "Region", tsv_line(*cells).alias("line"))
 
@@ -305,22 +317,23 @@ SELECT month, period, region, "Any", Max_2200, Max_1500, Max_3000 FROM (
 """
 
 
-def trend_order(star: DataFrame) -> DataFrame:
+def trend_order(star: DataFrame, bands: DataFrame) -> DataFrame:
     """Monthly means with their 0-based position in the source report's order.
 
     That order sorts the MM/YY label as text (so 01/24 precedes 10/23), then the area label by
     code point, then the band's smallest id.
     """
-    rows = with_position(monthly_average(star), ["period", "region", "band_id"])
+    means = with_first_id(monthly_average(star), "band", bands, "price_range_id", "upper_limit", "band_id")
+    rows = with_position(means, ["period", "region", "band_id"])
     return rows.select(F.col("position").cast("int"), "period", "region", "band", "avg_count")
 
 
 TREND_ORDER_SQL = STAR_SQL + """, avg_rows AS (
   SELECT strftime(date_trunc('month', obs_date), '%m/%y') AS period, region, band,
-         min(price_range_id) AS band_id, avg(rental_count) AS avg_count
+         avg(rental_count) AS avg_count
   FROM star GROUP BY date_trunc('month', obs_date), region, band
-)
+), firsts AS (SELECT upper_limit AS band, min(price_range_id) AS band_id FROM price_bands GROUP BY upper_limit)
 SELECT CAST(row_number() OVER (ORDER BY period, region COLLATE "binary", band_id) - 1 AS INTEGER) AS position,
        period, region, band, avg_count
-FROM avg_rows
+FROM avg_rows JOIN firsts USING (band)
 """

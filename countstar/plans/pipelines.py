@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from countstar.functions.text import tsv_line
 from countstar.operators import ingest, reports
-from countstar.operators.star import star_rows
+from countstar.operators.star import star_rows, with_month
+from countstar.session import materialize
 from countstar.sources import archive as archive_io
 from countstar.sources import changes, report_files
-from countstar.sources.store import Store, StoreMissingError
+from countstar.sources.store import Store, StoreMissingError, path_exists
 
 #: Header of the export report file.
 EXPORT_HEADER = ("Date", "Region", *reports.EXPORT_BANDS)
@@ -128,8 +129,11 @@ def export_body(export: DataFrame) -> DataFrame:
 
 
 def write_export(store: Store, path: str, single_file: bool = False) -> DataFrame:
-    """Replace the export report at ``path``; returns the export rows (with sort keys)."""
-    export = reports.export_rows(store_star(store))
+    """Replace the export report at ``path``; returns the export rows (with sort keys).
+
+    The rows are computed once, and both the text and the returned rows are read from them.
+    """
+    export = materialize(reports.export_rows(store_star(store), store.areas), "export")
     report_files.write_ordered_lines(export_body(export), EXPORT_HEADER, EXPORT_ORDER, path, single_file)
     return export
 
@@ -165,29 +169,35 @@ def daily_run(store: Store, captures: DataFrame, run_dir: str, snapshot_day: str
     return export_columns(export)
 
 
+def refreshed_export(store: Store) -> DataFrame:
+    """The export rows of the whole store, starting from those kept by the last refresh."""
+    spark, kept_at = store.spark, f"{store.root}/_reports/export"
+    star = store_star(store)
+    top = store.counts.agg(F.coalesce(F.max("count_id"), F.lit(0))).first()[0]
+    covered = None
+    if path_exists(spark, kept_at):
+        covered = spark.read.parquet(kept_at).agg(F.max("covers")).first()[0]
+    if covered is None:
+        report = reports.export_rows(star, store.areas)
+    elif covered < top:
+        touched = with_month(star.where(F.col("count_id") > covered)).select("month").distinct()
+        fresh = reports.export_rows(with_month(star).join(touched, "month", "left_semi"), store.areas)
+        kept = spark.read.parquet(f"{kept_at}/covers={covered}")
+        report = kept.join(touched, "month", "left_anti").unionByName(fresh)
+    if covered is None or covered < top:
+        report.write.mode("overwrite").parquet(f"{kept_at}/covers={top}")
+    return spark.read.parquet(f"{kept_at}/covers={top}")
+
+
 def report_refresh(store: Store, captures: DataFrame, run_dir: str, snapshot_day: str | None = None) -> DataFrame:
-    """Ingest, then refresh only the export months that gained rows.
+    """Ingest, then refresh only the export months that gained rows since the last refresh.
 
-    The report before the load is kept as a table; after the load, rows of months that
-    received new counts are recomputed from the star rows of those months alone and the
-    rows of every other month are carried over unchanged.
+    The report is kept beside the store, under the largest count id that it covers. Months with
+    later count rows are computed from the star rows of those months alone, whichever run added
+    them; the rows of every other month are carried over. The first refresh computes all months.
     """
-    spark = store.spark
-    before_path = f"{run_dir}/refresh/before"
-    reports.export_rows(store_star(store)).write.mode("errorifexists").parquet(before_path)
-    result = ingest_batch(store, captures, run_dir, snapshot_day)
-    touched = (
-        result.outcomes.where(F.col("outcome") == "loaded")
-        .select(F.trunc("obs_date", "month").alias("month")).distinct()
-    )
-    star = store_star(store)
-    fresh = reports.export_rows(star.join(touched, F.trunc(star["obs_date"], "month") == touched["month"],
-                                          "left_semi"))
-    kept = spark.read.parquet(before_path).join(touched, "month", "left_anti")
-    refreshed = kept.unionByName(fresh)
-    refreshed_path = f"{run_dir}/refresh/after"
-    refreshed.write.mode("errorifexists").parquet(refreshed_path)
-    refreshed = spark.read.parquet(refreshed_path)
+    ingest_batch(store, captures, run_dir, snapshot_day)
+    refreshed = refreshed_export(store)
     report_files.write_ordered_lines(export_body(refreshed), EXPORT_HEADER, EXPORT_ORDER, f"{run_dir}/refresh/export")
     return export_columns(refreshed)
 

@@ -10,7 +10,7 @@ executor memory:
 * ``health/``    the running tally, one partition per run day;
 * ``trend/``     monthly sums and row counts, one partition per month.
 
-Each batch writes its own ``batch_id`` partition with dynamic overwrite, and reads the state
+Each batch replaces its own ``batch_id`` folder, also when it is empty, and reads the state
 of earlier batches only, so a batch replayed after a failure rewrites exactly what it wrote
 before. Together with the stream checkpoint (which records the files consumed) a stop and
 restart neither loses nor repeats a capture. Seen ids are a distributed anti-join against
@@ -63,28 +63,30 @@ class CaptureStream:
     trend: bool = False
 
     # -- state tables ------------------------------------------------------------------------------
-    def _read(self, name: str, schema: str | None = None) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
         path = f"{self.state}/{name}"
-        if not path_exists(self.spark, path):
-            return None
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _earlier(self, name: str, batch_id: int) -> DataFrame | None:
         table = self._read(name)
         return None if table is None else table.where(F.col("batch_id") < batch_id)
 
+    def _write_batch(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Replace one batch's folder of a state table and read it back; an empty one keeps its columns."""
+        path = f"{self.state}/{name}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def start(self) -> None:
         """Record where the store stood when the stream began (kept across restarts)."""
         if self.store is None or path_exists(self.spark, f"{self.state}/start"):
             return
         top = self.store.counts.agg(F.coalesce(F.max("count_id"), F.lit(0))).first()[0]
-        self.spark.createDataFrame([(int(top),)], "start_count_id long").write.mode("errorifexists").parquet(
-            f"{self.state}/start")
         if self.trend:
             self._rebuild_trend(None)
+        # written last: a start that stopped before this line is done again in full
+        self.spark.createDataFrame([(int(top),)], "start_count_id long").write.mode("overwrite").parquet(
+            f"{self.state}/start")
 
     def _start_count_id(self) -> int:
         return self.spark.read.parquet(f"{self.state}/start").first()[0]
@@ -104,8 +106,7 @@ class CaptureStream:
         seen = self._earlier("captures", batch_id)
         if seen is not None:
             new = new.join(seen.select("capture_id"), "capture_id", "left_anti")
-        _write_partition(new.withColumn("batch_id", F.lit(batch_id)), f"{self.state}/captures", "batch_id")
-        return self._read("captures").where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self._write_batch(new, "captures", batch_id)
 
     def _update_health(self, fresh: DataFrame, batch_id: int) -> None:
         events = fresh.select(
@@ -113,7 +114,7 @@ class CaptureStream:
             F.coalesce(ingest.status_ok("status_code") & parse_count(results_text("html")).isNotNull(),
                        F.lit(False)).alias("with_count"),
         )
-        _write_partition(events.withColumn("batch_id", F.lit(batch_id)), f"{self.state}/health_events", "batch_id")
+        events = self._write_batch(events, "health_events", batch_id)
         all_events = self._read("health_events").where(F.col("batch_id") <= batch_id)
         touched = events.select("run_date").distinct()
         tally = health_tally(all_events.join(touched, "run_date", "left_semi"))
@@ -131,8 +132,7 @@ class CaptureStream:
             classified = classified.join(taken, ["obs_date", "region_id", "price_range_id"], "left").withColumn(
                 "outcome", F.when((F.col("outcome") == "loaded") & F.col("taken"), F.lit("superseded"))
                 .otherwise(F.col("outcome"))).drop("taken")
-        _write_partition(classified.withColumn("batch_id", F.lit(batch_id)), f"{self.state}/outcomes", "batch_id")
-        outcomes = self._read("outcomes").where(F.col("batch_id") == batch_id)
+        outcomes = self._write_batch(classified, "outcomes", batch_id)
         loaded = outcomes.where(F.col("outcome") == "loaded")
         days = store.dates.select("date_id", F.col("obs_date").alias("day"))
         keyed = loaded.withColumn("day", F.date_format("obs_date", "yyyy-MM-dd")).drop("date_id").join(days, "day")
@@ -162,7 +162,10 @@ class CaptureStream:
         return self._read("outcomes").select("capture_id", "outcome", "region_id", "price_range_id", "rental_count")
 
     def health_table(self) -> DataFrame:
-        return self._read("health").select(*HEALTH_COLUMNS)
+        table = self._read("health")
+        if table is None:  # no capture has landed yet
+            table = health_tally(self._read("health_events"))
+        return table.select(*HEALTH_COLUMNS)
 
     def trend_table(self) -> DataFrame:
         t = self._read("trend")

@@ -62,11 +62,12 @@ def golden_star(spark):
                 cid += 1
                 facts.append((cid, days.index(day) + 1, 1 if area == "North" else 2, band_id, n))
     counts = spark.createDataFrame(facts, schemas.LISTING_COUNTS)
-    return star_rows(counts, dates, areas, bands)
+    return star_rows(counts, dates, areas, bands), areas, bands
 
 
 def test_golden_export(golden_star):
-    got = [tuple(r) for r in reports.export_order(golden_star).orderBy("position").collect()]
+    star, areas, _ = golden_star
+    got = [tuple(r) for r in reports.export_order(star, areas).orderBy("position").collect()]
     assert got == [
         (0, "10/23", "North", 1301, 650, 80),
         (1, "10/23", "South", 220, 100, 10),
@@ -77,7 +78,7 @@ def test_golden_export(golden_star):
 
 
 def test_golden_trend(golden_star):
-    got = [tuple(r) for r in reports.trend_rows(golden_star).collect()]
+    got = [tuple(r) for r in reports.trend_rows(golden_star[0]).collect()]
     d = dt.date
     assert got == [
         (d(2023, 10, 1), "10/23", "North", 1250.5, 625.0, 85.0, None),
@@ -90,15 +91,29 @@ def test_golden_trend(golden_star):
 
 
 def test_golden_series_and_label_order(golden_star):
-    series = {(r["region"], r["band"]): r["series"] for r in reports.region_series(golden_star).collect()}
+    star, _, bands = golden_star
+    series = {(r["region"], r["band"]): r["series"] for r in reports.region_series(star).collect()}
     assert series[("South", "Any")] == [210.0, None, 180.0]
     assert all(len(s) == 3 for s in series.values())
-    order = reports.trend_order(golden_star).orderBy("position").collect()
+    order = reports.trend_order(star, bands).orderBy("position").collect()
     assert len(order) == 14
     assert [r["period"] for r in order][:3] == ["01/24", "01/24", "01/24"]
     assert [r["position"] for r in order] == list(range(14))
 
 
+def test_repeated_labels_keep_their_place_in_every_month(spark):
+    dates = spark.createDataFrame([(1, "2024-01-03"), (2, "2024-02-07")], schemas.OBS_DATES)
+    areas = spark.createDataFrame([(1, "Twin"), (2, "Single"), (3, "Twin")], schemas.AREAS)
+    bands = spark.createDataFrame([(1, "Max 1500"), (2, "Any"), (3, "Max 1500")], schemas.PRICE_BANDS)
+    # in February only the later id of each repeated label has rows
+    facts = [(1, 1, 1, 1, 5), (2, 1, 2, 2, 6), (3, 2, 3, 3, 7), (4, 2, 2, 2, 8), (5, 2, 3, 2, 9)]
+    star = star_rows(spark.createDataFrame(facts, schemas.LISTING_COUNTS), dates, areas, bands)
+    lines = reports.export_order(star, areas).orderBy("position").collect()
+    assert [(r["Date"], r["Region"]) for r in lines] == [("01/24", "Twin"), ("01/24", "Single"), ("02/24", "Twin"), ("02/24", "Single")]
+    means = reports.trend_order(star, bands).orderBy("position").collect()
+    assert [(r["region"], r["band"]) for r in means if r["period"] == "02/24"] == [("Single", "Any"), ("Twin", "Max 1500"), ("Twin", "Any")]
+
+
 def test_positions_do_not_depend_on_partitioning(spark, medium):
     a = rows_of(jobs.export_order(spark, medium))
     spark.conf.set("spark.sql.shuffle.partitions", "7")

@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
-from countstar import jobs
+from countstar import jobs, schemas
 from countstar.operators import quality, reports
 from countstar.plans import pipelines
 from countstar.session import new_run_dir
@@ -220,3 +220,22 @@ def test_catalog_check_takes_any_number_of_bands(spark):
     catalog = spark.createDataFrame([("North", [("Max 1", "u"), ("Max 2", "u")])], "region string, links array<struct<band: string, url: string>>")
     found = quality.catalog_check(catalog, areas, bands)
     assert found.where("problem = 'missing_band'").count() == 11_998 and found.count() == 11_998
+
+
+def test_refresh_computes_only_months_with_new_rows(spark, medium):
+    run_dir = new_run_dir(spark, "test-refresh")
+    store = Store.from_tables_dir(spark, medium).copy_to(f"{run_dir}/store")
+    whole = rows_of(pipelines.refreshed_export(store))
+    top = store.counts.agg(F.max("count_id")).first()[0]
+    # mark the kept rows, so that carried ones can be told from computed ones
+    kept = f"{store.root}/_reports/export/covers={top}"
+    marked = spark.read.parquet(kept).withColumn("Any", F.lit(-1).cast("long")).collect()
+    spark.createDataFrame(marked, spark.read.parquet(kept).schema).write.mode("overwrite").parquet(kept)
+    last = store.counts.orderBy(F.desc("date_id"), "count_id").join(store.dates, "date_id").join(store.areas, "region_id").first()
+    added = spark.createDataFrame([(top + 1, last["date_id"], last["region_id"], 1, 77)], schemas.LISTING_COUNTS)
+    store.append("listing_counts", added)
+    after = pipelines.refreshed_export(store)
+    month = last["obs_date"][:7]
+    assert after.count() >= len(whole)
+    assert after.where((F.date_format("month", "yyyy-MM") != month) & (~F.col("Any").eqNullSafe(-1))).count() == 0
+    assert after.where((F.date_format("month", "yyyy-MM") == month) & F.col("Any").eqNullSafe(-1)).count() == 0

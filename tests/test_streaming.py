@@ -89,6 +89,38 @@ def test_stream_ingest_survives_restart_and_matches_one_batch(spark, medium, lan
         means.select("month", "region", "band", "avg_count"))
 
 
+def test_stream_starts_with_an_empty_file(spark, medium, tmp_path):
+    caps = pq.read_table(f"{medium}/page_captures.parquet").slice(0, 200)
+    landing, state = tmp_path / "landing", f"{new_run_dir(spark, 'test-empty')}"
+    landing.mkdir()
+    pq.write_table(caps.slice(0, 0), landing / "a.parquet")
+    store = Store.from_tables_dir(spark, medium).copy_to(f"{state}/store")
+    processor = CaptureStream(spark, f"{state}/state", store, ingest=True, health=True, trend=True)
+    run_stream(spark, processor, str(landing), f"{state}/checkpoint", files_per_batch=1)
+    for table in (processor.capture_table(), processor.outcome_table(), processor.health_table()):
+        assert table.count() == 0
+    pq.write_table(caps, landing / "b.parquet")
+    run_stream(spark, processor, str(landing), f"{state}/checkpoint", files_per_batch=1)
+    distinct = len(set(caps["capture_id"].to_pylist()))
+    assert processor.capture_table().count() == processor.outcome_table().count() == distinct
+    assert processor.health_table().agg(F.sum("captures")).first()[0] == distinct
+
+
+def test_start_interrupted_before_its_marker_is_done_again(spark, medium):
+    run_dir = new_run_dir(spark, "test-start")
+    store = Store.from_tables_dir(spark, medium).copy_to(f"{run_dir}/store")
+
+    class Stopped(CaptureStream):
+        def _rebuild_trend(self, months):
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        Stopped(spark, f"{run_dir}/state", store, trend=True).start()
+    again = CaptureStream(spark, f"{run_dir}/state", store, trend=True)
+    again.start()
+    assert again.trend_table().count() == jobs.monthly_average(spark, medium).count()
+
+
 def test_dedup_stream_passes_each_capture_once(spark, medium):
     out = jobs.capture_dedup_stream(spark, medium)
     caps = jobs.read_input(spark, medium, "page_captures")
