@@ -532,7 +532,7 @@ def count_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> Da
 
 def area_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Areas grouped by the shape of their monthly trend."""
-    return series.area_clusters(_star(spark, tables_dir), k)
+    return series.area_clusters(_star(spark, tables_dir), _store(spark, tables_dir).areas, k)
 
 
 def band_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -547,15 +547,18 @@ def tracked_targets(counts: DataFrame, dates: DataFrame, rsd: float = 0.01) -> D
 # -- models ----------------------------------------------------------------------------------------------------
 
 def count_forecast(star: DataFrame, horizon: int = 3, origin: str = "2020-01-01") -> DataFrame:
-    """Next ``horizon`` monthly means per (area, band): a linear trend plus a month-of-year effect.
+    """Monthly means per (area, band) for the ``horizon`` months after the last day in ``star``:
+    a linear trend plus a month-of-year effect.
 
     The trend is the least-squares line of ``trend_slope``; the seasonal effect of a calendar
     month is the mean residual of that month over the series' history (0 when the month was
-    never seen). Everything is sums per series, so the fit is one aggregation per stage.
+    never seen). Everything is sums per series, so the fit is one aggregation per stage. A series
+    that ended earlier is carried forward to the same months as all others.
     """
+    last_day = star.agg(F.max("obs_date")).first()[0]
     m = reports.monthly_average(star).select("region", "band", "month", F.col("avg_count").alias("y"))
     m = m.withColumn("x", months_since("month", origin).cast("double"))
-    line = trend_slope(star, origin).select("region", "band", "n_months", "last_month", "slope", "intercept")
+    line = trend_slope(star, origin).select("region", "band", "n_months", "slope", "intercept")
     line = line.withColumn("slope", F.coalesce("slope", F.lit(0.0)))
     line = line.withColumn("intercept", F.coalesce("intercept", F.lit(None).cast("double")))
     resid = m.join(line, ["region", "band"]).withColumn(
@@ -563,9 +566,9 @@ def count_forecast(star: DataFrame, horizon: int = 3, origin: str = "2020-01-01"
     season = resid.groupBy("region", "band", F.month("month").alias("moy")).agg(F.avg("r").alias("seasonal"))
     level = m.groupBy("region", "band").agg(F.avg("y").alias("mean_y"))
     future = line.select(
-        "region", "band", "n_months", "slope", "intercept", "last_month",
+        "region", "band", "n_months", "slope", "intercept",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-    ).withColumn("month", F.add_months("last_month", F.col("step")))
+    ).withColumn("month", F.add_months(F.trunc(F.lit(last_day), "month"), F.col("step")))
     future = future.withColumn("x", months_since("month", origin).cast("double")).withColumn("moy", F.month("month"))
     out = future.join(season, ["region", "band", "moy"], "left").join(level, ["region", "band"])
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("mean_y"))
@@ -576,13 +579,14 @@ def count_forecast(star: DataFrame, horizon: int = 3, origin: str = "2020-01-01"
     )
 
 
-def area_clusters(star: DataFrame, k: int = 4, band: str = "Any", seed: int = 7) -> DataFrame:
+def area_clusters(star: DataFrame, areas: DataFrame, k: int = 4, band: str = "Any", seed: int = 7) -> DataFrame:
     """Group areas whose monthly trends have a similar shape (k-means on normalised series).
 
     Each area's monthly means of ``band`` are aligned to the shared month axis, scaled to zero
     mean and unit spread (so shape, not size, decides), gaps set to 0, and clustered with
     Spark ML's distributed k-means. Returns region, cluster, the months used and the area's
-    distance to its cluster centre.
+    distance to its cluster centre for every label in ``areas``; one with fewer than two months
+    has no shape, so its cluster and distance are null.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -607,8 +611,12 @@ def area_clusters(star: DataFrame, k: int = 4, band: str = "Any", seed: int = 7)
     dist = F.sqrt(F.aggregate(
         F.arrays_zip(vector_to_array("features").alias("f"), F.element_at(centre_col, F.col("cluster") + 1).alias("c")),
         F.lit(0.0), lambda acc, p: acc + (p["f"] - p["c"]) * (p["f"] - p["c"])))
-    return assigned.select("region", F.col("cluster").cast("int").alias("cluster"), "n_months",
-                           dist.alias("distance"))
+    placed = assigned.select("region", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
+    months = s.select("region", F.col("st.n").cast("long").alias("n_months"))
+    return (
+        areas.select("region").distinct().join(months, "region", "left").join(placed, "region", "left")
+        .select("region", "cluster", F.coalesce("n_months", F.lit(0)).alias("n_months"), "distance")
+    )
 
 
 def band_imputation(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
@@ -618,7 +626,8 @@ def band_imputation(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands
     For each missing (day, area, band), the widest band collected that day is the reference;
     the estimate is its count times the area's historical mean ratio of the missing band to
     that reference, over days where both were collected with a nonzero reference. Pairs are
-    formed only within one (day, area), which holds at most one row per band.
+    formed only within one (day, area), which holds at most one row per band. Every missing band
+    is returned; without a reference or a shared history its estimate is null.
     """
     first = first_star_rows(counts, dates, areas, bands)
     rank = F.array_position(F.array(*[F.lit(b) for b in CEILING_ORDER]), F.col("band"))
@@ -626,7 +635,7 @@ def band_imputation(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands
     ref_pick = present.groupBy("date_id", "region_id").agg(
         F.max_by(F.struct("band", "rental_count"), "rank").alias("ref"))
     missing = missing_bands(counts, dates, areas, bands, catalog)
-    todo = missing.join(ref_pick, ["date_id", "region_id"]).select(
+    todo = missing.join(ref_pick, ["date_id", "region_id"], "left").select(
         "date_id", "region_id", "obs_date", "price_range_id", "band",
         F.col("ref.band").alias("reference_band"), F.col("ref.rental_count").alias("reference_count"))
     a = present.select("date_id", "region_id", F.col("band").alias("band"), F.col("rental_count").alias("n"))

@@ -6,6 +6,7 @@ import math
 
 import pytest
 from conftest import assert_matches_sql, duckdb_rows
+from pyspark.sql import functions as F
 
 from countstar import jobs
 from countstar.operators import ingest, landing, quality, series
@@ -90,20 +91,24 @@ def test_forecast_has_three_months_per_series(spark, medium):
     fc = jobs.count_forecast(spark, medium)
     per = {(r["region"], r["band"]): r["n"] for r in fc.groupBy("region", "band").count().withColumnRenamed("count", "n").collect()}
     assert per and set(per.values()) == {3}
+    last = jobs.distinct_periods(spark, medium).agg(F.max("month")).first()[0]
+    assert fc.where(F.col("month") != F.add_months(F.lit(last), F.col("step"))).count() == 0
     assert fc.where("forecast IS NULL").count() == 0
 
 
 def test_clusters_cover_every_area_once(spark, medium):
     clusters = jobs.area_clusters(spark, medium).collect()
     regions = [r["region"] for r in clusters]
-    assert len(regions) == len(set(regions)) > 0
-    assert all(0 <= r["cluster"] < 4 for r in clusters)
+    stored = {r["region"] for r in jobs.read_input(spark, medium, "areas").collect()}
+    assert len(regions) == len(set(regions)) and set(regions) == stored
+    assert all(0 <= r["cluster"] < 4 if r["n_months"] >= 2 else r["cluster"] is None for r in clusters)
 
 
 def test_imputation_fills_missing_bands(spark, medium):
     imputed = jobs.band_imputation(spark, medium)
     missing = jobs.missing_bands(spark, medium)
     keys = ["date_id", "region_id", "price_range_id"]
-    assert imputed.select(*keys).subtract(missing.select(*keys)).count() == 0
+    assert imputed.select(*keys).exceptAll(missing.select(*keys)).count() == 0
+    assert missing.select(*keys).exceptAll(imputed.select(*keys)).count() == 0
     est = imputed.where("estimated_count IS NOT NULL")
     assert est.count() > 0 and est.where("estimated_count < 0").count() == 0
