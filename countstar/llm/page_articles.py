@@ -3,8 +3,9 @@
 Pages of one host share a template. Every page votes for the container that holds most of its
 running text, named by a path of tags and classes without numbers. Spark counts the votes, and
 each page is read again with its host's winning path; a page without such a container uses its
-own best one. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-out by tag and by class name wherever they stand.
+own best one. The container only locates the article: headlines, leads and paragraphs that stand
+beside it in the same article belong to the text. Menus, headers, footers, sidebars, notices,
+adverts, forms and comments are left out by tag and by class name wherever they stand.
 """
 
 from __future__ import annotations
@@ -68,12 +69,28 @@ class Page:
         return max(full, key=lambda p: (p.count(">"), p)) if full else None
 
     def text(self, path: str | None) -> str:
-        """The blocks within containers of ``path``, or of the page's own best path."""
+        """The article around the containers of ``path``, or of the page's own best path."""
         wanted = {n for n, p in enumerate(self.containers) if p == path}
         if not wanted:
             own = self.best_path()
             wanted = {n for n, p in enumerate(self.containers) if p == own}
-        return "\n\n".join(text for text, _, holders in self.blocks if not wanted.isdisjoint(holders))
+        return "\n\n".join(self.around(wanted))
+
+    def around(self, wanted: set[int]) -> list[str]:
+        """All blocks of the article that the containers ``wanted`` stand in.
+
+        That is the enclosing article element, or main if there is none or several. Without
+        either it is the outermost container below the body, with text directly in the body.
+        """
+        chains = {holders[: k + 1] for _, _, holders in self.blocks for k, h in enumerate(holders) if h in wanted}
+        tags = [p.rpartition(">")[2].partition(".")[0] for p in self.containers]
+        articles, mains = ({next((h for h in chain if tags[h] == tag), None) for chain in chains} for tag in ("article", "main"))
+        if None in articles or len(articles) > 1 and None not in mains:
+            articles = mains
+        if None not in articles:
+            return [text for text, _, holders in self.blocks if not articles.isdisjoint(holders)]
+        outer = {next((h for h in chain if tags[h] != "body"), chain[-1]) for chain in chains}
+        return [text for text, _, holders in self.blocks if not outer.isdisjoint(holders) or all(tags[h] == "body" for h in holders)]
 
 
 def is_furniture(tag: str, attributes: dict[str, str]) -> bool:

@@ -105,3 +105,17 @@ def test_articles_by_consensus(spark):
     assert text[6] == text[7] == "" and found.count() == 10
     assert page_articles.extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert tuples(found.where("page_id = 8"), "text")[0][0] in ("plain <text", "")
+
+
+# made-up pages
+@pytest.mark.parametrize("html", [
+    "<body><p>Elsewhere</p><article><h1>Headline</h1><p>Lead</p><div class='body'><p>{long}</p></div></article></body>",
+    "<body><div>Elsewhere</div><main><h1>Headline</h1><p>Lead</p><div class='body'><p>{long}</p></div></main></body>",
+    "<body><div class='story'><h1>Headline</h1><p>Lead</p><div class='body'><p>{long}</p></div></div><div>Elsewhere</div></body>",
+    "<body><h1>Headline</h1><p>Lead</p><div class='body'><p>{long}</p></div><div>Elsewhere</div></body>",
+    "<body><article><section><h1>Headline</h1></section><p>Lead</p><section><p>{long}</p></section></article></body>",
+])
+def test_text_beside_the_largest_container_belongs_to_the_article(html):
+    long = " ".join(["running text"] * 40)
+    page = page_articles.read_page(html.format(long=long))
+    assert page.text(page.best_path()) == f"Headline\n\nLead\n\n{long}"
