@@ -2,8 +2,8 @@
 
 Pages of one host share a template. Every page votes for the container that holds most of its
 running text, named by a path of tags and classes without numbers. Spark counts the votes, and
-each page is read again with its host's winning path; a page without such a container uses its
-own best one. The container only locates the article: headlines, leads and paragraphs that stand
+each page is read again with its host's winning path; a page without text in such a container
+uses its own best one. The container only locates the article: headlines, leads and paragraphs that stand
 beside it in the same article belong to the text. Menus, headers, footers, sidebars, notices,
 adverts, forms and comments are left out by tag and by class name wherever they stand.
 """
@@ -69,12 +69,16 @@ class Page:
         return max(full, key=lambda p: (p.count(">"), p)) if full else None
 
     def text(self, path: str | None) -> str:
-        """The article around the containers of ``path``, or of the page's own best path."""
-        wanted = {n for n, p in enumerate(self.containers) if p == path}
+        """The article around the containers of ``path``, or of the page's own best path.
+
+        Containers without text don't count. Text that no container holds most of is returned whole.
+        """
+        filled = {h for _, _, holders in self.blocks for h in holders}
+        wanted = {h for h in filled if self.containers[h] == path}
         if not wanted:
             own = self.best_path()
-            wanted = {n for n, p in enumerate(self.containers) if p == own}
-        return "\n\n".join(self.around(wanted))
+            wanted = {h for h in filled if self.containers[h] == own}
+        return "\n\n".join(self.around(wanted) if wanted else [text for text, _, _ in self.blocks])
 
     def around(self, wanted: set[int]) -> list[str]:
         """All blocks of the article that the containers ``wanted`` stand in.

@@ -119,3 +119,11 @@ def test_text_beside_the_largest_container_belongs_to_the_article(html):
     long = " ".join(["running text"] * 40)
     page = page_articles.read_page(html.format(long=long))
     assert page.text(page.best_path()) == f"Headline\n\nLead\n\n{long}"
+
+
+def test_an_empty_container_does_not_hide_the_article():
+    # made-up pages
+    page = page_articles.read_page("<body><div class='story'> </div><div class='post'><p>The article</p></div></body>")
+    assert page.text(">body>div.story") == "The article"
+    page = page_articles.read_page("<div class='story'></div><div class='a'>First half</div><div class='b'>Other half</div>")
+    assert page.text(">div.story") == "First half\n\nOther half"
