@@ -3,9 +3,10 @@
 Pages of one host share a template. Every page votes for the container that holds most of its
 running text, named by a path of tags and classes without numbers. Spark counts the votes, and
 each page is read again with its host's winning path; a page without text in such a container
-uses its own best one. The container only locates the article: headlines, leads and paragraphs that stand
-beside it in the same article belong to the text. Menus, headers, footers, sidebars, notices,
-adverts, forms and comments are left out by tag and by class name wherever they stand.
+uses its own best one. The container only locates the article: headlines, leads and paragraphs
+that stand beside it in the same article belong to the text. Menus, headers, footers, sidebars,
+notices, adverts and comments are left out by tag and by class name wherever they stand, and so
+are form controls and small forms; a form around the article is a container like others.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ _NAME_PARTS = re.compile(r"[^a-z]+")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
-LEFT_OUT = frozenset("head nav header footer aside form button select dialog menu svg template object canvas video audio map".split()) | RAW
-BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | LEFT_OUT
+LEFT_OUT = frozenset("head nav header footer aside button select dialog menu svg template object canvas video audio map".split()) | RAW
+BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | LEFT_OUT
 CONTAINERS = frozenset("article body center div main section table td".split())
 #: Words that end a class or id name of page furniture, as in "site-footer".
 FURNITURE = frozenset("ad ads advert adverts advertisement advertisements adverting banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo promos promotion related recommendations recommended reply replies respond search share sharing sidebar signup skip social sponsor sponsored sponsors subscribe subscription toolbar widget widgets".split())
@@ -46,6 +47,7 @@ class Element:
     path: str
     furniture: bool
     holders: tuple[int, ...]
+    forms: tuple[int, ...] = ()
 
 
 @dataclass
@@ -112,10 +114,27 @@ def is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return False
 
 
+def small_forms(blocks: list[tuple[str, float, tuple[int, ...]]], forms: list[tuple[int, ...]], around: set[int]) -> set[int]:
+    """Forms with less than half of the running text, other than those ``around`` an article.
+
+    ``forms`` has the forms that each block stands in. Forms that hold half of the text between
+    them are not small.
+    """
+    held: dict[int, float] = {}
+    for (_, weight, _), own in zip(blocks, forms):
+        for f in own:
+            held[f] = held.get(f, 0.0) + weight
+    half = sum(weight for _, weight, _ in blocks) / 2
+    small = {f for f, weight in held.items() if weight < half and f not in around}
+    return small if sum(weight for (_, weight, _), own in zip(blocks, forms) if not small.isdisjoint(own)) < half else set()
+
+
 def read_page(html: str) -> Page:
     """Cut a page into blocks of text with their containers; broken markup is closed as browsers do."""
     page, stack = Page(), [Element("", "", False, ())]
     text: list[str] = []
+    forms: list[tuple[int, ...]] = []
+    around: set[int] = set()
     links = at = linked = 0
 
     def end_block() -> None:
@@ -124,6 +143,7 @@ def read_page(html: str) -> Page:
         if words:
             weight = max(len(words) - linked, 0) + 0.1 * min(linked, len(words))
             page.blocks.append((words, weight, stack[-1].holders))
+            forms.append(stack[-1].forms)
         text.clear()
         linked = 0
 
@@ -179,9 +199,14 @@ def read_page(html: str) -> Page:
             path = f"{path}>{'.'.join([tag, *classes])}"
             holders = (*holders, len(page.containers))
             page.containers.append(path)
+            if tag in ("article", "main"):
+                around.update(top.forms)
         links += tag == "a"
-        stack.append(Element(tag, path, furniture, holders))
+        stack.append(Element(tag, path, furniture, holders, (*top.forms, at) if tag == "form" else top.forms))
     end_block()
+    if any(forms):
+        small = small_forms(page.blocks, forms, around)
+        page.blocks = [b for b, own in zip(page.blocks, forms) if small.isdisjoint(own)]
     return page
 
 

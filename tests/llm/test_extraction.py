@@ -127,3 +127,20 @@ def test_an_empty_container_does_not_hide_the_article():
     assert page.text(">body>div.story") == "The article"
     page = page_articles.read_page("<div class='story'></div><div class='a'>First half</div><div class='b'>Other half</div>")
     assert page.text(">div.story") == "First half\n\nOther half"
+
+
+# made-up pages
+@pytest.mark.parametrize("html", [
+    "<body><form id='aspnetForm'><form action='/find'>Find pages <input></form><div><h1>Headline</h1><p>{long}</p></div><select><option>One</select></form></body>",
+    "<body><form><article><h1>Headline</h1><p>{long}</p></article></form><form>Get our letters <button>Yes</button></form></body>",
+    "<body><div><h1>Headline</h1><p>{long}</p><form>Your name <input></form></div></body>",
+])
+def test_only_small_forms_are_left_out(html):
+    long = " ".join(["running text"] * 40)
+    page = page_articles.read_page(html.format(long=long))
+    assert page.text(page.best_path()) == f"Headline\n\n{long}"
+
+
+def test_forms_that_hold_the_text_between_them_stay():
+    page = page_articles.read_page("<body><form>First part</form><form>Other part</form><form>Third part</form></body>")
+    assert page.text(page.best_path()) == "First part\n\nOther part\n\nThird part"
