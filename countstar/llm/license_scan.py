@@ -4,7 +4,8 @@ Each template is cut into overlapping word triples, and the smallest hash of eve
 is a fingerprint. The templates' fingerprints form an inverted index small enough for every
 task. A text's own fingerprints look templates up, and around each place where they meet the
 template is aligned with the text in a band, so changed, missing and added words cost coverage
-but don't hide a notice.
+but don't hide a notice. Templates too short to share a fingerprint with every text that holds
+them are looked up at every word.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "All-rights-reserved": "All rights reserved.",
 }
 
 _MARKS = np.zeros(256, bool)
@@ -58,26 +60,48 @@ def fingerprints(grams: np.ndarray) -> np.ndarray:
 
 
 class NoticeIndex:
-    """Inverted index from fingerprints to (template, place)."""
+    """Inverted indexes from hashes to (template, place).
+
+    ``lists`` has the fingerprints of templates that fill a window. ``short`` has every run of
+    words of the others, by the words of a run.
+    """
 
     def __init__(self, notices: dict[str, str]):
         self.names = list(notices)
         self.words: list[np.ndarray] = []
-        lists: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.lists: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.short: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for number, text in enumerate(notices.values()):
             data = np.frombuffer(text.encode(), np.uint8)
             words = bare_hashes(find_words(0, data, np.array([0, len(data)]), WORDS))
             self.words.append(words)
             grams = shingles(words, GRAM)
-            for place in fingerprints(grams):
+            filled = len(grams) >= WINDOW
+            lists = self.lists if filled else self.short[min(GRAM, len(words))]
+            for place in fingerprints(grams) if filled else range(len(grams)):
                 lists[int(grams[place])].append((number, int(place)))
-        self.lists = dict(lists)
-        self.keys = np.sort(np.array(list(lists), np.uint64))
 
-    def places(self, grams: np.ndarray) -> np.ndarray:
-        """Places whose hash is in the index."""
-        at = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
-        return np.flatnonzero(self.keys[at] == grams) if len(self.keys) else np.zeros(0, np.int64)
+    def candidates(self, words: np.ndarray) -> dict[int, list[int]]:
+        """Where templates may begin in a text, by template."""
+        shifts: dict[int, list[int]] = defaultdict(list)
+        grams = shingles(words, GRAM)
+        hits = places(self.lists, grams)
+        if len(hits):
+            hits = np.intersect1d(hits, fingerprints(grams), assume_unique=True)
+        found = [(self.lists, grams, hits)]
+        for size, lists in self.short.items():
+            runs = grams if size == GRAM else shingles(words, size)
+            found.append((lists, runs, places(lists, runs)))
+        for lists, runs, hits in found:
+            for place in hits:
+                for number, at in lists[int(runs[place])]:
+                    shifts[number].append(int(place) - at)
+        return shifts
+
+
+def places(lists: dict[int, list[tuple[int, int]]], grams: np.ndarray) -> np.ndarray:
+    """Places whose hash is in an index."""
+    return np.flatnonzero(np.isin(grams, np.fromiter(lists, np.uint64, len(lists))))
 
 
 def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -105,16 +129,12 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
     return matched, -start, -end
 
 
-def notices_in(index: NoticeIndex, words: np.ndarray, grams: np.ndarray, hits: np.ndarray, least: float) -> list[tuple[int, float, int, int]]:
-    """Notices around the places ``hits``: (template, coverage, first word, word after the last)."""
-    shifts: dict[int, list[int]] = defaultdict(list)
-    for place in hits:
-        for number, at in index.lists[int(grams[place])]:
-            shifts[number].append(int(place) - at)
+def notices_in(index: NoticeIndex, words: np.ndarray, least: float) -> list[tuple[int, float, int, int]]:
+    """Notices in a text: (template, coverage, first word, word after the last)."""
     found = []
-    for number, places in shifts.items():
+    for number, shifts in index.candidates(words).items():
         last = None
-        for shift in sorted(set(places)):
+        for shift in sorted(set(shifts)):
             if last is not None and shift - last <= BAND:
                 continue
             last = shift
@@ -142,18 +162,13 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
                 words = bare_hashes(block)
                 for k in range(len(block)):
                     own = words[block.first[k] : block.first[k + 1]]
-                    grams = shingles(own, GRAM)
-                    hits = index.places(grams)
-                    if not len(hits):
-                        continue
-                    hits = np.intersect1d(hits, fingerprints(grams), assume_unique=True)
-                    places = None
-                    for number, coverage, start, end in notices_in(index, own, grams, hits, least):
-                        if places is None:
-                            places = np.cumsum((block.data[block.offsets[k] : block.offsets[k + 1]] & 0xC0) != 0x80)
+                    letters = None
+                    for number, coverage, start, end in notices_in(index, own, least):
+                        if letters is None:
+                            letters = np.cumsum((block.data[block.offsets[k] : block.offsets[k + 1]] & 0xC0) != 0x80)
                         a = block.starts[block.first[k] + start] - block.offsets[k]
                         b = block.ends[block.first[k] + end - 1] - block.offsets[k]
-                        rows.append((batch.column(0)[block.row + k].as_py(), index.names[number], coverage, int(places[a]) - 1, int(places[b - 1])))
+                        rows.append((batch.column(0)[block.row + k].as_py(), index.names[number], coverage, int(letters[a]) - 1, int(letters[b - 1])))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()))], ["doc_id", "license", "coverage", "start", "end"])
 

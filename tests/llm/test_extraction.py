@@ -86,6 +86,16 @@ def test_notices_are_found_changed_and_in_place(spark, odd_docs):
     assert license_scan.scan_licenses(docs, notices={}).count() == 0
 
 
+def test_short_notices_are_found_among_any_words(spark):
+    # made-up texts: many neighbours, so that some hash lower than the notice
+    texts = [f"w{n} x{n} All rights reserved. y{n} z{n}" for n in range(50)] + ["All rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).collect()
+    assert [texts[r["doc_id"]][r["start"] : r["end"]] for r in found] == ["All rights reserved."] * len(texts)
+    own = license_scan.scan_licenses(docs, notices={"one": "Reserved", "two": "all rights", "four": "all rights reserved y7"})
+    assert own.groupBy("license").count().orderBy("license").collect() == [("four", 1), ("one", 51), ("two", 51)]
+
+
 # made-up pages
 PAGE = """<html><head><title>Site</title></head><body><div class="top-menu"><a href="/">Home</a></div>
 <div class="story n{n}"><h2>News &amp; views {n}</h2><p>First   paragraph<br>of the page<p>Second <b>one</b> &eacute;
