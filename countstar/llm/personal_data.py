@@ -4,7 +4,8 @@ Plain e-mail addresses, IP addresses, card and phone numbers are found by their
 Disguised ones are found by rewriting the text with small transducers (look-alike letters and
 digits, spelled digits, "at" and "dot") that remember for each written character which source
 characters it came from. The same patterns then run over the rewritten text, and what they find
-is mapped back. Plain findings always stay; disguised ones are added where they touch none.
+is mapped back. Plain findings always stay; disguised ones are added unless a plain one covers
+them, so an address of which only a part is plain is also reported whole.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ _SPELLED_PART = re.compile(rf"{_NUMBER_WORD}|plus|[0-9]")
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s+@\s+|\s*[-_]at[-_]\s*|@)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\s*[-_]dot[-_]\s*|\.)"
 _NAME = r"[a-z0-9_%+-]{1,64}"
-_ADDRESS = re.compile(rf"(?<![a-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME}){{0,4}}?{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{1,63}}){{1,5}}")
+#: What ends here isn't the name before a clear "at", as "john (dot) smith" is in "look at john (dot) smith@example.com".
+_NO_NAME = r"(?![a-z0-9._%+-]*(?:@|\s*[\[({<]\s*(?:at|@)\s*[\])}>]))"
+_ADDRESS = re.compile(rf"(?<![a-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME}){{0,4}}?{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{1,63}}){{1,5}}{_NO_NAME}")
 _DOTTED_NUMBER = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
 _JOINT = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
 #: Endings that make "name at host dot com" an address when no brackets mark the signs.
@@ -142,7 +145,7 @@ def _lowered(text: str) -> str:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that only shows after rewriting, as source spans that touch no plain one."""
+    """Personal data that only shows after rewriting, as source spans that no plain one covers."""
     work, changed = Rewritten(text), False
     for step in (_same_letters, _spelled_digits, lambda t: _joined(t, _ADDRESS), lambda t: _joined(t, _DOTTED_NUMBER)):
         if step is _same_letters and text.isascii():
@@ -160,7 +163,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         bare = _BARE_ENDING.search(text[start:end].lower()) if kind == "email" else None
         if bare and bare[1] not in ENDINGS:
             continue
-        if not any(s < end and start < e for s, e, _ in plain):
+        if not any(s <= start and end <= e for s, e, _ in plain):
             found.append((start, end, kind))
     return found
 

@@ -59,6 +59,18 @@ def test_disguised_data_is_mapped_to_the_source(text, hidden, kind):
     assert (text.index(hidden), text.index(hidden) + len(hidden), kind) in spans
 
 
+# made-up addresses, each with the part that is plain
+@pytest.mark.parametrize("text,whole,part", [
+    ("mail jоhn@example.com now", "jоhn@example.com", "hn@example.com"),
+    ("look at john (dot) smith@example.com now", "john (dot) smith@example.com", "smith@example.com"),
+    ("mail john@mail.example (dot) com now", "john@mail.example (dot) com", "john@mail.example"),
+])
+def test_partly_plain_data_is_reported_whole(text, whole, part):
+    plain, spans = personal_data.find_spans(text)
+    assert [text[a:b] for a, b, _ in plain] == [part]
+    assert sorted(text[a:b] for a, b, _ in spans) == sorted([whole, part])
+
+
 @pytest.mark.parametrize("text", ["meet me at the dot at one two three", "He looked at it. Dot by dot.", "Über Straße, été à Çà", ""])
 def test_clean_text_has_no_findings(text):
     assert personal_data.find_spans(text) == ([], [])
