@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_NOT_ASCII = re.compile(r"[^\x00-\x7f]")
 
 #: Spelled digits.
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
@@ -38,13 +40,15 @@ _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s+@\s+|\s*[-_]at[-_]\s*|
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\s*[-_]dot[-_]\s*|\.)"
 _NAME = r"[a-z0-9_%+-]{1,64}"
 #: What ends here isn't the name before a clear "at", as "john (dot) smith" is in "look at john (dot) smith@example.com".
-_NO_NAME = r"(?![a-z0-9._%+-]*(?:@|\s*[\[({<]\s*(?:at|@)\s*[\])}>]))"
+_NO_NAME = r"(?![a-z0-9._%+-]*+(?:@|\s*[\[({<]\s*(?:at|@)\s*[\])}>]))"
 _ADDRESS = re.compile(rf"(?<![a-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME}){{0,4}}?{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{1,63}}){{1,5}}{_NO_NAME}")
 _DOTTED_NUMBER = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
 _JOINT = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
 #: Endings that make "name at host dot com" an address when no brackets mark the signs.
 ENDINGS = frozenset("com org net edu gov mil int info biz io co ai app dev me tv eu uk us ca au de fr es it nl be ch se no fi dk pl pt br mx in jp cn kr ru".split())
 _BARE_ENDING = re.compile(r"\sdot\s+([a-z0-9-]+)\Z")
+#: "night-at-home.html" is a file, not an address.
+_FILE = re.compile(r"[^@]*[_-]at[_-][^@]*\.(?:html?|xhtml|php|aspx?|jspx?|css|js|json|xml|txt|pdf|docx?|jpe?g|png|gif|webp|svg|mp[34])")
 _DISGUISED_SIGN = re.compile(r"dot[\s\])}>_-]|[\[({<]\s*[.@]\s*[\])}>]|[\[({<]\s*at\s*[\])}>]|[_-]at[_-]|\s@\s")
 
 Span = tuple[int, int, str]
@@ -107,17 +111,20 @@ class Rewritten:
         self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
 
 
+@lru_cache(maxsize=1 << 16)
+def _same_letter(c: str) -> str | None:
+    """The plain characters that one outside ASCII looks like, none if it is unseen, or None."""
+    new = "" if c in _UNSEEN else LOOK_ALIKES.get(c) or unicodedata.normalize("NFKC", c)
+    if not new or c.isdigit() and not new.isascii():
+        new = new and str(unicodedata.digit(c, c))
+    return new if new != c and new.isascii() else None
+
+
 def _same_letters(text: str) -> list[tuple[int, int, str]]:
     """Edits that turn look-alike characters into plain ones and drop unseen ones."""
-    edits = []
-    for k, c in enumerate(text):
-        if c > "\x7f":
-            new = "" if c in _UNSEEN else LOOK_ALIKES.get(c) or unicodedata.normalize("NFKC", c)
-            if not new or c.isdigit() and not new.isascii():
-                new = new and str(unicodedata.digit(c, c))
-            if new != c and new.isascii():
-                edits.append((k, k + 1, new))
-    return edits
+    if text.isascii() or all(c < "\x80" or _same_letter(c) is None for c in set(text)):
+        return []
+    return [(m.start(), m.end(), new) for m in _NOT_ASCII.finditer(text) if (new := _same_letter(m[0])) is not None]
 
 
 def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
@@ -133,8 +140,8 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
 def _joined(text: str, pattern: re.Pattern) -> list[tuple[int, int, str]]:
     """Edits that write disguised "at" and "dot" as signs inside what ``pattern`` finds."""
     edits = []
-    for m in pattern.finditer(text):
-        if _DISGUISED_SIGN.search(m[0] + " "):
+    for m in pattern.finditer(text) if _DISGUISED_SIGN.search(text) else ():
+        if _DISGUISED_SIGN.search(m[0]):
             edits += [(*j.span(), "@" if j["at"] else ".") for j in _JOINT.finditer(text, *m.span())]
     return edits
 
@@ -146,20 +153,22 @@ def _lowered(text: str) -> str:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only shows after rewriting, as source spans that no plain one covers."""
-    work, changed = Rewritten(text), False
+    work, lower = None, ""
     for step in (_same_letters, _spelled_digits, lambda t: _joined(t, _ADDRESS), lambda t: _joined(t, _DOTTED_NUMBER)):
-        if step is _same_letters and text.isascii():
-            continue
-        if edits := step(work.text if step is _same_letters else _lowered(work.text)):
+        if edits := step(lower or text):
+            work = work or Rewritten(text)
             work.rewrite(edits)
-            changed = True
-    if not changed:
+            lower = ""
+        lower = lower or _lowered(work.text if work else text)
+    if not work:
         return []
     found = []
     for a, b, kind in plain_spans(work.text):
         start, end = work.starts[a], work.ends[b - 1]
         if end - start == b - a and text[start:end] == work.text[a:b]:
             continue
+        if kind == "email" and _FILE.fullmatch(text[start:end].lower()):
+            continue
         bare = _BARE_ENDING.search(text[start:end].lower()) if kind == "email" else None
         if bare and bare[1] not in ENDINGS:
             continue
@@ -168,15 +177,9 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     return found
 
 
-#: What a text must hold to be worth rewriting: other scripts, spelled digits in a row, signs.
-_WORTH = re.compile(rf"[^\x00-ɏḀ-ỿ‐-‧]|{_NUMBER_WORD}[\s,.-]{{1,3}}{_NUMBER_WORD}[\s,.-]|dot[\s\])}}>_-]|[\[({{<]\s*(?:[.@]|at)\s*[\])}}>]|­|\s@\s")
-
-
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans with the disguised ones, both in order."""
     plain = plain_spans(text)
-    if not _WORTH.search(_lowered(text)):
-        return plain, plain
     return plain, sorted(plain + disguised_spans(text, plain), key=_order)
 
 

@@ -71,7 +71,19 @@ def test_partly_plain_data_is_reported_whole(text, whole, part):
     assert sorted(text[a:b] for a, b, _ in spans) == sorted([whole, part])
 
 
-@pytest.mark.parametrize("text", ["meet me at the dot at one two three", "He looked at it. Dot by dot.", "Über Straße, été à Çà", ""])
+# made-up addresses and numbers
+@pytest.mark.parametrize("hidden", [
+    "john_at_example.com", "john-at-example.com", "john@example․com", "john\u00a0at\u00a0example\u00a0dot\u00a0com",
+    "plus four 4 two 0 seven 9 four 6 zero 9 five 8", "10 dot 0.0 dot 1",
+])
+def test_letters_elsewhere_do_not_change_what_is_found(hidden):
+    text = f"ask {hidden} now"
+    found = personal_data.find_spans(text)[1]
+    assert (4, 4 + len(hidden)) in [s[:2] for s in found]
+    assert personal_data.find_spans(text + " λ")[1] == found
+
+
+@pytest.mark.parametrize("text", ["meet me at the dot at one two three", "He looked at it. Dot by dot.", "see /a-night-at-home.html", "Über Straße, été à Çà", ""])
 def test_clean_text_has_no_findings(text):
     assert personal_data.find_spans(text) == ([], [])
 
