@@ -44,9 +44,23 @@ _NO_NAME = r"(?![a-z0-9._%+-]*+(?:@|\s*[\[({<]\s*(?:at|@)\s*[\])}>]))"
 _ADDRESS = re.compile(rf"(?<![a-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME}){{0,4}}?{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{1,63}}){{1,5}}{_NO_NAME}")
 _DOTTED_NUMBER = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
 _JOINT = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
-#: Endings that make "name at host dot com" an address when no brackets mark the signs.
-ENDINGS = frozenset("com org net edu gov mil int info biz io co ai app dev me tv eu uk us ca au de fr es it nl be ch se no fi dk pl pt br mx in jp cn kr ru".split())
-_BARE_ENDING = re.compile(r"\sdot\s+([a-z0-9-]+)\Z")
+#: Endings that make "name at host dot com" an address when no brackets mark the signs: those of countries and common others.
+ENDINGS = frozenset("""
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm
+    cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu
+    gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma
+    mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps
+    pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw
+    tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel travel app dev xyz online site website web
+    store shop tech blog cloud email club live life world today news media agency digital studio design art group team work company
+    solutions services systems network software top vip space host press wiki link global zone page berlin london paris nyc wien swiss
+""".split())
+#: Endings that are also words, which need a host that isn't one of these: "me at the dot at one" has no address.
+_WORD_ENDINGS = frozenset("am as at by do is my so to name post travel site store shop live life world today news art group team work company top space host press link zone page".split())
+_POINTERS = frozenset("a an another any each every her his its my one our some that the their these this your".split())
+_BARE_ENDING = re.compile(r"([a-z0-9-]+)\s+dot\s+([a-z0-9-]+)\Z")
+_BRACKETED_SIGN = re.compile(r"[\[({<]\s*(?:at|dot|[@.])\s*[\])}>]")
 #: "night-at-home.html" is a file, not an address.
 _FILE = re.compile(r"[^@]*[_-]at[_-][^@]*\.(?:html?|xhtml|php|aspx?|jspx?|css|js|json|xml|txt|pdf|docx?|jpe?g|png|gif|webp|svg|mp[34])")
 _DISGUISED_SIGN = re.compile(r"dot[\s\])}>_-]|[\[({<]\s*[.@]\s*[\])}>]|[\[({<]\s*at\s*[\])}>]|[_-]at[_-]|\s@\s")
@@ -151,6 +165,14 @@ def _lowered(text: str) -> str:
     return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
+def _is_address(source: str) -> bool:
+    """Whether what reads as an address after rewriting is one, not a file name or running words."""
+    bare = _BARE_ENDING.search(source)
+    if bare and not _BRACKETED_SIGN.search(source):
+        return bare[2] in ENDINGS and not (bare[2] in _WORD_ENDINGS and bare[1] in _POINTERS)
+    return not _FILE.fullmatch(source)
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only shows after rewriting, as source spans that no plain one covers."""
     work, lower = None, ""
@@ -167,10 +189,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         start, end = work.starts[a], work.ends[b - 1]
         if end - start == b - a and text[start:end] == work.text[a:b]:
             continue
-        if kind == "email" and _FILE.fullmatch(text[start:end].lower()):
-            continue
-        bare = _BARE_ENDING.search(text[start:end].lower()) if kind == "email" else None
-        if bare and bare[1] not in ENDINGS:
+        if kind == "email" and not _is_address(text[start:end].lower()):
             continue
         if not any(s <= start and end <= e for s, e, _ in plain):
             found.append((start, end, kind))

@@ -52,6 +52,10 @@ def test_plain_findings_equal_their_patterns(documents):
     ("ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", "ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", "email"),
     ("call plus four four two zero seven nine four six zero nine five eight ok", "plus four four two zero seven nine four six zero nine five eight", "phone"),
     ("host 10 dot 0 dot 0 dot 1 is up", "10 dot 0 dot 0 dot 1", "ip"),
+    ("ask jane at firma dot cz now", "jane at firma dot cz", "email"),
+    ("ask jane at firma dot co dot nz now", "jane at firma dot co dot nz", "email"),
+    ("ask jane at firma dot at now", "jane at firma dot at", "email"),
+    ("ask jane [at] firma dot photography now", "jane [at] firma dot photography", "email"),
 ])
 def test_disguised_data_is_mapped_to_the_source(text, hidden, kind):
     plain, spans = personal_data.find_spans(text)
