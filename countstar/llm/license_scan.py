@@ -81,9 +81,9 @@ class NoticeIndex:
             for place in fingerprints(grams) if filled else range(len(grams)):
                 lists[int(grams[place])].append((number, int(place)))
 
-    def candidates(self, words: np.ndarray) -> dict[int, list[int]]:
-        """Where templates may begin in a text, by template."""
-        shifts: dict[int, list[int]] = defaultdict(list)
+    def candidates(self, words: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """Places shared with templates, and where the template would begin, by template."""
+        shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
         grams = shingles(words, GRAM)
         hits = places(self.lists, grams)
         if len(hits):
@@ -95,8 +95,8 @@ class NoticeIndex:
         for lists, runs, hits in found:
             for place in hits:
                 for number, at in lists[int(runs[place])]:
-                    shifts[number].append(int(place) - at)
-        return shifts
+                    shared[number].append((int(place), int(place) - at))
+        return shared
 
 
 def places(lists: dict[int, list[tuple[int, int]]], grams: np.ndarray) -> np.ndarray:
@@ -104,11 +104,12 @@ def places(lists: dict[int, list[tuple[int, int]]], grams: np.ndarray) -> np.nda
     return np.flatnonzero(np.isin(grams, np.fromiter(lists, np.uint64, len(lists))))
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, shift: int, first: int, last: int) -> tuple[int, int, int]:
     """Most template words matched in order near a diagonal, and where the match begins and ends.
 
     ``shift`` is the text place of the template's first word; the alignment may leave it by
-    ``BAND`` words either way. Returns (matched, first word, word after the last).
+    ``BAND`` words either way, within the words from ``first`` to before ``last``. Returns
+    (matched, first word, word after the last).
     """
     low, width = shift - BAND, 2 * BAND + 1
     empty = (0, 0, 0)
@@ -118,30 +119,42 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
         for k in range(width):
             j = low + i + k
             best = max(row[k + 1] if k + 1 < width else empty, left)
-            if 0 <= j < len(words) and words[j] == word:
+            if first <= j < last and words[j] == word:
                 before = row[k]
-                # fewer words between the ends win among equals, so the begin is kept negative
-                best = max(best, (before[0] + 1, before[1] if before[0] else -j, -(j + 1)))
+                # among equals the latest begin wins, then the earliest end, which is kept negative
+                best = max(best, (before[0] + 1, before[1] if before[0] else j, -(j + 1)))
             new.append(best)
             left = best
         row = new
     matched, start, end = max(row)
-    return matched, -start, -end
+    return matched, start, -end
+
+
+def copies(template: np.ndarray, words: np.ndarray, shift: int, first: int, last: int, least: float) -> list[tuple[int, int, int]]:
+    """Alignments near a diagonal that match enough of the template, apart and in order."""
+    found: list[tuple[int, int, int]] = []
+    while last - first >= least * len(template):
+        matched, start, end = align(template, words, shift, first, last)
+        if not matched or matched < least * len(template):
+            break
+        found.insert(0, (matched, start, end))
+        last = start
+    return found
 
 
 def notices_in(index: NoticeIndex, words: np.ndarray, least: float) -> list[tuple[int, float, int, int]]:
     """Notices in a text: (template, coverage, first word, word after the last)."""
     found = []
-    for number, shifts in index.candidates(words).items():
-        last = None
-        for shift in sorted(set(shifts)):
-            if last is not None and shift - last <= BAND:
+    for number, shared in index.candidates(words).items():
+        template = index.words[number]
+        done, tried = 0, set()
+        for place, shift in sorted(shared):
+            if place < done or shift in tried:
                 continue
-            last = shift
-            template = index.words[number]
-            matched, start, end = align(template, words, shift)
-            if matched >= least * len(template) and (number, matched / len(template), start, end) not in found[-1:]:
+            tried.add(shift)
+            for matched, start, end in copies(template, words, shift, done, len(words), least):
                 found.append((number, matched / len(template), start, end))
+                done, tried = end, set()
     return found
 
 

@@ -114,6 +114,16 @@ def test_notices_are_found_changed_and_in_place(spark, odd_docs):
     assert license_scan.scan_licenses(docs, notices={}).count() == 0
 
 
+def test_repeated_notices_are_all_found(spark):
+    # made-up texts: copies right after each other, the first one changed in the last
+    one, two = license_scan.NOTICES["CC-BY-NC-4.0"], license_scan.NOTICES["All-rights-reserved"]
+    texts = [f"{one} {one} {one}", f"{two} {two} and {two}", f"{one.replace('4.0', '3.0')} {one}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).collect()
+    cut = [texts[r["doc_id"]][r["start"] : r["end"]] for r in found]
+    assert cut == [one] * 3 + [two] * 3 + [one.replace(" 4.0.", ""), one]
+
+
 def test_short_notices_are_found_among_any_words(spark):
     # made-up texts: many neighbours, so that some hash lower than the notice
     texts = [f"w{n} x{n} All rights reserved. y{n} z{n}" for n in range(50)] + ["All rights reserved."]
