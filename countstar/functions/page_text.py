@@ -32,8 +32,9 @@ class _ElementText(HTMLParser):
 
     Tag and attribute names are matched without regard to case (the parser lowers them); the
     attribute value must match exactly. Comments are skipped and script and style bodies are
-    opaque to the parser, so markup inside them never matches. The element ends at its
-    matching end tag, counting nested elements of the same tag, or at the end of the page.
+    opaque to the parser, so markup inside them never matches, and their content is no text of
+    the element. The element ends at its matching end tag, counting nested elements of the same
+    tag, or at the end of the page.
     """
 
     def __init__(self, tag: str, attr: str, value: str):
@@ -64,7 +65,7 @@ class _ElementText(HTMLParser):
                 raise _Found
 
     def handle_data(self, data):
-        if self.parts is not None:
+        if self.parts is not None and self.cdata_elem not in ("script", "style"):
             self.parts.append(data)
 
 

@@ -9,6 +9,9 @@ report files, stream checkpoints) copy what they change into a fresh run folder
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from countstar import schemas
 from countstar.functions.dates import month_label_of_text
 from countstar.functions.dates import month_label_slice as month_label_slice_of
 from countstar.functions.text import tsv_line as render_line
-from countstar.operators import ingest, landing, quality, reports, series
+from countstar.operators import adjustment, ingest, landing, listings, quality, reports, series
 from countstar.operators.star import STAR_SQL, star_rows
 from countstar.plans import pipelines
 from countstar.session import materialize, new_run_dir
@@ -478,6 +481,34 @@ def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.weekday_profile(_first_star(spark, tables_dir))
 
 
+def weekday_adjusted_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean counts with every weekday weighted equally."""
+    return adjustment.weekday_adjusted_average(_star(spark, tables_dir))
+
+
+def seasonal_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean counts without their usual yearly pattern."""
+    return adjustment.seasonal_adjustment(_star(spark, tables_dir))
+
+
+def level_break(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each area and band's level shifted most."""
+    return adjustment.level_break(_star(spark, tables_dir))
+
+
+#: The rent rule that the policy report looks at: its first month and the areas it covers.
+POLICY_START = dt.date(2024, 7, 1)
+POLICY_AREAS = (2, 3, 4)
+#: The whole county, which overlaps every other area.
+COUNTY_ID = 1
+
+
+def policy_effect(spark: SparkSession, tables_dir: str, start: dt.date = POLICY_START,
+                  covered: Sequence[int] = POLICY_AREAS) -> DataFrame:
+    """How a rule from ``start`` on changed the counts of the covered areas against the others."""
+    return adjustment.policy_effect(_star(spark, tables_dir), _store(spark, tables_dir).bands, start, covered, [COUNTY_ID])
+
+
 def year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly means against the same month a year earlier."""
     return series.year_change(_star(spark, tables_dir))
@@ -541,6 +572,18 @@ def band_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.band_imputation(s.counts, s.dates, s.areas, s.bands, _catalog(spark, tables_dir))
 
 
+# -- single listings ---------------------------------------------------------------------------------------
+
+def asking_rents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical asking rents per month, area and number of bedrooms."""
+    return listings.asking_rents(_captures(spark, tables_dir), _store(spark, tables_dir).areas)
+
+
+def price_filter_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that list homes above their band's price ceiling."""
+    return listings.price_filter_check(_captures(spark, tables_dir), _store(spark, tables_dir).bands)
+
+
 # -- landing ----------------------------------------------------------------------------------------------
 
 def retry_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:

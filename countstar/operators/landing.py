@@ -85,7 +85,8 @@ FROM a WHERE ahead_run_date > run_date
 
 def landing_delay(captures: DataFrame) -> DataFrame:
     """Per run day: captures, lower-median, 95th-percentile and largest fetch-to-landing delay
-    (whole seconds), and the share of captures landing more than a day after their fetch.
+    (whole seconds), and the share of captures landing more than a day after their fetch,
+    fractions of a second included.
 
     The percentiles are exact order statistics (the values at ranks ceil(n/2) and
     ceil(0.95 n)). Delays get global positions in (run day, delay) order from the distributed
@@ -93,12 +94,13 @@ def landing_delay(captures: DataFrame) -> DataFrame:
     per-day start positions form a table the calendar bounds.
     """
     caps = distinct_captures(captures).select(
-        parse_day("run_date").alias("run_date"), seconds_between("fetched_at", "received_at").alias("delay"))
+        parse_day("run_date").alias("run_date"), seconds_between("fetched_at", "received_at").alias("delay"),
+        (F.unix_micros("received_at") - F.unix_micros("fetched_at") > 86_400_000_000).alias("late"))
     ranked = with_position(caps, ["run_date", "delay"])
     days = ranked.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("captures"), F.min("position").alias("start"),
         F.max("delay").alias("max_delay_s"),
-        F.avg(F.when(F.col("delay") > 86400, 1.0).otherwise(0.0)).alias("late_share"),
+        F.avg(F.when(F.col("late"), 1.0).otherwise(0.0)).alias("late_share"),
     )
     rank = F.col("position") - F.col("start") + 1
     k50 = F.ceil(F.col("captures") * F.lit(0.5))
@@ -116,15 +118,16 @@ def landing_delay(captures: DataFrame) -> DataFrame:
 LANDING_DELAY_SQL = """
 WITH c AS (
   SELECT DISTINCT capture_id, CAST(run_date AS DATE) AS run_date,
-         CAST(trunc((epoch_us(received_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS delay
+         CAST(trunc((epoch_us(received_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS delay,
+         epoch_us(received_at) - epoch_us(fetched_at) > 86400000000 AS late
   FROM page_captures
 ), r AS (
-  SELECT run_date, delay, row_number() OVER (PARTITION BY run_date ORDER BY delay) AS k,
+  SELECT run_date, delay, late, row_number() OVER (PARTITION BY run_date ORDER BY delay) AS k,
          count(*) OVER (PARTITION BY run_date) AS n FROM c
 )
 SELECT run_date, max(n) AS captures,
        max(delay) FILTER (WHERE k = CAST(ceil(n * 0.5) AS BIGINT)) AS median_delay_s,
        max(delay) FILTER (WHERE k = CAST(ceil(n * 0.95) AS BIGINT)) AS p95_delay_s,
-       max(delay) AS max_delay_s, avg(CASE WHEN delay > 86400 THEN 1.0 ELSE 0.0 END) AS late_share
+       max(delay) AS max_delay_s, avg(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share
 FROM r GROUP BY run_date
 """

@@ -38,9 +38,12 @@ def write_ordered_lines(rows: DataFrame, header: Sequence[str], order: Sequence[
     ordered.write.mode("overwrite").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written text report with their 0-based position in file order."""
-    files = spark.read.text(path).select(
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """Lines of a written text report with their 0-based position in file order.
+
+    Lines end at any line break, or only at ``separator`` when one is given.
+    """
+    files = spark.read.text(path, lineSep=separator).select(
         "value", F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_block_start").alias("block"),
     )
     numbered = files.withColumn("_row", F.monotonically_increasing_id())
