@@ -13,7 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countstar.llm import bpe, exact_dedup, graded_quality, license_scan, ngram_join, page_articles, personal_data, quality_rules, source_mix, token_counts
+from countstar.llm import (
+    bpe, exact_dedup, graded_quality, license_scan, ngram_join, page_articles, periodic_runs, personal_data, quality_rules,
+    ranked_search, secret_scan, source_mix, token_counts,
+)
 
 TOKEN_LIMIT = 2048
 
@@ -92,3 +95,27 @@ def page_articles_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the row of equal text that stays."""
     return exact_dedup.match_copies(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document, the one that repeats most, and a digest of the text without them."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs).withColumn("most", periodic_runs.most_repeated("runs"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials per document by kind, and how many of them are live or copied examples."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS]
+    live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("secrets", secret_scan.PLAIN_KINDS), 256).alias("base_sha256"),
+                        secret_scan.listed("secrets").alias("spans"), live.alias("n_live"), (F.size("secrets") - live).alias("n_examples"))
