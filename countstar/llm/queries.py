@@ -115,7 +115,7 @@ def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials per document by kind, and how many of them are live or copied examples."""
     found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS]
+    counts = [F.size(secret_scan.of_kinds("secrets", kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS]
     live = F.size(F.filter("secrets", lambda s: s["live"])).cast("long")
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed("secrets", secret_scan.PLAIN_KINDS), 256).alias("base_sha256"),
                         secret_scan.listed("secrets").alias("spans"), live.alias("n_live"), (F.size("secrets") - live).alias("n_examples"))

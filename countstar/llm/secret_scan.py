@@ -121,7 +121,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "lang
     return with_secrets.union(found.where("size(spans) = 0").select("doc_id", F.array().cast(with_secrets.schema["secrets"].dataType)))
 
 
+def of_kinds(secrets: str, *kinds: str) -> Column:
+    """The findings of some kinds."""
+    return F.filter(secrets, lambda s: s["kind"].isin(*kinds))
+
+
 def listed(secrets: str, kinds=tuple(KINDS)) -> Column:
     """Findings of some kinds as text: kind:start:end, joined by commas."""
-    chosen = F.filter(secrets, lambda s: s["kind"].isin(*kinds))
-    return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(F.transform(of_kinds(secrets, *kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
