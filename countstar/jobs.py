@@ -3,7 +3,7 @@
 ``tables_dir`` holds the store and batch as exported Parquet files
 (``listing_counts.parquet``, ``obs_dates.parquet``, ``areas.parquet``, ``price_bands.parquet``,
 ``target_catalog.parquet``, ``page_captures.parquet``). Jobs that write (ingest, snapshots,
-report files, stream checkpoints) copy what they change into a fresh run folder under
+report files, stream checkpoints) work on a branch of the store in a fresh run folder under
 ``spark.checkpoint.dir`` and never write into ``tables_dir``.
 """
 
@@ -198,11 +198,11 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.reject_summary(classified)
 
 
-# -- store-changing runs (on a copy of the tables, in a fresh run folder) ----------------------------------
+# -- store-changing runs (on a branch of the tables, in a fresh run folder) ----------------------------------
 
 def _working_store(spark: SparkSession, tables_dir: str, job: str) -> tuple[Store, str]:
     run_dir = new_run_dir(spark, job)
-    return _store(spark, tables_dir).copy_to(f"{run_dir}/store"), run_dir
+    return _store(spark, tables_dir).branch(f"{run_dir}/store"), run_dir
 
 
 def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ SNAPSHOT_DAY = "2026-11-01"
 
 
 def store_snapshot(spark: SparkSession, tables_dir: str, day: str = SNAPSHOT_DAY) -> DataFrame:
-    """Copy every store table under ``day``; rows copied per table."""
+    """Keep the state of every store table under ``day``; rows kept per table."""
     store, _ = _working_store(spark, tables_dir, "store_snapshot")
     return changes.take_snapshot(store, day)
 
@@ -354,10 +354,8 @@ def fact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the count table deduplicated as a new store version; its rows."""
     source = _store(spark, tables_dir)
     run_dir = new_run_dir(spark, "fact_dedup")
-    target = Store.at(spark, f"{run_dir}/store")
-    for name in ("obs_dates", "areas", "price_bands"):
-        source.read(name).write.mode("errorifexists").parquet(target.paths[name])
-    quality.fact_dedup(source.counts).write.mode("errorifexists").parquet(target.paths["listing_counts"])
+    tables = {name: source.read(name) for name in ("obs_dates", "areas", "price_bands")}
+    target = store_io.create_store(spark, f"{run_dir}/store", tables | {"listing_counts": quality.fact_dedup(source.counts)})
     return target.counts
 
 

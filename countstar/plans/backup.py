@@ -18,7 +18,7 @@ from countstar.operators.ordering import with_position
 from countstar.session import materialize
 from countstar.sources import changes
 from countstar.sources.report_files import read_lines
-from countstar.sources.store import Store, StoreExistsError, path_exists, seed_store
+from countstar.sources.store import Store, StoreExistsError, seed_store
 
 
 @dataclass
@@ -66,7 +66,7 @@ def import_backup(spark: SparkSession, path: str, root: str) -> DataFrame:
     Exporting the new store gives back every readable line that has a count, though areas may
     stand in another order within a month. Returns the stored counts with date and labels.
     """
-    if any(path_exists(spark, table) for table in Store.at(spark, root).paths.values()):
+    if Store.at(spark, root).exists():
         raise StoreExistsError(f"a store already exists at {root}")
     backup = read_backup(spark, path)
     named = backup.lines.groupBy("region").agg(F.min("position").alias("first"))

@@ -2,7 +2,7 @@
 
 Ingest order matters for safety, not just speed:
 
-1. snapshot every store table under the run day, before anything changes;
+1. keep the state of every store table under the run day, before anything changes;
 2. register the batch's new run days (ids never change once given);
 3. read the pages still to load in one pass: the results text of each, and the page itself
    for the capture to archive per run day and file name (one written table);
@@ -62,7 +62,7 @@ def ingest_batch(store: Store, captures: DataFrame, run_dir: str, snapshot_day:
     changes.register_days(store, captures.select("run_date"))
 
     archive_root = archive_root or f"{store.root}/_archive"
-    dates, areas, bands, counts = store.dates, store.areas, store.bands, store.counts
+    dates, areas, bands, counts = store.dates, store.areas, store.bands, store.counts_near(captures)
     screened = ingest.screen(captures, dates, areas, bands, counts)
     pages = ingest.read_pages(captures, screened)
     archive_io.write_archive(
@@ -87,7 +87,7 @@ def validate_batch(store: Store, captures: DataFrame, run_dir: str) -> DataFrame
 
     The rejects are written to the run folder as a separate output; nothing else is written.
     """
-    classified = ingest.classify(captures, store.dates, store.areas, store.bands, store.counts)
+    classified = ingest.classify(captures, store.dates, store.areas, store.bands, store.counts_near(captures))
     path = f"{run_dir}/validate/outcomes"
     classified.write.mode("errorifexists").parquet(path)
     outcomes = store.spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from countstar import schemas
 from countstar.functions.dates import day_text
-from countstar.sources.store import Store, StoreMissingError, path_exists, read_table
+from countstar.sources.store import FILE_LIST, Store, StoreMissingError, borrowing_store, path_exists, read_files, read_table
 
 
 def new_days(dates: DataFrame, run_days: DataFrame) -> DataFrame:
@@ -73,42 +73,42 @@ def snapshot_root(store: Store) -> str:
 
 
 def take_snapshot(store: Store, day: str) -> DataFrame:
-    """Copy every store table under ``snapshot_date=day``; a same-day repeat replaces that copy.
+    """Keep the state of every store table under ``snapshot_date=day``; a same-day repeat replaces it.
 
-    Copies of other days are left as they are. Each copy is written to its day's folder directly,
-    so an empty table leaves a readable copy too. Returns one row per table with the number of
-    rows copied.
+    Files of a store never change, so a snapshot is the list of the files that hold the table's rows
+    at that moment, and costs as much for a large store as its file list does. Snapshots of other
+    days are left as they are. Returns one row per table with the number of rows kept.
     """
-    spark = store.spark
-    root = snapshot_root(store)
-    rows = []
+    spark, root = store.spark, snapshot_root(store)
+    kept = []
     for name in schemas.STORE_TABLES:
-        store.read(name).write.mode("overwrite").parquet(f"{root}/{name}/snapshot_date={day}")
-        copied = read_snapshot_table(spark, root, name, day).count()
-        rows.append((name, day, copied))
-    return spark.createDataFrame(rows, "table_name string, snapshot_date string, row_count long").select(
+        path = f"{root}/{name}/snapshot_date={day}"
+        store.files(name).write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(FILE_LIST).parquet(path).agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
+        kept.append((name, day, rows))
+    return spark.createDataFrame(kept, "table_name string, snapshot_date string, row_count long").select(
         "table_name", F.col("snapshot_date").cast("date"), "row_count"
     )
 
 
-def read_snapshot_table(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
-    schema = schemas.STORE_TABLES[name]
+def snapshot_files(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
+    """The file list that the snapshot of ``day`` kept of one table."""
     path = f"{root}/{name}/snapshot_date={day}"
     if not path_exists(spark, path):
         raise StoreMissingError(f"no snapshot of {name} on {day}")
-    return read_table(spark, path, schema, name)
+    return read_table(spark, path, FILE_LIST, name)
+
+
+def read_snapshot_table(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
+    """One table as it was on snapshot ``day``."""
+    return read_files(spark, snapshot_files(spark, root, name, day), schemas.STORE_TABLES[name])
 
 
 def restore_snapshot(store: Store, day: str, target_root: str) -> Store:
-    """Write the store as it was on snapshot ``day`` as a new store at ``target_root``.
+    """The store as it was on snapshot ``day``, as a new store at ``target_root``.
 
-    All four tables are restored together; a missing copy of any of them fails before
-    anything is written.
+    All four tables are restored together; a missing list of any of them fails before anything is
+    written. No rows are copied: the new store borrows the snapshot's files.
     """
-    spark = store.spark
     root = snapshot_root(store)
-    tables = {name: read_snapshot_table(spark, root, name, day) for name in schemas.STORE_TABLES}
-    target = Store.at(spark, target_root)
-    for name, rows in tables.items():
-        rows.write.mode("errorifexists").parquet(target.paths[name])
-    return target
+    return borrowing_store(store.spark, target_root, {name: snapshot_files(store.spark, root, name, day) for name in schemas.STORE_TABLES})

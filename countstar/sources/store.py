@@ -7,18 +7,32 @@ declared schema, and a missing table is an error rather than an empty result.
 
 The store is append-only. Writes add new part files and never rewrite existing ones, so a
 reader that started before a write keeps a consistent view, and a failed write leaves the
-earlier rows intact. Jobs that must rewrite (deduplication, restores) write a new store.
+earlier rows intact. Jobs that must rewrite (deduplication) write a new store.
+
+Because files never change, a list of them is as good as a copy. A store can borrow the files of
+another: ``<root>/_borrowed/<table>`` lists them, and only what is appended lies in ``<root>``.
+Snapshots, restores and working stores are such lists, so their cost is that of the file list
+and not of the rows. Files must stay as long as a list names them.
+
+Counts are kept in one folder a month, so a job that asks about a few days reads only their months.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countstar import schemas
+from countstar.functions.dates import month_start, parse_day
+
+#: The folder of a month's counts.
+MONTH = T.StructField("month", T.DateType())
 
 
 class StoreMissingError(FileNotFoundError):
@@ -39,15 +53,19 @@ def read_table(spark: SparkSession, path: str, schema, name: str | None = None)
         raise
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be opened at ``path``."""
+def path_exists(spark: SparkSession, path: str, schema=None) -> bool:
+    """True when a Parquet table can be opened at ``path``; with a ``schema``, also one without files."""
     try:
-        spark.read.parquet(path).schema
+        (spark.read.schema(schema) if schema else spark.read).parquet(path).schema
         return True
     except AnalysisException:
         return False
 
 
+#: A list of files that make up a table; ``month`` is null for files that hold any month.
+FILE_LIST = "path string, month date, row_count long"
+
+
 @dataclass
 class Store:
     """Paths of the four store tables; see the module docstring for the layouts."""
@@ -55,7 +73,6 @@ class Store:
     spark: SparkSession
     paths: dict[str, str]
     root: str | None = None
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Store":
@@ -68,12 +85,43 @@ class Store:
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in schemas.STORE_TABLES}, None)
 
     # -- reading -----------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.paths[name], schemas.STORE_TABLES[name], name)
+    def _own(self, name: str) -> DataFrame:
+        """The rows in the store's own folder, with the month that counts are kept under."""
+        schema = schemas.STORE_TABLES[name]
+        return read_table(self.spark, self.paths[name], schema if name != "listing_counts" else T.StructType([*schema, MONTH]), name)
+
+    def borrowed(self, name: str) -> DataFrame | None:
+        """The list of files that the table takes from other stores."""
+        path = f"{self.root}/_borrowed/{name}"
+        if self.root is None or not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(FILE_LIST).parquet(path)
+
+    def read(self, name: str, months: Sequence[dt.date] | None = None) -> DataFrame:
+        """A table's rows. With ``months``, files of other months are not read."""
+        schema = schemas.STORE_TABLES[name]
+        rows, files = self._own(name), self.borrowed(name)
+        if months is not None:
+            wanted = F.col("month").isin(list(months)) | F.col("month").isNull()
+            rows, files = rows.where(wanted), files and files.where(wanted)
+        rows = rows.select(schema.names)
+        return rows if files is None else rows.union(read_files(self.spark, files, schema))
+
+    def files(self, name: str) -> DataFrame:
+        """The list of all files that hold the table's rows now."""
+        month = "month" if name == "listing_counts" else F.lit(None).cast("date").alias("month")
+        own = self._own(name).select(F.col("_metadata.file_path").alias("path"), month)
+        own = own.groupBy("path", "month").agg(F.count(F.lit(1)).alias("row_count"))
+        borrowed = self.borrowed(name)
+        return own if borrowed is None else own.union(borrowed)
+
+    def exists(self) -> bool:
+        """True when any of the four tables is present."""
+        return any(path_exists(self.spark, p, schemas.STORE_TABLES[n]) for n, p in self.paths.items())
 
     def require(self) -> None:
         """Fail with a clear error unless all four tables are present."""
-        missing = [n for n, p in self.paths.items() if not path_exists(self.spark, p)]
+        missing = [n for n, p in self.paths.items() if not path_exists(self.spark, p, schemas.STORE_TABLES[n])]
         if missing:
             raise StoreMissingError(f"store tables missing: {', '.join(missing)}")
 
@@ -81,6 +129,11 @@ class Store:
     def counts(self) -> DataFrame:
         return self.read("listing_counts")
 
+    def counts_near(self, days: DataFrame) -> DataFrame:
+        """The counts of the months in which the days (``run_date`` texts) lie, and maybe others."""
+        months = days.select(month_start(parse_day("run_date")).alias("month")).distinct()  # the calendar bounds them
+        return self.read("listing_counts", [row.month for row in months.collect()])
+
     @property
     def dates(self) -> DataFrame:
         return self.read("obs_dates")
@@ -94,52 +147,59 @@ class Store:
         return self.read("price_bands")
 
     # -- writing -----------------------------------------------------------------------------
-    def _writable(self) -> str:
-        if self.root is None:
-            raise PermissionError("this store is an export folder; copy it with copy_to() first")
-        return self.root
-
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to one table, in the table's column order and types."""
-        self._writable()
-        schema = schemas.STORE_TABLES[name]
-        rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
-            self.paths[name]
-        )
+        """Append rows to one table, in the table's column order and types; counts under their month."""
+        if self.root is None:
+            raise PermissionError("this store is an export folder; make a store of its own with branch() first")
+        rows = rows.select([F.col(f.name).cast(f.dataType) for f in schemas.STORE_TABLES[name]])
+        if name != "listing_counts":
+            rows.write.mode("append").parquet(self.paths[name])
+            return
+        months = self.dates.groupBy("date_id").agg(F.min(month_start(parse_day("obs_date"))).alias("month"))
+        placed = rows.join(months, "date_id", "left").select(*rows.columns, "month")
+        placed.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(self.paths[name])
 
     def copy_to(self, root: str) -> "Store":
-        """Write a copy of all four tables as a new writable store at ``root``."""
-        target = Store.at(self.spark, root)
-        if any(path_exists(self.spark, p) for p in target.paths.values()):
-            raise StoreExistsError(f"a store already exists at {root}")
-        for name in schemas.STORE_TABLES:
-            self.read(name).write.mode("errorifexists").parquet(target.paths[name])
-        return target
+        """Write a copy of all four tables, which needs none of this store's files, at ``root``."""
+        return create_store(self.spark, root, {name: self.read(name) for name in schemas.STORE_TABLES})
 
+    def branch(self, root: str) -> "Store":
+        """A new store at ``root`` that begins with this one's rows, without copying them."""
+        return borrowing_store(self.spark, root, {name: self.files(name) for name in schemas.STORE_TABLES})
 
-def seed_store(spark: SparkSession, root: str, areas: DataFrame, bands: DataFrame) -> Store:
-    """Create an empty store from area and band lists, refusing to overwrite one.
 
-    Areas and bands are written unchanged; the day and count tables start empty, with their
-    declared schemas, so the first ingest can append to them.
-    """
+def read_files(spark: SparkSession, files: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows of the listed files. Their names come to the driver, as they do for any table."""
+    paths = [row.path for row in files.select("path").collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> Store:
+    """Write the tables as a new store, the missing ones empty; an existing store is never touched."""
     store = Store.at(spark, root)
-    if any(path_exists(spark, p) for p in store.paths.values()):
+    if store.exists():
         raise StoreExistsError(f"a store already exists at {root}")
-    tables = {
-        "areas": areas,
-        "price_bands": bands,
-        "obs_dates": spark.createDataFrame([], schemas.OBS_DATES),
-        "listing_counts": spark.createDataFrame([], schemas.LISTING_COUNTS),
-    }
-    for name, rows in tables.items():
-        schema = schemas.STORE_TABLES[name]
-        rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(
-            store.paths[name]
-        )
+    for name in ("obs_dates", "areas", "price_bands", "listing_counts"):  # days first, as counts look up their months
+        store.append(name, tables[name] if name in tables else spark.createDataFrame([], schemas.STORE_TABLES[name]))
+    return store
+
+
+def borrowing_store(spark: SparkSession, root: str, lists: dict[str, DataFrame]) -> Store:
+    """A new store whose rows lie in the listed files of others."""
+    store = create_store(spark, root, {})
+    for name, files in lists.items():
+        files.write.parquet(f"{store.root}/_borrowed/{name}")
     return store
 
 
+def seed_store(spark: SparkSession, root: str, areas: DataFrame, bands: DataFrame) -> Store:
+    """Create an empty store from area and band lists, refusing to overwrite one.
+
+    Areas and bands are written unchanged; the day and count tables start empty.
+    """
+    return create_store(spark, root, {"areas": areas, "price_bands": bands})
+
+
 def seed_summary(store: Store) -> DataFrame:
     """Rows held and repeated labels per store table, as a check after seeding."""
     parts = []

@@ -239,3 +239,43 @@ def test_refresh_computes_only_months_with_new_rows(spark, medium):
     assert after.count() >= len(whole)
     assert after.where((F.date_format("month", "yyyy-MM") != month) & (~F.col("Any").eqNullSafe(-1))).count() == 0
     assert after.where((F.date_format("month", "yyyy-MM") == month) & F.col("Any").eqNullSafe(-1)).count() == 0
+
+
+def test_snapshots_and_branches_list_files_instead_of_copying(spark, medium):
+    source = Store.from_tables_dir(spark, medium)
+    run_dir = new_run_dir(spark, "test-branch")
+    store = source.branch(f"{run_dir}/store")
+    assert all(rows_of(store.read(name)) == rows_of(source.read(name)) for name in schemas.STORE_TABLES)
+    assert spark.read.schema(schemas.LISTING_COUNTS).parquet(store.paths["listing_counts"]).count() == 0
+
+    days = store.dates.orderBy("obs_date").collect()
+    top = store.counts.agg(F.max("count_id")).first()[0]
+    first, last = ([(top + k, day["date_id"], 1, 1, k)] for k, day in ((1, days[0]), (2, days[-1])))
+    changes.take_snapshot(store, "2026-11-01")
+    store.append("listing_counts", spark.createDataFrame(first, schemas.LISTING_COUNTS))
+    kept = {r.table_name: r.row_count for r in changes.take_snapshot(store, "2026-11-02").collect()}
+    assert kept["listing_counts"] == source.counts.count() + 1 and kept["areas"] == source.areas.count()
+    store.append("listing_counts", spark.createDataFrame(last, schemas.LISTING_COUNTS))
+
+    before, after = (changes.restore_snapshot(store, day, f"{run_dir}/{day}") for day in ("2026-11-01", "2026-11-02"))
+    assert rows_of(before.counts) == rows_of(source.counts)
+    assert rows_of(after.counts.subtract(before.counts)) == first
+    again = after.branch(f"{run_dir}/again")  # a list of lists
+    again.append("listing_counts", spark.createDataFrame(last, schemas.LISTING_COUNTS))
+    assert rows_of(again.counts) == rows_of(store.counts)
+    assert after.counts.count() == source.counts.count() + 1
+
+
+def test_key_checks_read_only_the_months_asked_for(spark, medium, capsys):
+    source = Store.from_tables_dir(spark, medium)
+    store = source.copy_to(f"{new_run_dir(spark, 'test-months')}/store")
+    assert rows_of(store.counts) == rows_of(source.counts)
+    asked = spark.createDataFrame([("2026-09-03",), ("2026-09-17",), ("2026-10-01",)], "run_date string")
+    near = store.counts_near(asked)
+    near.explain("formatted")
+    assert "PartitionFilters: [(month" in capsys.readouterr().out
+    days = store.dates.select("date_id", F.substring("obs_date", 1, 7).alias("m"))
+    months = {r.m for r in near.join(days, "date_id").select("m").distinct().collect()}
+    assert months == {"2026-09", "2026-10"}
+    known = near.join(days, "date_id").count()
+    assert known == source.counts.join(days.where("m in ('2026-09', '2026-10')"), "date_id").count()
