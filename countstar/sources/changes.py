@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from countstar import schemas
 from countstar.functions.dates import day_text
-from countstar.sources.store import FILE_LIST, Store, StoreMissingError, borrowing_store, path_exists, read_files, read_table
+from countstar.sources.store import FILE_LIST, Store, StoreMissingError, borrowing_store, path_exists, read_files
 
 
 def new_days(dates: DataFrame, run_days: DataFrame) -> DataFrame:
@@ -79,36 +79,30 @@ def take_snapshot(store: Store, day: str) -> DataFrame:
     at that moment, and costs as much for a large store as its file list does. Snapshots of other
     days are left as they are. Returns one row per table with the number of rows kept.
     """
-    spark, root = store.spark, snapshot_root(store)
-    kept = []
-    for name in schemas.STORE_TABLES:
-        path = f"{root}/{name}/snapshot_date={day}"
-        store.files(name).write.mode("overwrite").parquet(path)
-        rows = spark.read.schema(FILE_LIST).parquet(path).agg(F.coalesce(F.sum("row_count"), F.lit(0))).first()[0]
-        kept.append((name, day, rows))
-    return spark.createDataFrame(kept, "table_name string, snapshot_date string, row_count long").select(
-        "table_name", F.col("snapshot_date").cast("date"), "row_count"
-    )
+    path = f"{snapshot_root(store)}/snapshot_date={day}"
+    store.files().coalesce(1).write.mode("overwrite").parquet(path)
+    kept = store.spark.read.schema(FILE_LIST).parquet(path).groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+    tables = store.spark.createDataFrame([(name,) for name in schemas.STORE_TABLES], "table_name string")
+    return tables.join(kept, "table_name", "left").select(
+        "table_name", F.to_date(F.lit(day)).alias("snapshot_date"), F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
-def snapshot_files(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
-    """The file list that the snapshot of ``day`` kept of one table."""
-    path = f"{root}/{name}/snapshot_date={day}"
+def snapshot_files(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The file list that the snapshot of ``day`` kept."""
+    path = f"{root}/snapshot_date={day}"
     if not path_exists(spark, path):
-        raise StoreMissingError(f"no snapshot of {name} on {day}")
-    return read_table(spark, path, FILE_LIST, name)
+        raise StoreMissingError(f"no snapshot on {day}")
+    return spark.read.schema(FILE_LIST).parquet(path)
 
 
 def read_snapshot_table(spark: SparkSession, root: str, name: str, day: str) -> DataFrame:
     """One table as it was on snapshot ``day``."""
-    return read_files(spark, snapshot_files(spark, root, name, day), schemas.STORE_TABLES[name])
+    return read_files(spark, snapshot_files(spark, root, day).where(F.col("table_name") == name).collect(), schemas.STORE_TABLES[name])
 
 
 def restore_snapshot(store: Store, day: str, target_root: str) -> Store:
     """The store as it was on snapshot ``day``, as a new store at ``target_root``.
 
-    All four tables are restored together; a missing list of any of them fails before anything is
-    written. No rows are copied: the new store borrows the snapshot's files.
+    All four tables are restored together. No rows are copied: the new store borrows the files.
     """
-    root = snapshot_root(store)
-    return borrowing_store(store.spark, target_root, {name: snapshot_files(store.spark, root, name, day) for name in schemas.STORE_TABLES})
+    return borrowing_store(target_root, snapshot_files(store.spark, snapshot_root(store), day))

@@ -10,7 +10,7 @@ reader that started before a write keeps a consistent view, and a failed write l
 earlier rows intact. Jobs that must rewrite (deduplication) write a new store.
 
 Because files never change, a list of them is as good as a copy. A store can borrow the files of
-another: ``<root>/_borrowed/<table>`` lists them, and only what is appended lies in ``<root>``.
+another: ``<root>/_borrowed`` lists them, and only what is appended lies in the table folders.
 Snapshots, restores and working stores are such lists, so their cost is that of the file list
 and not of the rows. Files must stay as long as a list names them.
 
@@ -22,9 +22,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +63,8 @@ def path_exists(spark: SparkSession, path: str, schema=None) -> bool:
         return False
 
 
-#: A list of files that make up a table; ``month`` is null for files that hold any month.
-FILE_LIST = "path string, month date, row_count long"
+#: A list of files that make up the tables; ``month`` is null for files that hold any month.
+FILE_LIST = "table_name string, path string, month date, row_count long"
 
 
 @dataclass
@@ -86,42 +87,53 @@ class Store:
 
     # -- reading -----------------------------------------------------------------------------
     def _own(self, name: str) -> DataFrame:
-        """The rows in the store's own folder, with the month that counts are kept under."""
+        """The rows in the table's own folder, with the month that counts are kept under."""
         schema = schemas.STORE_TABLES[name]
         return read_table(self.spark, self.paths[name], schema if name != "listing_counts" else T.StructType([*schema, MONTH]), name)
 
-    def borrowed(self, name: str) -> DataFrame | None:
-        """The list of files that the table takes from other stores."""
-        path = f"{self.root}/_borrowed/{name}"
-        if self.root is None or not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(FILE_LIST).parquet(path)
+    def _has_own(self, name: str) -> bool:
+        return path_exists(self.spark, self.paths[name], schemas.STORE_TABLES[name])
+
+    @cached_property
+    def borrowed(self) -> list[Row] | None:
+        """The files taken from other stores, which are fixed when a store is made, or None.
+
+        Their names come to the driver, as the file names of every table do that Spark reads.
+        """
+        path = f"{self.root}/_borrowed"
+        return self.spark.read.schema(FILE_LIST).parquet(path).collect() if self.root and path_exists(self.spark, path) else None
 
     def read(self, name: str, months: Sequence[dt.date] | None = None) -> DataFrame:
         """A table's rows. With ``months``, files of other months are not read."""
         schema = schemas.STORE_TABLES[name]
-        rows, files = self._own(name), self.borrowed(name)
-        if months is not None:
-            wanted = F.col("month").isin(list(months)) | F.col("month").isNull()
-            rows, files = rows.where(wanted), files and files.where(wanted)
-        rows = rows.select(schema.names)
-        return rows if files is None else rows.union(read_files(self.spark, files, schema))
-
-    def files(self, name: str) -> DataFrame:
-        """The list of all files that hold the table's rows now."""
-        month = "month" if name == "listing_counts" else F.lit(None).cast("date").alias("month")
-        own = self._own(name).select(F.col("_metadata.file_path").alias("path"), month)
-        own = own.groupBy("path", "month").agg(F.count(F.lit(1)).alias("row_count"))
-        borrowed = self.borrowed(name)
-        return own if borrowed is None else own.union(borrowed)
+        parts = []
+        if self.borrowed is None or self._has_own(name):
+            rows = self._own(name)
+            parts.append((rows if months is None else rows.where(F.col("month").isin(list(months)) | F.col("month").isNull())).select(schema.names))
+        files = [f for f in self.borrowed or [] if f.table_name == name and (months is None or f.month is None or f.month in months)]
+        if files or not parts:
+            parts.append(read_files(self.spark, files, schema))
+        return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+
+    def files(self) -> DataFrame:
+        """The list of all files that hold the store's rows now."""
+        lists = []
+        for name in schemas.STORE_TABLES:
+            if self.borrowed is None or self._has_own(name):
+                month = F.col("month") if name == "listing_counts" else F.lit(None).cast("date")
+                lists.append(self._own(name).select(F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("path"), month.alias("month")))
+        found = [reduce(DataFrame.union, lists).groupBy("table_name", "path", "month").agg(F.count(F.lit(1)).alias("row_count"))] if lists else []
+        if self.borrowed is not None:
+            found.append(self.spark.read.schema(FILE_LIST).parquet(f"{self.root}/_borrowed"))
+        return reduce(DataFrame.union, found)
 
     def exists(self) -> bool:
         """True when any of the four tables is present."""
-        return any(path_exists(self.spark, p, schemas.STORE_TABLES[n]) for n, p in self.paths.items())
+        return self.borrowed is not None or any(map(self._has_own, schemas.STORE_TABLES))
 
     def require(self) -> None:
         """Fail with a clear error unless all four tables are present."""
-        missing = [n for n, p in self.paths.items() if not path_exists(self.spark, p, schemas.STORE_TABLES[n])]
+        missing = [] if self.borrowed is not None else [name for name in schemas.STORE_TABLES if not self._has_own(name)]
         if missing:
             raise StoreMissingError(f"store tables missing: {', '.join(missing)}")
 
@@ -165,13 +177,12 @@ class Store:
 
     def branch(self, root: str) -> "Store":
         """A new store at ``root`` that begins with this one's rows, without copying them."""
-        return borrowing_store(self.spark, root, {name: self.files(name) for name in schemas.STORE_TABLES})
+        return borrowing_store(root, self.files())
 
 
-def read_files(spark: SparkSession, files: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows of the listed files. Their names come to the driver, as they do for any table."""
-    paths = [row.path for row in files.select("path").collect()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def read_files(spark: SparkSession, files: Sequence[Row], schema: T.StructType) -> DataFrame:
+    """The rows of the listed files."""
+    return spark.read.schema(schema).parquet(*(f.path for f in files)) if files else spark.createDataFrame([], schema)
 
 
 def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> Store:
@@ -184,12 +195,13 @@ def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -
     return store
 
 
-def borrowing_store(spark: SparkSession, root: str, lists: dict[str, DataFrame]) -> Store:
-    """A new store whose rows lie in the listed files of others."""
-    store = create_store(spark, root, {})
-    for name, files in lists.items():
-        files.write.parquet(f"{store.root}/_borrowed/{name}")
-    return store
+def borrowing_store(root: str, files: DataFrame) -> Store:
+    """A new store at ``root`` whose rows lie in the listed files of others."""
+    store = Store.at(files.sparkSession, root)
+    if store.exists():
+        raise StoreExistsError(f"a store already exists at {root}")
+    files.coalesce(1).write.parquet(f"{store.root}/_borrowed")
+    return Store.at(files.sparkSession, root)
 
 
 def seed_store(spark: SparkSession, root: str, areas: DataFrame, bands: DataFrame) -> Store:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from conftest import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
@@ -129,9 +132,6 @@ def test_archive_audit_lists_only_disagreeing_pages(spark):
 
 
 def test_per_area_files_one_per_area_with_labels_intact(spark, tmp_path):
-    import datetime as dt
-    import os
-
     from countstar.sources import report_files
 
     # wide rows made up for the test; one label has a comma and surrounding spaces
@@ -183,8 +183,6 @@ def test_band_ceiling_repair_interpolates_from_days_in_order(spark):
 
 
 def test_ordered_lines_parts_concatenate_in_order(spark, tmp_path):
-    import os
-
     from countstar.sources import report_files
 
     rows = spark.range(0, 500).select(
@@ -246,7 +244,7 @@ def test_snapshots_and_branches_list_files_instead_of_copying(spark, medium):
     run_dir = new_run_dir(spark, "test-branch")
     store = source.branch(f"{run_dir}/store")
     assert all(rows_of(store.read(name)) == rows_of(source.read(name)) for name in schemas.STORE_TABLES)
-    assert spark.read.schema(schemas.LISTING_COUNTS).parquet(store.paths["listing_counts"]).count() == 0
+    assert not os.path.exists(store.paths["listing_counts"])
 
     days = store.dates.orderBy("obs_date").collect()
     top = store.counts.agg(F.max("count_id")).first()[0]
