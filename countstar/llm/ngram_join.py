@@ -3,27 +3,26 @@
 The join treats light and heavy sets apart. Two sets at or above the threshold share all but a
 few members, so a light set lists every subset that drops as many members as a partner may
 lack, and partners meet on an equal subset. For larger sets the subsets become too many, and
-inverted lists are scanned. ``light_limit`` puts the boundary where listing subsets stops being
-the cheaper way.
+inverted lists of single n-grams are scanned. ``light_limit`` puts the boundary where listing
+subsets stops being the cheaper way.
 
-Single n-grams of common phrases and shared passages would lead to very long lists. So a heavy
-set is cut by hash into more blocks than a pair may have differing members: partners agree on at
-least one whole block, and the lists lead from block contents to sets.
+A heavy set stands only on the lists of its rarest members: of n, a partner may lack so few that
+the first member that both have, in any fixed order, is among the first n - ceil(t n) + 1 of each.
+Common phrases come last in the order, so their long lists are hardly ever needed.
 
-Nothing is capped: each set is first compared with one hub of its lists, and only lists whose
-members still belong to different classes compare the rest, so a group of near copies costs
-its size and not its square.
+Nothing is capped: each set is first compared with one hub of its lists, the set that stands on the
+longest ones, and only lists whose members still belong to different classes compare the rest. So a
+group of near copies costs its size and not its square.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
-from math import ceil, comb, exp, sqrt
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,9 @@ from countstar.llm.sieve import key_bitmap, may_match
 from countstar.llm.words import blocks, mix, shingles
 from countstar.session import materialize
 
-_GROWTH = 1.2
+#: The table of common n-grams has so many places as a power of two, one byte each.
+_COMMON_BITS = 22
+_COMMON = 8
 _SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>"
 
 
@@ -46,38 +47,22 @@ def subsets(size: int, percent: int) -> int:
     return sum(comb(size, k) for k in range(droppable(size, percent) + 1))
 
 
-@lru_cache
-def bands(percent: int, largest: int) -> tuple[int, list[tuple[int, int, int, int]]]:
-    """The light limit, and the heavy size bands as (first size, last size, blocks, spare).
-
-    ``spare`` blocks allow for empty ones, which say nothing: a pair differs in at most
-    ``blocks - spare - 1`` members, so one block that is equal and not empty remains.
-    """
-    def cut(first: int) -> tuple[int, int, int, int]:
-        last = max(first, int(first * _GROWTH))
-        differ = 2 * last * (100 - percent) // (100 + percent)
-        spare, least = 0, first * percent / 100
-        while spare <= 3 * first:
-            n_blocks = differ + 1 + spare
-            filled = least / n_blocks
-            empty = n_blocks * exp(-filled)
-            if empty + 4 * sqrt(empty * max(0.0, 1 - exp(-filled) * (1 + filled))) <= spare:
-                break
-            spare += 1
-        return first, last, differ + 1 + spare, spare
-
-    light = 1
-    while subsets(light + 1, percent) <= cut(light + 1)[2] + light + 1:
-        light += 1
-    found = [cut(max(1, ceil((light + 1) * percent / 100)))]
-    while found[-1][1] < largest:
-        found.append(cut(found[-1][1] + 1))
-    return light, found
+def rarest(size: int, percent: int) -> int:
+    """On how many lists a heavy set of this size stands."""
+    return size + 1 + (-size * percent) // 100
 
 
+@lru_cache
 def light_limit(percent: int) -> int:
-    """The largest set size for which listing subsets costs no more rows than blocks and a check."""
-    return bands(percent, 1)[0]
+    """The largest size up to which listing subsets is the cheaper way.
+
+    What an inverted list finds must be compared member by member, so it costs about the set's size
+    besides the lists; equal subsets leave almost nothing to compare.
+    """
+    size = 1
+    while subsets(size + 1, percent) <= size + 1 + rarest(size + 1, percent):
+        size += 1
+    return size
 
 
 def subset_keys(members: np.ndarray, percent: int) -> np.ndarray:
@@ -92,21 +77,15 @@ def subset_keys(members: np.ndarray, percent: int) -> np.ndarray:
     return mix(np.array(keys, np.uint64))
 
 
-def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's blocks (sorted distinct hashes), for its own size band and larger partners'."""
+def list_keys(members: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The lists of a set's rarest members; none for sets that only light ones resemble."""
     n = len(members)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members))])
-    keys = [np.zeros(0, np.uint64)]
-    for number, (first, last, n_blocks, spare) in enumerate(bands(percent, 1 << max(6, n.bit_length() + 1))[1]):
-        if first * percent <= n * 100 and n <= last:
-            edges = (np.arange(1, n_blocks, dtype=np.float64) * (2.0**64 / n_blocks)).astype(np.uint64)
-            at = np.concatenate([[0], np.searchsorted(members, edges), [n]])
-            full = at[1:] > at[:-1]
-            salt = np.arange(n_blocks, dtype=np.uint64) + np.uint64((number + 1) << 32)
-            keys.append(mix(sums[at[1:]] - sums[at[:-1]] + mix(salt))[full])
-            if n_blocks - full.sum() > spare:
-                keys.append(mix(np.array([(number + 1) << 32 | 0xFFFFFFFF], np.uint64)))
-    return np.concatenate(keys)
+    if n * 100 < percent * (light_limit(percent) + 1):
+        return np.zeros(0, np.uint64)
+    level = common[members >> np.uint64(64 - _COMMON_BITS)].astype(np.uint64)
+    ordered = level << np.uint64(58) | members >> np.uint64(6)
+    k = rarest(n, percent)
+    return np.partition(ordered, k - 1)[:k]
 
 
 def _sets(column: pa.Array, size: int):
@@ -168,36 +147,62 @@ def members_of(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
     return keyed.mapInArrow(run, "set_id long, members array<long>").dropDuplicates(["set_id"])
 
 
-def meeting_keys(docs: DataFrame, words: int, percent: int, known: Broadcast | None = None) -> DataFrame:
-    """Set id and key for every list that a document's set is on.
+def common_members(docs: DataFrame, words: int) -> np.ndarray:
+    """How common n-grams are: by the first bits of their hash, the power of two that their sets reach.
 
-    With the bitmap ``known``, only keys that may be in it. There are hundreds of keys to a
-    document, so they are derived again where they are needed and never stored.
+    Every task counts the n-grams that several sets of an Arrow batch share; the rest are rare enough.
+    The counts only order members, so neither what they miss nor a shared place changes a result.
     """
+    def run(batches):
+        for batch in batches:
+            found = {}
+            for _, sets in _sets(batch.column(0), words):
+                found.update(zip(_set_ids(sets).tolist(), sets))
+            members, n_sets = np.unique(np.concatenate([np.zeros(0, np.uint64), *found.values()]), return_counts=True)
+            some = n_sets > 1
+            yield pa.RecordBatch.from_arrays([pa.array(members[some].view(np.int64)), pa.array(n_sets[some])], ["member", "n_sets"])
+
+    counts = docs.select("text").mapInArrow(run, "member long, n_sets long").groupBy("member").agg(F.sum("n_sets").alias("n_sets"))
+    place = F.shiftrightunsigned("member", 64 - _COMMON_BITS).alias("place")
+    levels = counts.where(F.col("n_sets") >= _COMMON).groupBy(place).agg(F.floor(F.log2(F.max("n_sets"))).alias("level")).toArrow()
+    table = np.zeros(1 << _COMMON_BITS, np.uint8)
+    table[levels["place"].to_numpy()] = levels["level"].to_numpy()
+    return table
+
+
+def meeting_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Set id and key for every list that a document's set is on."""
+    sent = docs.sparkSession.sparkContext.broadcast(common_members(docs, words))
+
     def run(batches):
         for batch in batches:
             for _, sets in _sets(batch.column(0), words):
-                lists = [np.concatenate([subset_keys(m, percent), block_keys(m, percent)]) for m in sets]
+                lists = [np.concatenate([subset_keys(m, percent), list_keys(m, percent, sent.value)]) for m in sets]
                 ids = np.repeat(_set_ids(sets), [len(keys) for keys in lists])
-                keys = np.concatenate(lists).view(np.int64)
-                if known is not None:
-                    some = may_match(known.value, keys)
-                    ids, keys = ids[some], keys[some]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys)], ["set_id", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(lists).view(np.int64))], ["set_id", "key"])
 
     return docs.select("text").mapInArrow(run, "set_id long, key long")
 
 
 def _shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows of the lists that hold several sets, each with the list's smallest set as its hub.
+    """Rows of the lists that hold several sets."""
+    lists = materialize(meeting_keys(docs, words, percent), "lists")
+    several = lists.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
+    return lists.join(several, "key").distinct()
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """One pair for each set: itself as ``b``, and as ``a`` the weightiest set that it shares a list with.
 
-    Nearly all keys belong to one set only. A sieve drops most of these before the join.
+    A set weighs as much as the lists that it is on are long. In a group of near copies that is the
+    text which the others were changed from.
     """
-    lists = meeting_keys(docs, words, percent)
-    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").select("key", "hub")
-    hubs = materialize(hubs, "hubs")
-    known = docs.sparkSession.sparkContext.broadcast(key_bitmap(hubs))
-    return meeting_keys(docs, words, percent, known).join(hubs, "key").distinct()
+    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    weights = shared.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("weight"))
+    weighed = shared.join(weights, "set_id")
+    top = weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
+    pairs = shared.join(top, "key").where(F.col("set_id") != F.col("hub.set_id"))
+    return pairs.groupBy(F.col("set_id").alias("b")).agg(F.max("hub").alias("hub")).select(F.col("hub.set_id").alias("a"), "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -235,7 +240,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch")), "sketches")
 
     # near copies share many lists; one hub for each set joins a group with as many pairs as members
-    pairs = shared.where("set_id <> hub").groupBy(F.col("set_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b")
+    pairs = _hubs(shared)
     a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
     pairs = pairs.join(a, "a").join(b, "b").where(_close(percent)).select("a", "b")
     links = materialize(_linked(pairs, docs, signed, words, percent), "links")

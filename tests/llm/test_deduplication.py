@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,28 @@ def test_dropping_copies_keeps_columns_and_one_row_per_text(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert tuples(kept, "doc_id") == sorted([(2,), (3,), (5,), (6,), (8,), (8,), (9,), (10,), (None,)], key=str)
     assert exact_dedup.drop_copies(no_docs).count() == 0
+
+
+def test_different_texts_with_one_common_passage(spark):
+    """Hundreds of texts share a passage but not enough of it; a few are near copies."""
+    passage = " ".join(f"p{k}" for k in range(30))
+    rows = [(k, " ".join([*(f"a{k}x{j}" for j in range(12)), passage, *(f"b{k}x{j}" for j in range(12))])) for k in range(300)]
+    rows += [(1000 + k, rows[7][1] + f" tail{k}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = tuples(ngram_join.similar_documents(docs, 3, 80), "doc_id", "component_id")
+    assert got == sorted([(k, k) for k in range(300)] + [(1000 + k, 7) for k in range(40)], key=str)
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_partners_meet_on_their_rarest_members(percent):
+    """Every pair at the threshold shares a key, whatever the order of members."""
+    source = np.random.default_rng(4)
+    common = source.integers(0, 9, 1 << 22).astype(np.uint8)
+    for _ in range(300):
+        size = int(source.integers(1, 90))
+        members = np.unique(source.integers(0, 2**64, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([members[source.random(size) > 0.15], source.integers(0, 2**64, int(source.integers(0, 6)), dtype=np.uint64)]))
+        both = len(np.intersect1d(members, other))
+        if len(other) and both * 100 >= percent * (len(members) + len(other) - both) and both < max(len(members), len(other)):
+            keys = [{*ngram_join.subset_keys(m, percent), *ngram_join.list_keys(m, percent, common)} for m in (members, other)]
+            assert keys[0] & keys[1]
