@@ -256,3 +256,22 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(text, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, spec: str) -> DataFrame:
+    """``doc_id``, token ``ids`` and the ``text`` decoded from them, in one pass over the documents.
+
+    The same rows as :func:`decode_documents` of :func:`encode_documents`, with one Python worker a task.
+    """
+    def run(batches):
+        made = codec(spec)
+        for batch in _portions(batches):
+            ids = [made.encode(t.as_py() or "") for t in batch.column(1)]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            values = np.concatenate([*ids, np.zeros(0, np.int32)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)), pa.array(map(made.decode, ids), pa.string())],
+                ["doc_id", "ids", "text"])
+        made.forget()
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -75,7 +75,7 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     spec = tokenizer_spec("byte_bpe_50k.json", tokenizer_dir)
-    both = bpe.decode_documents(bpe.encode_documents(read_table(spark, tables_dir, "documents"), spec), spec)
+    both = bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), spec)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -43,7 +43,8 @@ def test_documents_survive_the_round_trip(odd_docs, no_docs, byte_spec):
     library = Tokenizer.from_str(byte_spec)
     both = bpe.decode_documents(bpe.encode_documents(odd_docs, byte_spec), byte_spec)
     assert tuples(both) == sorted(((r[0], library.encode(r[1] or "", add_special_tokens=False).ids, r[1] or "") for r in ROWS), key=str)
-    assert bpe.encode_documents(no_docs, byte_spec).count() == 0
+    assert tuples(bpe.encode_and_decode(odd_docs, byte_spec)) == tuples(both)
+    assert bpe.encode_documents(no_docs, byte_spec).count() == bpe.encode_and_decode(no_docs, byte_spec).count() == 0
 
 
 def test_counts_equal_the_library(spark, odd_docs, documents, no_docs, word_spec):
