@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the bytes of the text that decoding them gives."""
     spec = queries.tokenizer_spec("byte_bpe_50k.json")
-    both = bpe.decode_documents(bpe.encode_documents(docs, spec), spec)
+    both = bpe.encode_and_decode(docs, spec)
     return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.octet_length("text").cast("long").alias("n_bytes"))
 
 
