@@ -8,7 +8,8 @@ subsets stops being the cheaper way.
 
 A heavy set stands only on the lists of its rarest members: of n, a partner may lack so few that
 the first member that both have, in any fixed order, is among the first n - ceil(t n) + 1 of each.
-Common phrases come last in the order, so their long lists are hardly ever needed.
+Common phrases come last in the order, so their long lists are hardly ever needed. Long texts
+stand on a few lists more and must then meet on several, which chance alone doesn't bring about.
 
 Nothing is capped: each set is first compared with one hub of its lists, the set that stands on the
 longest ones, and only lists whose members still belong to different classes compare the rest. So a
@@ -47,9 +48,14 @@ def subsets(size: int, percent: int) -> int:
     return sum(comb(size, k) for k in range(droppable(size, percent) + 1))
 
 
+def meetings(size: int | Column) -> int | Column:
+    """On how many lists a heavy set of this size must meet a partner that is no smaller."""
+    return (size - size % 64) / 64 + 1
+
+
 def rarest(size: int, percent: int) -> int:
     """On how many lists a heavy set of this size stands."""
-    return size + 1 + (-size * percent) // 100
+    return size + (-size * percent) // 100 + int(meetings(size))
 
 
 @lru_cache
@@ -191,8 +197,8 @@ def _shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return lists.join(several, "key").distinct()
 
 
-def _hubs(shared: DataFrame) -> DataFrame:
-    """One pair for each set: itself as ``b``, and as ``a`` the weightiest set that it shares a list with.
+def _hubs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """For each set ``b`` the weightiest hub ``a`` of its lists that may reach the threshold with it.
 
     A set weighs as much as the lists that it is on are long. In a group of near copies that is the
     text which the others were changed from.
@@ -201,8 +207,10 @@ def _hubs(shared: DataFrame) -> DataFrame:
     weights = shared.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("weight"))
     weighed = shared.join(weights, "set_id")
     top = weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
-    pairs = shared.join(top, "key").where(F.col("set_id") != F.col("hub.set_id"))
-    return pairs.groupBy(F.col("set_id").alias("b")).agg(F.max("hub").alias("hub")).select(F.col("hub.set_id").alias("a"), "b")
+    met = shared.join(top, "key").where(F.col("set_id") != F.col("hub.set_id")).groupBy("hub", F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
+    possible = met.withColumn("a", F.col("hub.set_id")).join(a, "a").join(b, "b").where(_close(percent) & _often())
+    return possible.groupBy("b").agg(F.max("hub").alias("hub")).select(F.col("hub.set_id").alias("a"), "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -239,11 +247,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = materialize(_shared(docs, words, percent), "shared")
     sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch")), "sketches")
 
-    # near copies share many lists; one hub for each set joins a group with as many pairs as members
-    pairs = _hubs(shared)
-    a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
-    pairs = pairs.join(a, "a").join(b, "b").where(_close(percent)).select("a", "b")
-    links = materialize(_linked(pairs, docs, signed, words, percent), "links")
+    # one hub for each set joins a group of near copies with as many pairs as members
+    links = materialize(_linked(_hubs(shared, sketches, percent), docs, signed, words, percent), "links")
 
     across = _across(shared, connected(links), sketches, percent)
     classes = connected(links.union(_linked(across, docs, signed, words, percent)))
@@ -287,6 +292,11 @@ def _close(percent: int) -> Column:
     return (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent) & (differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
 
 
+def _often() -> Column:
+    """Whether a pair ``met`` on as many lists as sets of its sizes (``na``, ``nb``) must."""
+    return F.col("met") >= meetings(F.least("na", "nb"))
+
+
 def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Possible pairs within one list that the links to hubs left in different classes."""
     classes = classes.withColumnRenamed("node", "set_id")
@@ -295,4 +305,5 @@ def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, percent:
     rest = materialize(placed.join(open_lists, "key").join(sketches, "set_id").select("key", "set_id", "component", "n", "sketch"), "rest")
     a = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
     b = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
-    return a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).select("a", "b").distinct()
+    met = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("met"))
+    return met.where(_often()).select("a", "b")

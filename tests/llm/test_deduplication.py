@@ -133,10 +133,10 @@ def test_partners_meet_on_their_rarest_members(percent):
     source = np.random.default_rng(4)
     common = source.integers(0, 9, 1 << 22).astype(np.uint8)
     for _ in range(300):
-        size = int(source.integers(1, 90))
+        size = int(source.integers(1, 400))
         members = np.unique(source.integers(0, 2**64, size, dtype=np.uint64))
-        other = np.unique(np.concatenate([members[source.random(size) > 0.15], source.integers(0, 2**64, int(source.integers(0, 6)), dtype=np.uint64)]))
+        other = np.unique(np.concatenate([members[source.random(len(members)) > source.random() * 0.3], source.integers(0, 2**64, int(source.integers(0, 6)), dtype=np.uint64)]))
         both = len(np.intersect1d(members, other))
         if len(other) and both * 100 >= percent * (len(members) + len(other) - both) and both < max(len(members), len(other)):
             keys = [{*ngram_join.subset_keys(m, percent), *ngram_join.list_keys(m, percent, common)} for m in (members, other)]
-            assert keys[0] & keys[1]
+            assert len(keys[0] & keys[1]) >= ngram_join.meetings(min(len(members), len(other)))
