@@ -23,6 +23,7 @@ START_BYTES = 6
 SCALE = 3.0
 #: A feature takes part if its documents' mean grade lies this many standard errors from the rest.
 LEAST_DEVIATION = 4.0
+_ROWS_AT_ONCE = 500
 _CAPITALS = np.zeros(256, bool)
 _CAPITALS[65:91] = True
 
@@ -63,12 +64,16 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -40, 40)))
 
 
-def telling(index: np.ndarray, row: np.ndarray, grades: np.ndarray) -> np.ndarray:
+def telling(names: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
     """Which features deviate in the mean grade of the documents that have them."""
-    seen = np.bincount(index, minlength=FEATURES)
+    seen, lift = np.zeros(FEATURES), np.zeros(FEATURES)
     if len(grades) == 0 or grades.std() == 0:
         return np.zeros(FEATURES, bool)
-    lift = np.bincount(index, grades[row] - grades.mean(), FEATURES)
+    for at in range(0, len(names), _ROWS_AT_ONCE):
+        some = names[at : at + _ROWS_AT_ONCE]
+        index = np.concatenate(some)
+        seen += np.bincount(index, minlength=FEATURES)
+        lift += np.bincount(index, np.repeat(grades[at : at + len(some)] - grades.mean(), [len(n) for n in some]), FEATURES)
     error = grades.std() * np.sqrt(np.maximum(seen, 1) * np.clip(1 - seen / len(grades), 0.01, 1))
     return (seen >= 4) & (np.abs(lift) >= LEAST_DEVIATION * error)
 
@@ -79,10 +84,12 @@ def fit_ordinal(names: list[np.ndarray], values: list[np.ndarray], grades: np.nd
     Features whose documents are graded like all others are left out first: there are far more
     features than rated documents.
     """
-    row = np.repeat(np.arange(len(grades)), [len(n) for n in names])
-    index, value = np.concatenate([*names, np.zeros(0, np.int64)]), np.concatenate([*values, np.zeros(0)])
-    told = telling(index, row, grades)[index]
-    index, value, row = index[told], value[told], row[told]
+    tells = telling(names, grades)
+    told = [tells[n] for n in names]
+    row = np.repeat(np.arange(len(grades)), [t.sum() for t in told])
+    index = np.concatenate([np.zeros(0, np.int64), *(n[t] for n, t in zip(names, told))])
+    value = np.concatenate([np.zeros(0), *(v[t] for v, t in zip(values, told))])
+    del names, values, told
     reached = np.array([(grades > k).mean() if len(grades) else 0.5 for k in range(top)])
     reached = np.clip(reached, 0.01, 0.99)
     # the first threshold, then positive steps between thresholds as logarithms
@@ -126,6 +133,7 @@ def fit_grades(docs: DataFrame, rated: DataFrame, top: int, fit_rows: int = FIT_
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     # at most fit_rows small rows
     table = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("grade", "text").mapInArrow(run, "grade int, names array<int>, values array<float>").toArrow()
+    # the driver holds the features once, as they came, and beside them only the telling ones
     names = [n.values.to_numpy() for n in table["names"]]
     values = [v.values.to_numpy() for v in table["values"]]
     return fit_ordinal(names, values, table["grade"].to_numpy().astype(np.int64), top)
