@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every countstar session wants: adaptive execution re-plans joins and coalesces
-#: small shuffles at run time, and skew-join splitting handles hot keys such as the county.
+#: small shuffles at run time, and skew-join splitting handles hot keys such as the county. The
+#: state store on disk lets a stream remember more captures than fit in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -5,16 +5,17 @@ processed per micro-batch in ``foreachBatch``. State lives in Parquet tables und
 state folder, on the shared storage the cluster names in ``spark.checkpoint.dir``, not in
 executor memory:
 
-* ``captures/``  every distinct capture once (the seen-id set), one partition per batch;
+* ``captures/``  every distinct capture once, one partition per batch;
 * ``outcomes/``  the outcome of every capture, one partition per batch;
 * ``health/``    the running tally, one partition per run day;
 * ``trend/``     monthly sums and row counts, one partition per month.
 
-Each batch replaces its own ``batch_id`` folder, also when it is empty, and reads the state
-of earlier batches only, so a batch replayed after a failure rewrites exactly what it wrote
-before. Together with the stream checkpoint (which records the files consumed) a stop and
-restart neither loses nor repeats a capture. Seen ids are a distributed anti-join against
-the captures table, so the set can grow without bound and never has to fit in memory.
+Which captures have passed is kept by id in Spark's state store, so recognising a repeated
+delivery costs a lookup for each landed row, however many batches came before. The store's counts
+are read for the batch's months only. Each batch replaces its own ``batch_id`` folder, also when it
+is empty, so a batch replayed after a failure rewrites exactly what it wrote before. Together with
+the stream checkpoint, which records the files consumed and the state's versions, a stop and restart
+neither loses nor repeats a capture.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ class CaptureStream:
 
     # -- the batch function ---------------------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._dedup(batch, batch_id)
+        fresh = self._write_batch(batch, "captures", batch_id)
         if self.health:
             self._update_health(fresh, batch_id)
         if self.ingest:
@@ -101,13 +102,6 @@ class CaptureStream:
             if self.trend:
                 self._rebuild_trend(loaded_months)
 
-    def _dedup(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = batch.dropDuplicates(["capture_id"])
-        seen = self._earlier("captures", batch_id)
-        if seen is not None:
-            new = new.join(seen.select("capture_id"), "capture_id", "left_anti")
-        return self._write_batch(new, "captures", batch_id)
-
     def _update_health(self, fresh: DataFrame, batch_id: int) -> None:
         events = fresh.select(
             parse_day("run_date").alias("run_date"), "capture_id", "region", "band", "status_code", "received_at",
@@ -123,7 +117,8 @@ class CaptureStream:
     def _ingest(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         store = self.store
         changes.register_days(store, fresh.select("run_date"))
-        before = store.counts.where(F.col("count_id") <= F.lit(self._start_count_id()))
+        counts = store.counts_near(fresh)
+        before = counts.where(F.col("count_id") <= F.lit(self._start_count_id()))
         classified = ingest.classify(fresh, store.dates, store.areas, store.bands, before, order="landed")
         earlier = self._earlier("outcomes", batch_id)
         if earlier is not None:
@@ -136,7 +131,7 @@ class CaptureStream:
         loaded = outcomes.where(F.col("outcome") == "loaded")
         days = store.dates.select("date_id", F.col("obs_date").alias("day"))
         keyed = loaded.withColumn("day", F.date_format("obs_date", "yyyy-MM-dd")).drop("date_id").join(days, "day")
-        appended = store.counts.where(F.col("count_id") > F.lit(self._start_count_id()))
+        appended = counts.where(F.col("count_id") > F.lit(self._start_count_id()))
         pending = keyed.join(appended.select("date_id", "region_id", "price_range_id"),
                              ["date_id", "region_id", "price_range_id"], "left_anti")
         changes.append_counts(store, pending.select("capture_id", "obs_date", "region_id", "price_range_id",
@@ -146,9 +141,10 @@ class CaptureStream:
 
     def _rebuild_trend(self, months: DataFrame | None) -> None:
         store = self.store
-        star = with_month(star_rows(store.counts, store.dates, store.areas, store.bands))
-        if months is not None:
-            star = star.join(months, "month", "left_semi")
+        touched = None if months is None else [row.month for row in months.collect()]
+        star = with_month(star_rows(store.read("listing_counts", touched), store.dates, store.areas, store.bands))
+        if touched is not None:
+            star = star.where(F.col("month").isin(touched))
         sums = star.groupBy("month", "period", "region", "band").agg(
             F.sum("rental_count").alias("total"), F.count(F.lit(1)).alias("n_rows"))
         _write_partition(sums, f"{self.state}/trend", "month")
@@ -194,9 +190,12 @@ def health_tally(events: DataFrame) -> DataFrame:
 
 def run_stream(spark: SparkSession, processor: CaptureStream, folder: str, checkpoint: str,
                file_glob: str = "*.parquet", files_per_batch: int | None = None, available_now: bool = True):
-    """Run the landing stream through ``processor`` until all landed files are consumed."""
+    """Run the landing stream through ``processor`` until all landed files are consumed.
+
+    Only the first delivery of each capture reaches the processor.
+    """
     processor.start()
-    stream = landing_stream(spark, folder, file_glob, files_per_batch)
+    stream = landing_stream(spark, folder, file_glob, files_per_batch).dropDuplicates(["capture_id"])
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
