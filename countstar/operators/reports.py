@@ -189,7 +189,8 @@ def nested_counts(star: DataFrame) -> DataFrame:
     """Per month, a map area label -> (band label -> last count), for lookup by key.
 
     Built in two aggregation levels (area, then month) with entries sorted by key, so the
-    maps are the same however rows are partitioned.
+    maps are the same however rows are partitioned. A month's row holds every area, so it suits
+    thousands of areas; for more, use the rows of :func:`monthly_latest`.
     """
     latest = monthly_latest(star)
     per_area = latest.groupBy("month", "period", "region").agg(
