@@ -133,10 +133,11 @@ def fit_grades(docs: DataFrame, rated: DataFrame, top: int, fit_rows: int = FIT_
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     # at most fit_rows small rows
     table = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("grade", "text").mapInArrow(run, "grade int, names array<int>, values array<float>").toArrow()
-    # the driver holds the features once, as they came, and beside them only the telling ones
-    names = [n.values.to_numpy() for n in table["names"]]
-    values = [v.values.to_numpy() for v in table["values"]]
-    return fit_ordinal(names, values, table["grade"].to_numpy().astype(np.int64), top)
+    grades = table["grade"].to_numpy().astype(np.int64)
+    # handed over, not kept, so that fitting can let go of all but the telling features
+    features = [[part.values.to_numpy() for part in table[column]] for column in ("values", "names")]
+    del table
+    return fit_ordinal(features.pop(), features.pop(), grades, top)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
