@@ -98,16 +98,23 @@ def expected_copies(rows):
 
 
 def test_exact_copies_match_grouping(odd_docs, documents, no_docs):
-    for docs, capacity in ((odd_docs, 1), (odd_docs, 1_000_000), (documents, 10)):
+    for docs, capacity in ((odd_docs, 100), (odd_docs, 1 << 30), (documents, 20_000)):
         rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
         assert tuples(exact_dedup.match_copies(docs, capacity)) == expected_copies(rows)
     assert exact_dedup.match_copies(no_docs).count() == 0
 
 
-def test_directory_splits_only_overfull_buckets(spark):
-    keys = [0] * 2 + [1 << 62] * 2 + [-1] + [-(1 << 62)]
-    found = spark.createDataFrame([(k + n if k >= 0 else k,) for n, k in enumerate(keys)], "key long")
-    assert sorted(exact_dedup.directory(found, 2)) == [(1, 1), (2, 0), (2, 1)]
+def test_directory_splits_only_overfull_buckets():
+    assert exact_dedup.directory({}, 2, 3) == [(0, 0, 0)]
+    assert exact_dedup.directory({0: 2, 2: 2, 4: 1, 6: 1}, 2, 3) == [(1, 1, 2), (2, 0, 2), (2, 1, 2)]
+    # one place that no doubling splits
+    assert exact_dedup.directory({5: 9}, 2, 3) == [(1, 0, 0), (2, 3, 0), (3, 4, 0), (3, 5, 9)]
+
+
+def test_a_text_that_fills_its_bucket_is_shared_out(spark):
+    rows = [(k, "The same text" if k % 3 else f"text {k}") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert tuples(exact_dedup.match_copies(docs, 500)) == expected_copies(rows)
 
 
 def test_dropping_copies_keeps_columns_and_one_row_per_text(odd_docs, no_docs):
