@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -192,3 +193,25 @@ def test_only_small_forms_are_left_out(html):
 def test_forms_that_hold_the_text_between_them_stay():
     page = page_articles.read_page("<body><form>First part</form><form>Other part</form><form>Third part</form></body>")
     assert page.text(page.best_path()) == "First part\n\nOther part\n\nThird part"
+
+
+# made-up pages
+@pytest.mark.parametrize("html,text", [
+    ("<article><p data-x=it's>First paragraph</p><p>It's second</p><p>Third</p></article>", "First paragraph\n\nIt's second\n\nThird"),
+    ("<article><p title='a > b' data-y = \"c's > d\">First</p><p class=>Second</p><p x=\">Third</p></article>", "First\n\nSecond\n\nThird"),
+    ("<header><h1>Site</h1></header><article><header><h1>Headline</h1></header><p>Text</p><footer>Tags</footer></article>", "Headline\n\nText"),
+    ("<div class='site-header'>Site</div><div class='story'><div class='article-header'>Headline</div><p>Text</p></div>", "Headline\n\nText"),
+    ("<p>One<!-- > no --><!doctype x>two</p><!-- open > no", "Onetwo"),
+])
+def test_markup_is_read_as_browsers_do(html, text):
+    page = page_articles.read_page(html)
+    assert page.text(page.best_path()) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<a b=\">\" ", "<div>", "<form>", "<b><hr>", "<p><b></i>", "<div></section>", "<!-- ", "</div>", "<script>", "<div class='x'><p>word"])
+def test_time_for_broken_pages_is_linear(piece):
+    # made-up pages of a megabyte
+    began = time.process_time()
+    page = page_articles.read_page(piece * (1_000_000 // len(piece)))
+    page.text(page.best_path())
+    assert time.process_time() - began < 20
