@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -108,21 +110,36 @@ def _order(span: Span) -> tuple[int, int]:
 
 
 class Rewritten:
-    """A text under rewriting: each character with the source range it stands for."""
+    """A text under rewriting, with the edits of each step to find the source of what it says."""
 
     def __init__(self, text: str):
-        self.text, self.starts, self.ends = text, list(range(len(text))), list(range(1, len(text) + 1))
+        self.text = text
+        self.steps: list[tuple[array, array, array, array]] = []
 
     def rewrite(self, edits: list[tuple[int, int, str]]) -> None:
         """Replace the ranges of ``edits`` (in order, apart); new text stands for its whole range."""
-        text, starts, ends, at = [], [], [], 0
+        text, at, size = [], 0, 0
+        step = tuple(array("q") for _ in range(4))
         for a, b, new in edits:
             text += [self.text[at:a], new]
-            starts += self.starts[at:a] + [self.starts[a]] * len(new)
-            ends += self.ends[at:a] + [self.ends[b - 1]] * len(new)
+            size += a - at + len(new)
+            for places, place in zip(step, (size - len(new), size, a, b)):
+                places.append(place)
             at = b
         self.text = "".join([*text, self.text[at:]])
-        self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
+        self.steps.append(step)
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """The range of the source that a range of the text stands for."""
+        last = end - 1
+        for begins, ends, sources, source_ends in reversed(self.steps):
+            # the last edit that begins at or before each character, past those that wrote nothing
+            k, j = bisect_right(begins, start) - 1, bisect_right(begins, last) - 1
+            if k >= 0:
+                start = sources[k] if start < ends[k] else start - ends[k] + source_ends[k]
+            if j >= 0:
+                last = source_ends[j] - 1 if last < ends[j] else last - ends[j] + source_ends[j]
+        return start, last + 1
 
 
 @lru_cache(maxsize=1 << 16)
@@ -186,7 +203,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         return []
     found = []
     for a, b, kind in plain_spans(work.text):
-        start, end = work.starts[a], work.ends[b - 1]
+        start, end = work.source(a, b)
         if end - start == b - a and text[start:end] == work.text[a:b]:
             continue
         if kind == "email" and not _is_address(text[start:end].lower()):
