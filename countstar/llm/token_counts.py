@@ -3,7 +3,7 @@
 Such a tokenizer cuts text into pre-tokens and splits each on its own, so the number of pieces
 is a property of the pre-token. It is counted once per distinct pre-token of the corpus and
 joined to each document's pre-token frequencies; no token ids are made. The most frequent
-pre-tokens, a table of fixed size, travel to every task and are summed there; only the rest are
+short pre-tokens, a table of bounded size, travel to every task and are summed there; only the rest are
 joined by a shuffle.
 """
 
@@ -24,8 +24,9 @@ from tokenizers import Tokenizer
 from countstar.llm.bpe import Remembered, byte_letters
 from countstar.session import materialize
 
-#: Entries of the table of frequent pre-tokens, and distinct words a task gathers before it sends them.
+#: Entries of the table of frequent pre-tokens, most bytes of one, and distinct words a task gathers before it sends them.
 FREQUENT = 1 << 17
+FREQUENT_BYTES = 64
 GATHERED = 300_000
 _TAIL = 1 << 40
 
@@ -102,7 +103,7 @@ def count_tokens(docs: DataFrame, spec: str) -> DataFrame:
     written table, so that a task that runs again sees its rows in the same order.
     """
     parts = materialize(pre_token_pieces(docs, spec), "pre-tokens")
-    frequent = parts.orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "pieces").toArrow()
+    frequent = parts.where(F.octet_length("part") <= FREQUENT_BYTES).orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "pieces").toArrow()
     table = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["part"].to_pylist(), frequent["pieces"].to_pylist())))
 
     def frequencies(batches):

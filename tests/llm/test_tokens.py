@@ -61,3 +61,11 @@ def test_rare_words_are_counted_through_the_join(monkeypatch, documents, word_sp
     whole = tuples(token_counts.count_tokens(documents, word_spec))
     monkeypatch.setattr(token_counts, "FREQUENT", 50)
     assert tuples(token_counts.count_tokens(documents, word_spec)) == whole
+
+
+def test_long_words_stay_out_of_the_collected_table(spark, word_spec):
+    library = Tokenizer.from_str(word_spec)
+    texts = [" ".join(["word", "x" * (100 + k % 7), "y" * 90, "end"] * (k % 3)) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [(k, len(t), len(library.encode(t, add_special_tokens=False).ids)) for k, t in enumerate(texts)]
+    assert tuples(token_counts.count_tokens(docs, word_spec)) == sorted(want, key=str)
