@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 import time
+import tracemalloc
 
 import pytest
 
@@ -36,8 +38,6 @@ def by_pattern(text):
 
 
 def test_plain_findings_equal_their_patterns(documents):
-    import random
-
     draw = random.Random(2)
     texts = [r[0] for r in documents.select("text").collect()]
     texts += ["".join(draw.choices("ab1234567890..@@++ -() %", k=draw.randint(0, 80))) for _ in range(20000)]
@@ -76,6 +76,32 @@ def test_partly_plain_data_is_reported_whole(text, whole, part):
     assert sorted(text[a:b] for a, b, _ in spans) == sorted([whole, part])
 
 
+def test_rewritten_ranges_lead_back_to_the_source():
+    """Against a list with the source range of every character."""
+    draw = random.Random(5)
+    for _ in range(300):
+        text = "".join(draw.choices("abcdef", k=30))
+        work, ranges = personal_data.Rewritten(text), [(k, k + 1) for k in range(len(text))]
+        for _ in range(3):
+            cuts = sorted(draw.sample(range(len(ranges) + 1), 2 * min(4, len(ranges) // 2)))
+            edits = [(a, b, draw.choice(["", "x", "xyz"])) for a, b in zip(cuts[::2], cuts[1::2])]
+            work.rewrite(edits)
+            for a, b, new in reversed(edits):
+                ranges[a:b] = [(ranges[a][0], ranges[b - 1][1])] * len(new)
+        assert len(work.text) == len(ranges)
+        for k in range(len(ranges)):
+            assert work.source(k, k + 1) == ranges[k]
+
+
+def test_memory_follows_the_edits_of_a_long_text():
+    text = "some words " * 900_000 + "a\u00a0b"
+    tracemalloc.start()
+    personal_data.find_spans(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
 # made-up addresses and numbers
 @pytest.mark.parametrize("hidden", [
     "john_at_example.com", "john-at-example.com", "john@example․com", "john\u00a0at\u00a0example\u00a0dot\u00a0com",
@@ -101,28 +127,66 @@ def test_personal_data_of_odd_rows(odd_docs, no_docs):
 
 
 def test_notices_are_found_changed_and_in_place(spark, odd_docs):
-    apache = license_scan.NOTICES["Apache-2.0-header"]
+    apache, mit = license_scan.TEXTS["Apache-2.0"][0], "Released under the MIT License."
     changed = apache.replace("obtain a copy", "get one copy").replace("express or implied", "implied")
-    texts = ["Été. " + license_scan.NOTICES["MIT"] + " More text follows here.", f"intro words\n{changed}\nand code", "The MIT license talk is not a notice", apache[:200]]
+    texts = [f"Été. {mit} More text follows here.", f"intro words\n{changed}\nand code", "The MIT license talk is not a notice", apache[:200]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {(r["doc_id"], r["license"]): r for r in license_scan.scan_licenses(docs).collect()}
-    assert set(found) == {(0, "MIT"), (1, "Apache-2.0"), (1, "Apache-2.0-header"), (3, "Apache-2.0")}
-    mit = found[0, "MIT"]
-    assert texts[0][mit["start"] : mit["end"]] == license_scan.NOTICES["MIT"] and mit["coverage"] == 1.0
-    long = found[1, "Apache-2.0-header"]
-    assert texts[1][long["start"] : long["end"]] == changed and 0.9 < long["coverage"] < 1
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
+    assert {k: r["license"] for k, r in found.items()} == {0: "MIT", 1: "Apache-2.0", 3: "Apache-2.0"}
+    assert texts[0][found[0]["start"] : found[0]["end"]] == mit and found[0]["coverage"] == 1.0
+    assert texts[1][found[1]["start"] : found[1]["end"]] == changed and 0.9 < found[1]["coverage"] < 1
     assert license_scan.scan_licenses(odd_docs).count() == 0
     assert license_scan.scan_licenses(docs, notices={}).count() == 0
 
 
 def test_repeated_notices_are_all_found(spark):
-    # made-up texts: copies right after each other, the first one changed in the last
-    one, two = license_scan.NOTICES["CC-BY-NC-4.0"], license_scan.NOTICES["All-rights-reserved"]
+    # made-up texts: copies right after each other, and one of another version
+    one, two = "Licensed under CC BY-NC 4.0.", "All rights reserved."
     texts = [f"{one} {one} {one}", f"{two} {two} and {two}", f"{one.replace('4.0', '3.0')} {one}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = license_scan.scan_licenses(docs).collect()
     cut = [texts[r["doc_id"]][r["start"] : r["end"]] for r in found]
-    assert cut == [one] * 3 + [two] * 3 + [one.replace(" 4.0.", ""), one]
+    assert cut == [one] * 3 + [two] * 3 + [one.replace("4.0", "3.0"), one]
+    assert [r["license"] for r in found[-2:]] == ["CC-BY-NC-3.0", "CC-BY-NC-4.0"]
+
+
+def test_every_notice_names_its_own_licence(spark):
+    rows = [(name, f"some intro {text} and more") for name, texts in license_scan.NOTICES.items() for text in texts]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert tuples(license_scan.scan_licenses(docs), "doc_id", "license", "coverage") == sorted(((k, name, 1.0) for k, (name, _) in enumerate(rows)), key=str)
+
+
+@pytest.mark.parametrize("text", ["Licensed under the Apache License, Version 3.0.", "Licensed under new terms of the house.", "Released under the new law of 2.0 licences"])
+def test_licences_without_a_template_are_not_taken_for_siblings(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert license_scan.scan_licenses(docs).count() == 0
+
+
+def longest_in_order(a, b):
+    """Words of ``a`` found in ``b`` in order, at most."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(new[j], row[j + 1]))
+        row = new
+    return row[-1]
+
+
+def test_coverage_equals_brute_force_alignment(spark):
+    """One template with words changed, dropped and added at random."""
+    draw = random.Random(3)
+    template = [f"t{k}w" for k in range(40)]
+    texts = []
+    for _ in range(200):
+        words = [w for w in template if draw.random() > 0.06]
+        for _ in range(draw.randint(0, 4)):
+            words.insert(draw.randrange(len(words)), "other")
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["coverage"] for r in license_scan.scan_licenses(docs, {"made": [" ".join(template)]}).collect()}
+    want = {k: longest_in_order(template, t.split()) / 40 for k, t in enumerate(texts)}
+    assert found == {k: c for k, c in want.items() if c >= 0.8}
 
 
 def test_short_notices_are_found_among_any_words(spark):
@@ -131,8 +195,10 @@ def test_short_notices_are_found_among_any_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = license_scan.scan_licenses(docs).collect()
     assert [texts[r["doc_id"]][r["start"] : r["end"]] for r in found] == ["All rights reserved."] * len(texts)
-    own = license_scan.scan_licenses(docs, notices={"one": "Reserved", "two": "all rights", "four": "all rights reserved y7"})
-    assert own.groupBy("license").count().orderBy("license").collect() == [("four", 1), ("one", 51), ("two", 51)]
+    own = license_scan.scan_licenses(docs, notices={"one": ["Reserved"], "two": ["all rights"]})
+    assert own.groupBy("license").count().orderBy("license").collect() == [("one", 51), ("two", 51)]
+    own = license_scan.scan_licenses(docs, notices={"two": ["all rights"], "four": ["all rights reserved y7"]})
+    assert own.groupBy("license").count().orderBy("license").collect() == [("four", 1), ("two", 50)]
 
 
 # made-up pages
