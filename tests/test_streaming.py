@@ -126,3 +126,19 @@ def test_dedup_stream_passes_each_capture_once(spark, medium):
     caps = jobs.read_input(spark, medium, "page_captures")
     assert out.count() == caps.select("capture_id").distinct().count()
     assert rows_of(out.drop("html")) == rows_of(caps.dropDuplicates(["capture_id"]).drop("html"))
+
+
+@pytest.fixture(scope="module")
+def in_parts(small, tmp_path_factory) -> str:
+    """The small tables with the captures as a folder of part files, as Spark writes a table."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in os.listdir(small):
+        if name != "page_captures.parquet":
+            os.symlink(f"{small}/{name}", folder / name)
+    land_in_files(small, str(folder / "page_captures.parquet"), 3)
+    return str(folder)
+
+
+def test_dedup_stream_reads_a_table_of_part_files(spark, small, in_parts):
+    want = rows_of(jobs.read_input(spark, small, "page_captures").dropDuplicates(["capture_id"]))
+    assert want and rows_of(jobs.capture_dedup_stream(spark, in_parts)) == want
