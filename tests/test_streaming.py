@@ -142,3 +142,8 @@ def in_parts(small, tmp_path_factory) -> str:
 def test_dedup_stream_reads_a_table_of_part_files(spark, small, in_parts):
     want = rows_of(jobs.read_input(spark, small, "page_captures").dropDuplicates(["capture_id"]))
     assert want and rows_of(jobs.capture_dedup_stream(spark, in_parts)) == want
+
+
+def test_stream_ingest_reads_a_table_of_part_files(spark, small, in_parts):
+    want = rows_of(jobs.capture_stream_ingest(spark, small))
+    assert want and rows_of(jobs.capture_stream_ingest(spark, in_parts)) == want
