@@ -147,3 +147,8 @@ def test_dedup_stream_reads_a_table_of_part_files(spark, small, in_parts):
 def test_stream_ingest_reads_a_table_of_part_files(spark, small, in_parts):
     want = rows_of(jobs.capture_stream_ingest(spark, small))
     assert want and rows_of(jobs.capture_stream_ingest(spark, in_parts)) == want
+
+
+def test_health_stream_reads_a_table_of_part_files(spark, small, in_parts):
+    want = rows_of(jobs.run_health_stream(spark, small))
+    assert want and rows_of(jobs.run_health_stream(spark, in_parts)) == want
