@@ -18,3 +18,14 @@ def test_page_counts_sends_pages_in_small_batches(spark, small, capsys):
     jobs.page_counts(spark, small).explain()
     plan = capsys.readouterr().out
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_many_page_files_are_read_by_few_tasks(spark, tmp_path):
+    for day in ("2026-01-01", "2026-01-02"):
+        (tmp_path / day / "kept").mkdir(parents=True)
+        (tmp_path / day / "kept" / "x.html").write_text("in no day folder")
+        for n in range(400):
+            (tmp_path / day / f"a_{n}.html").write_text(str(n))
+    files = page_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert files.count() == files.distinct().count() == 800
