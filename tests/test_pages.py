@@ -20,6 +20,12 @@ def test_page_counts_sends_pages_in_small_batches(spark, small, capsys):
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
 
 
+def test_archive_rebuild_sends_pages_in_small_batches(spark, small, capsys):
+    jobs.archive_rebuild(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_many_page_files_are_read_by_few_tasks(spark, tmp_path):
     for day in ("2026-01-01", "2026-01-02"):
         (tmp_path / day / "kept").mkdir(parents=True)
