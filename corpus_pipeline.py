@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countstar.llm import bpe, exact_dedup, graded_quality, ngram_join, queries, source_mix
-from countstar.session import new_run_dir
+from countstar.session import limit_batches, new_run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents likely to deserve the best grade, by a classifier fitted on the labelled ones."""
+    limit_batches(spark)
     rated = queries.document_grades(spark, tables_dir)
     return graded_quality.keep_graded(docs, graded_quality.fit_grades(docs, rated, top=2))
 
@@ -28,16 +29,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by five-word n-grams that agree to 80 percent or more."""
+    limit_batches(spark)
     return ngram_join.keep_one_of_each(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
+    limit_batches(spark)
     return source_mix.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the bytes of the text that decoding them gives."""
+    limit_batches(spark)
     spec = queries.tokenizer_spec("byte_bpe_50k.json")
     both = bpe.encode_and_decode(docs, spec)
     return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.octet_length("text").cast("long").alias("n_bytes"))

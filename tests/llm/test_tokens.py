@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from countstar.llm import bpe, token_counts
 from countstar.llm.queries import tokenizer_spec
+from countstar.session import BATCH_BYTES, BATCH_SETTING
 
 from .conftest import ROWS, tuples
 
@@ -69,3 +72,17 @@ def test_long_words_stay_out_of_the_collected_table(spark, word_spec):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     want = [(k, len(t), len(library.encode(t, add_special_tokens=False).ids)) for k, t in enumerate(texts)]
     assert tuples(token_counts.count_tokens(docs, word_spec)) == sorted(want, key=str)
+
+
+def test_long_texts_go_to_python_a_few_megabytes_at_a_time(spark):
+    spark.conf.unset(BATCH_SETTING)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('ab ', 50000) AS text")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 100 * 150_000 and max(found) < BATCH_BYTES + 200_000
+    assert encoded.count() == 100
