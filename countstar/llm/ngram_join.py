@@ -12,8 +12,8 @@ Common phrases come last in the order, so their long lists are hardly ever neede
 stand on a few lists more and must then meet on several, which chance alone doesn't bring about.
 
 Nothing is capped: each set is first compared with one hub of its lists, the set that stands on the
-longest ones, and only lists whose members still belong to different classes compare the rest. So a
-group of near copies costs its size and not its square.
+longest ones, and only sets that still belong to different classes are compared further: once if they
+have the same hub, however many lists they share, and else within their lists.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from countstar.session import materialize
 #: The table of common n-grams has so many places as a power of two, one byte each.
 _COMMON_BITS = 22
 _COMMON = 8
-_SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>"
+_SIGNATURE = "doc_id long, digest long, n_shingles long, set_id long, sketch array<long>, fine array<long>"
 
 
 def droppable(size: int, percent: int) -> int:
@@ -113,22 +113,23 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's set size, set id and parity sketch.
+    """Each document's set size, set id and two parity sketches.
 
-    The sketch has one bit for each of 256 classes of members: the parity of their number. Two
-    sketches differ in no more bits than the sets in members.
+    A sketch has one bit for each of 256 classes of members, the fine one of 1024: the parity of their
+    number. Two sketches differ in no more bits than the sets in members.
     """
     def run(batches):
         for batch in batches:
             for row, sets in _sets(batch.column(2), words):
-                sketches = []
+                sketches, fine = [], []
                 for members in sets:
-                    parity = np.bincount((members & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                    sketches.append(np.packbits(parity.astype(bool)).view(np.uint64))
+                    counts = np.bincount((members & np.uint64(1023)).astype(np.int64), minlength=1024)
+                    sketches.append(np.packbits((counts.reshape(4, 256).sum(0) & 1).astype(bool)).view(np.uint64))
+                    fine.append(np.packbits((counts & 1).astype(bool)).view(np.uint64))
                 own = batch.slice(row, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0), own.column(1), pa.array([len(m) for m in sets], pa.int64()), pa.array(_set_ids(sets)), _lists(sketches)],
-                    ["doc_id", "digest", "n_shingles", "set_id", "sketch"],
+                    [own.column(0), own.column(1), pa.array([len(m) for m in sets], pa.int64()), pa.array(_set_ids(sets)), _lists(sketches), _lists(fine)],
+                    ["doc_id", "digest", "n_shingles", "set_id", "sketch", "fine"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text").mapInArrow(run, _SIGNATURE)
@@ -208,7 +209,7 @@ def _hubs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     weighed = shared.join(weights, "set_id")
     top = weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
     met = shared.join(top, "key").where(F.col("set_id") != F.col("hub.set_id")).groupBy("hub", F.col("set_id").alias("b")).agg(F.count(F.lit(1)).alias("met"))
-    a, b = (sketches.toDF(side, f"n{side}", f"s{side}") for side in "ab")
+    a, b = (sketches.select("set_id", "n", "sketch").toDF(side, f"n{side}", f"s{side}") for side in "ab")
     possible = met.withColumn("a", F.col("hub.set_id")).join(a, "a").join(b, "b").where(_close(percent) & _often())
     return possible.groupBy("b").agg(F.max("hub").alias("hub")).select(F.col("hub.set_id").alias("a"), "b")
 
@@ -245,12 +246,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     signed = materialize(signatures(docs, words), "signatures")
     shared = materialize(_shared(docs, words, percent), "shared")
-    sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch")), "sketches")
+    sketches = materialize(signed.groupBy("set_id").agg(F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch"), F.min("fine").alias("fine")), "sketches")
 
     # one hub for each set joins a group of near copies with as many pairs as members
-    links = materialize(_linked(_hubs(shared, sketches, percent), docs, signed, words, percent), "links")
+    hubs = materialize(_hubs(shared, sketches, percent), "hubs")
+    links = materialize(_linked(hubs, docs, signed, words, percent), "links")
 
-    across = _across(shared, connected(links), sketches, percent)
+    across = _across(shared, connected(links), hubs, sketches, percent)
     classes = connected(links.union(_linked(across, docs, signed, words, percent)))
     named = signed.where("n_shingles > 0").select("doc_id", "digest", "n_shingles", "set_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -286,9 +288,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     return sifted(False).select("doc.*").union(some.select("doc.*"))
 
 
-def _close(percent: int) -> Column:
+def _close(percent: int, longs: int = 4) -> Column:
     """Whether sizes (``na``, ``nb``) and sketches (``sa``, ``sb``) allow a pair to reach the threshold."""
-    differ = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(4)), F.lit(0))
+    differ = sum((F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(longs)), F.lit(0))
     return (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent) & (differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
 
 
@@ -297,13 +299,28 @@ def _often() -> Column:
     return F.col("met") >= meetings(F.least("na", "nb"))
 
 
-def _across(shared: DataFrame, classes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Possible pairs within one list that the links to hubs left in different classes."""
+def _across(shared: DataFrame, classes: DataFrame, hubs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs that meet on a list and that the links to ``hubs`` left in different classes.
+
+    Sets around one hub share many lists, so they are paired by their hub, one row a set and with
+    fine sketches. The lists pair the others. A set and its own hub have been compared before.
+    """
     classes = classes.withColumnRenamed("node", "set_id")
     placed = shared.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = materialize(placed.join(open_lists, "key").join(sketches, "set_id").select("key", "set_id", "component", "n", "sketch"), "rest")
-    a = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
-    b = rest.select("key", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
-    met = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & _close(percent)).groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("met"))
-    return met.where(_often()).select("a", "b")
+    around = hubs.select(F.col("b").alias("set_id"), F.col("a").alias("hub"))
+    rest = placed.join(open_lists, "key").join(sketches, "set_id").join(around, "set_id", "left")
+    rest = materialize(rest.select("key", "set_id", "component", F.coalesce("hub", "set_id").alias("hub"), "n", "sketch"), "rest")
+
+    def sides(rows: DataFrame, by: str, *others: str) -> list[DataFrame]:
+        names = {"set_id": "", "component": "c", "n": "n", "sketch": "s", **dict.fromkeys(others, "h")}
+        return [rows.select(by, *(F.col(name).alias(short + side) for name, short in names.items())) for side in "ab"]
+
+    grouped = rest.where("hub <> set_id").select("set_id", "component", "hub").distinct().join(sketches.select("set_id", "n", F.col("fine").alias("sketch")), "set_id")
+    a, b = sides(grouped, "hub")
+    same_hub = a.join(b, (a["hub"] == b["hub"]) & (F.col("ca") < F.col("cb")) & _close(percent, 16)).select("a", "b")
+
+    a, b = sides(rest, "key", "hub")
+    apart = (F.col("ha") != F.col("hb")) & (F.col("ha") != F.col("b")) & (F.col("hb") != F.col("a"))
+    met = a.join(b, (a["key"] == b["key"]) & (F.col("ca") < F.col("cb")) & apart & _close(percent)).groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("met"))
+    return met.where(_often()).select("a", "b").union(same_hub)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from countstar.llm import exact_dedup, ngram_join
 from countstar.llm.components import connected
+from countstar.session import materialize
 
 from .conftest import tuples
 
@@ -134,6 +135,32 @@ def test_different_texts_with_one_common_passage(spark):
     assert got == sorted([(k, k) for k in range(300)] + [(1000 + k, 7) for k in range(40)], key=str)
 
 
+def test_texts_near_a_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    """Some texts resemble the original of a group of near copies, but not enough; two are close to each other."""
+    source = np.random.default_rng(8)
+
+    def changed(words, times):
+        places = set(source.choice(len(words), times, replace=False).tolist())
+        return [f"x{source.integers(1 << 40)}" if k in places else word for k, word in enumerate(words)]
+
+    original = [f"w{k}" for k in range(400)]
+    texts = [original, *(changed(original, 5) for _ in range(40)), *(changed(original, 24) for _ in range(20))]
+    texts.append(changed(texts[-1], 3))
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    compared = []
+
+    def counted(df, label):
+        table = materialize(df, label)
+        if label == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "materialize", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert tuples(ngram_join.similar_documents(docs, 3, 80), "doc_id", "n_shingles", "component_id") == classes_by_pairs(rows, 3, 80)
+    assert sum(compared) < 2 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_partners_meet_on_their_rarest_members(percent):
     """Every pair at the threshold shares a key, whatever the order of members."""
