@@ -35,37 +35,55 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (np.concatenate([tokens, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def _count_buckets(texts: DataFrame) -> DataFrame:
-    """N-grams per bucket in the column ``text``; each task sends one row per bucket."""
+def _sifted(rows: DataFrame, sieve: np.ndarray) -> DataFrame:
+    """The rows whose column ``key`` may be in the sieve."""
+    known = rows.sparkSession.sparkContext.broadcast(sieve)
+
     def run(batches):
-        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for block in blocks(batch.column(0), TOKENS):
+            yield batch.filter(pa.array(may_match(known.value, batch.column(0).to_numpy())))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
+def _count_buckets(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
+    """N-grams per bucket in the column ``text``, of all rows and of those whose ``key`` is in the sieve.
+
+    Each task sends one row per bucket.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def run(batches):
+        total, chosen = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            trusted = may_match(known.value, batch.column(0).to_numpy())
+            for block in blocks(batch.column(1), TOKENS):
                 tokens = block.hashes(lower=True)
-                for a, b in zip(block.first[:-1], block.first[1:]):
-                    total += np.bincount(_buckets(tokens[a:b]), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total)], ["bucket", "n"])
+                for row, (a, b) in enumerate(zip(block.first[:-1], block.first[1:]), block.row):
+                    counts = np.bincount(_buckets(tokens[a:b]), minlength=BUCKETS)
+                    total += counts
+                    if trusted[row]:
+                        chosen += counts
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(total), pa.array(chosen)], ["bucket", "corpus", "trusted"])
 
-    return texts.select("text").mapInArrow(run, "bucket int, n long")
+    return texts.select("key", "text").mapInArrow(run, "bucket int, corpus long, trusted long")
 
 
 def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """N-grams per bucket in the whole corpus and in documents whose id ``trusted`` lists.
 
-    The corpus is counted where it lies. Only texts that a sieve of the trusted ids lets pass go
-    to the join that picks the trusted ones.
+    Texts are counted where they lie, and a sieve of the trusted ids tells which are trusted. It
+    also lets a few other ids pass. Only texts that share a place in the sieve with one of those
+    go to the join that decides by the id itself.
     """
     ids = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known is not null").distinct()
-    sieve = docs.sparkSession.sparkContext.broadcast(key_bitmap(ids.select(F.xxhash64("known").alias("key"))))
-
-    def likely(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(may_match(sieve.value, batch.column(0).to_numpy()))).select([1, 2])
-
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
-    chosen = keyed.mapInArrow(likely, "doc_id long, text string").join(ids, F.col("doc_id") == F.col("known"), "left_semi")
-    both = _count_buckets(docs).select("bucket", F.col("n").alias("corpus"), F.lit(0).cast("long").alias("trusted"))
-    both = both.union(_count_buckets(chosen).select("bucket", F.lit(0).cast("long"), "n"))
+    same_id = F.col("doc_id") == F.col("known")
+    listed = key_bitmap(ids.select(F.xxhash64("known").alias("key")))
+    unsure = key_bitmap(_sifted(keyed.select("key", "doc_id"), listed).join(ids, same_id, "left_anti"))
+    decided = _sifted(keyed, unsure).join(ids, same_id, "left_semi")
+    both = _count_buckets(keyed, listed & ~unsure)
+    both = both.union(_count_buckets(decided, unsure).select("bucket", F.lit(0).cast("long"), "trusted"))
     return both.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
 
 

@@ -6,9 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from countstar.llm import graded_quality, quality_rules, source_mix
+from countstar.llm import graded_quality, quality_rules, sieve, source_mix
+from countstar.llm.words import TOKENS, blocks
 
 from .conftest import tuples
 
@@ -109,6 +112,47 @@ def test_log_ratio_rejects_junk_and_keeps_held_out_good_text(spark, medium, no_d
     assert not quality_rules.log_ratios(quality_rules.bucket_counts(no_docs, grades)).any()
 
 
+def counted_apart(docs, ids):
+    """The bucket counts of all texts and of those with one of ``ids``, one text at a time."""
+    totals = np.zeros((2, quality_rules.BUCKETS), np.int64)
+    for row in docs.select("doc_id", "text").collect():
+        for block in blocks(pa.array([row["text"]]), TOKENS):
+            counts = np.bincount(quality_rules._buckets(block.hashes(lower=True)), minlength=quality_rules.BUCKETS)
+            totals += np.array([[1], [row["doc_id"] in ids]]) * counts
+    return totals.tolist()
+
+
+def by_bucket(counts):
+    rows = sorted(counts.collect(), key=lambda r: r["bucket"])
+    return [[r["corpus"] for r in rows], [r["trusted"] for r in rows]]
+
+
+def test_trusted_texts_are_counted_where_they_lie(spark, small, monkeypatch):
+    docs, grades = labelled(spark, small)
+    trusted = grades.where("grade = 2")
+    joined, join = [], type(docs).join
+
+    def counted(self, *args, **kwargs):
+        joined.append(self.count() if "text" in self.columns else 0)
+        return join(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    counts = by_bucket(quality_rules.bucket_counts(docs, trusted))
+    ids = {r["doc_id"] for r in trusted.collect()}
+    assert counts == counted_apart(docs, ids)
+    assert sum(joined) < len(ids) / 10
+
+
+def test_trusted_texts_are_told_from_those_that_share_their_place_in_the_sieve(spark, odd_docs):
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - sieve.BITS)
+    pairs = spark.range(100_000).groupBy(place).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) = 2")
+    (listed, other), (third, fourth) = (r["ids"] for r in pairs.orderBy("ids").limit(2).collect())
+    texts = [(listed, "a trusted text"), (listed, "the same id again"), (other, "not trusted"), (third, "trusted too"), (None, "no id")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").union(odd_docs.select("doc_id", "text"))
+    trusted = spark.createDataFrame([(k,) for k in (listed, listed, third, fourth, 1, 4, 8, None)], "doc_id long")
+    assert by_bucket(quality_rules.bucket_counts(docs, trusted)) == counted_apart(docs, {listed, third, fourth, 1, 4, 8})
+
+
 def test_classifier_grades_held_out_documents(spark, data_root, odd_docs, no_docs):
     docs, grades = labelled(spark, data_root / "sf0.1")
     model = graded_quality.fit_grades(docs, grades.where("doc_id % 2 = 1"), top=2)
