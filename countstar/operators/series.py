daily_fill: make missed days from the observed ones instead of joining a grid

Symptom: the filled daily series shuffled 89 MB to fill 1.0 million counts that take 5 MB as Parquet.
Evidence: the counts were shuffled to find each series' first and last day, the full grid of days and the counts again for a join, and the joined rows once more for the window, five shuffles in all.
Fix: one window over the observed days gives the last count and the next observed day, and the missed days in between are made from that row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 263 s, shuffle 0.98 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 135 MB; at 6 GB of input CPU 1245 -> 632 s, shuffle 5.89 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.27 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 572 -> 471 MB; with hot keys, at 1 GB of input CPU 367 -> 272 s, shuffle 0.83 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 135 MB.

@@ -99,22 +99,21 @@ def count_spikes(first_star: DataFrame, days: int = 28, ratio: float = 0.5, min_
 def daily_fill(first_star: DataFrame, dates: DataFrame) -> DataFrame:
     """Every collection day from a series' first to last observed day, carrying the last count.
 
-    Each series' day range is generated by ``sequence`` over collection-day numbers and
-    joined to the (calendar-sized) day table by number, so no range join is needed.
+    Each observed day also yields the missed days up to the next one: ``sequence`` gives their
+    collection-day numbers, which are joined to the (calendar-sized) day table. So the counts are
+    brought together by series once, and a missed day is made where its count already is.
     """
-    numbered = day_numbers(dates).select("day_no", F.col("obs_date").alias("day"))
-    observed = first_star.join(numbered.withColumnRenamed("day", "obs_date"), "obs_date")
-    bounds = observed.groupBy(*SERIES).agg(F.min("day_no").alias("lo"), F.max("day_no").alias("hi"))
-    grid = bounds.select(*SERIES, F.explode(F.sequence("lo", "hi")).alias("day_no")).join(numbered, "day_no")
-    filled = grid.join(
-        observed.select(*SERIES, "day_no", "rental_count", F.col("obs_date").alias("seen")), [*SERIES, "day_no"], "left"
-    )
-    w = Window.partitionBy(*SERIES).orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
-    last_seen = F.last("seen", ignorenulls=True).over(w)
-    last_count = F.last("rental_count", ignorenulls=True).over(w)
-    return filled.select(
-        *SERIES, F.col("day").alias("obs_date"), F.col("seen").isNotNull().alias("observed"),
-        last_count.alias("rental_count"), F.datediff("day", last_seen).alias("age_days"),
+    numbered = day_numbers(dates).select("day_no", "obs_date")
+    observed = first_star.join(numbered, "obs_date")
+    w = Window.partitionBy(*SERIES).orderBy("day_no")
+    until = F.greatest("day_no", F.lead("day_no").over(w) - 1)
+    last_count = F.last("rental_count", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    filled = observed.select(
+        *SERIES, "day_no", F.col("obs_date").alias("seen"), last_count.alias("rental_count"), until.alias("until"),
+    ).withColumn("fill_no", F.explode(F.sequence("day_no", "until")))
+    return filled.join(numbered.withColumnRenamed("day_no", "fill_no"), "fill_no").select(
+        *SERIES, "obs_date", (F.col("fill_no") == F.col("day_no")).alias("observed"),
+        "rental_count", F.datediff("obs_date", "seen").alias("age_days"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_matches_sql, duckdb_rows
 from pyspark.sql import functions as F
 
-from countstar import jobs
+from countstar import jobs, schemas
 from countstar.operators import ingest, landing, quality, series
 
 CASES = [
@@ -112,3 +112,33 @@ def test_imputation_fills_missing_bands(spark, medium):
     assert missing.select(*keys).exceptAll(imputed.select(*keys)).count() == 0
     est = imputed.where("estimated_count IS NOT NULL")
     assert est.count() > 0 and est.where("estimated_count < 0").count() == 0
+
+
+@pytest.fixture(scope="module")
+def odd_store(spark):
+    """Made-up tables: a day and a key stored twice, null counts, missed days, ids that match nothing."""
+    dates = [(1, "2026-01-01"), (2, "2026-01-02"), (6, "2026-01-02"), (3, "2026-01-04"), (4, "2026-01-05"), (5, "2026-01-09"), (7, "2026-01-12")]
+    keys = [(1, 1, 1, 10), (2, 1, 1, 12), (2, 1, 1, 99), (4, 1, 1, None), (5, 1, 1, 9), (3, 1, 2, None), (5, 1, 2, 4), (5, 2, 1, 7), (9, 1, 1, 5), (7, 8, 1, 5), (7, 1, None, 5)]
+    return [
+        spark.createDataFrame([(n, *key) for n, key in enumerate(keys)], schemas.LISTING_COUNTS),
+        spark.createDataFrame(dates, schemas.OBS_DATES),
+        spark.createDataFrame([(1, "North"), (2, "South"), (3, None)], schemas.AREAS),
+        spark.createDataFrame([(1, "Any"), (2, "Max 1500"), (3, "Max 1500")], schemas.PRICE_BANDS),
+    ]
+
+
+def test_filled_series_with_odd_rows(odd_store):
+    filled = series.daily_fill(series.first_star_rows(*odd_store), odd_store[1])
+    got = sorted((r[0], r[1], str(r[2])[5:], *r[3:]) for r in filled.collect())
+    assert got == [
+        (1, 1, "01-01", True, 10, 0), (1, 1, "01-02", True, 12, 0), (1, 1, "01-02", True, 12, 0), (1, 1, "01-04", False, 12, 2),
+        (1, 1, "01-05", True, 12, 0), (1, 1, "01-09", True, 9, 0),
+        (1, 2, "01-04", True, None, 0), (1, 2, "01-05", False, None, 1), (1, 2, "01-09", True, 4, 0),
+        (2, 1, "01-09", True, 7, 0),
+    ]
+
+
+def test_filling_brings_the_counts_together_by_series_once(spark, small, capsys):
+    jobs.daily_fill(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
