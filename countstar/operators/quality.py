missing_bands: gather each run's stored bands instead of joining counts with themselves

Symptom: finding the bands missing from stopped runs shuffled 41 MB for 1.0 million counts that take 5 MB as Parquet.
Evidence: after the counts were deduplicated, the runs were shuffled with their day and area labels to make them distinct, and every expected band of every run was shuffled again to be joined with the stored keys.
Fix: only ids are shuffled, once, by day and area; each run's stored bands are gathered there, its expected bands are checked against them, and the day is looked up for the missing ones alone.
Effect: at 1 GB of input CPU 334 -> 266 s, shuffle 0.51 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 101 MB; at 6 GB of input CPU 1078 -> 684 s, shuffle 3.17 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 1109 -> 504 MB; with hot keys, at 1 GB of input CPU 316 -> 244 s, shuffle 0.41 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 101 MB.

@@ -223,17 +223,24 @@ def band_ceiling_repair(counts: DataFrame, dates: DataFrame, areas: DataFrame, b
 
 def missing_bands(counts: DataFrame, dates: DataFrame, areas: DataFrame, bands: DataFrame,
                   catalog: DataFrame) -> DataFrame:
-    """Catalog bands with no stored count on a day the area was collected (stopped runs)."""
-    star = first_star_rows(counts, dates, areas, bands)
-    runs = star.select("date_id", "region_id", "obs_date", "region").distinct()
+    """Catalog bands with no stored count on a day the area was collected (stopped runs).
+
+    The stored bands of a run (a day and area) are gathered in one row, and the expected bands are
+    checked against it, so stored keys are not joined with themselves. Only ids are shuffled; they
+    are gathered after the shuffle, as partial lists would take more room in it.
+    """
+    run = ["date_id", "region_id"]
+    stored = first_star_rows(counts, dates, areas, bands).select(*KEY).repartition(*run)
+    runs = stored.groupBy(*run).agg(F.collect_set("price_range_id").alias("stored"))
     expected = (
         target_grid(catalog).where(F.col("url").isNotNull()).select("region", "band").distinct()
         .join(bands.select("price_range_id", F.col("upper_limit").alias("band")), "band")
+        .join(areas.select("region_id", "region").distinct(), "region")
     )
-    have = star.select(*KEY)
+    is_stored = F.coalesce(F.array_contains("stored", F.col("price_range_id")), F.lit(False))
     return (
-        runs.join(expected, "region")
-        .join(have, KEY, "left_anti")
+        runs.join(expected, "region_id").where(~is_stored)
+        .join(dates.select("date_id", parse_day("obs_date").alias("obs_date")).distinct(), "date_id")
         .select("date_id", "region_id", "obs_date", "price_range_id", "band")
     )
 

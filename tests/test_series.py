@@ -142,3 +142,27 @@ def test_filling_brings_the_counts_together_by_series_once(spark, small, capsys)
     jobs.daily_fill(spark, small).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
+
+
+def test_missing_bands_with_odd_rows(spark, odd_store):
+    """Two bands share a label, and one has no id, so it is never stored."""
+    counts, dates, areas, bands = odd_store
+    links = [("Any", "u"), ("Any", "v"), ("Max 1500", "w"), ("Max 3000", None), ("Max 9", "x")]
+    catalog = spark.createDataFrame([("North", links), ("North", links[:1]), (None, links)], schemas.TARGET_CATALOG)
+    bands = bands.union(spark.createDataFrame([(None, "Any")], schemas.PRICE_BANDS))
+    areas = areas.union(areas)
+    missing = quality.missing_bands(counts, dates, areas, bands, catalog)
+    got = sorted(((r[0], r[1], str(r[2])[5:], r[3] or 0, r[4]) for r in missing.collect()))
+    assert got == [
+        (1, 1, "01-01", 0, "Any"), (1, 1, "01-01", 2, "Max 1500"), (1, 1, "01-01", 3, "Max 1500"),
+        (2, 1, "01-02", 0, "Any"), (2, 1, "01-02", 2, "Max 1500"), (2, 1, "01-02", 3, "Max 1500"),
+        (3, 1, "01-04", 0, "Any"), (3, 1, "01-04", 1, "Any"), (3, 1, "01-04", 3, "Max 1500"),
+        (4, 1, "01-05", 0, "Any"), (4, 1, "01-05", 2, "Max 1500"), (4, 1, "01-05", 3, "Max 1500"),
+        (5, 1, "01-09", 0, "Any"), (5, 1, "01-09", 3, "Max 1500"),
+    ]
+
+
+def test_missing_bands_joins_no_stored_keys_with_themselves(spark, small, capsys):
+    jobs.missing_bands(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "LeftAnti" not in plan
