@@ -76,7 +76,7 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     also lets a few other ids pass. Only texts that share a place in the sieve with one of those
     go to the join that decides by the id itself.
     """
-    ids = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known is not null").distinct()
+    ids = trusted.select(F.col("doc_id").cast("long").alias("known")).where("known is not null")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(F.xxhash64("doc_id").alias("key"), "doc_id", "text")
     same_id = F.col("doc_id") == F.col("known")
     listed = key_bitmap(ids.select(F.xxhash64("known").alias("key")))
